@@ -26,7 +26,7 @@ def rollup_measurements(df: DataFrame, keys: list[str], *, ts: str, result: str,
         F.max_by(F.col(result), F.struct(F.col(ts), F.col(result))).alias("_text"),
     ]
     out = g.agg(*aggs)
-    return (out.withColumn("result", F.when(F.col("is_numeric"), F.col("num_res").cast("string"))
+    return (out.withColumn("result", F.when(F.col("is_numeric"), F.format_string("%.6f", F.col("num_res")))
                            .otherwise(F.col("_text")))
             .withColumn("num_res", F.when(F.col("is_numeric"), F.col("num_res")))
             .drop("_text"))
