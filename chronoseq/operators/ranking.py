@@ -133,8 +133,16 @@ def quantile_tiles(df: DataFrame, partition_by: list[str], value: str, tiles, ti
 
 
 def dense_ids(df: DataFrame, order_by: list[str], id_col: str = "id", start: int = 1, *,
-              nulls_last=(), rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Gap-free ids ``start``, ``start + 1``, ... in ``order_by`` order over the whole table."""
+              nulls_last=(), rows_per_bucket: int = ROWS_PER_BUCKET, small: bool = False) -> DataFrame:
+    """Gap-free ids ``start``, ``start + 1``, ... in ``order_by`` order over the whole table.
+
+    ``small=True`` is for tables whose size is bounded by construction (vocabularies: one row per
+    code and bin); they are numbered by one plain window without the size check.
+    """
+    if small:
+        key = _sort_key(list(order_by), set(nulls_last), set())
+        w = Window.orderBy(key)
+        return df.withColumn(id_col, (F.row_number().over(w) + (start - 1)).cast("long"))
     ranked = exact_rank(df, [], list(order_by), nulls_last=nulls_last, rows_per_bucket=rows_per_bucket)
     return ranked.withColumn(id_col, (F.col("_rank") + (start - 1)).cast("long")).drop("_rank", "_size")
 

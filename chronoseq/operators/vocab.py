@@ -126,7 +126,7 @@ def merge_vocab(vocab: DataFrame, delta: DataFrame, *, keys: list[str], counts:
     new = delta.select(*keys, *[F.col(c).alias(f"_n_{c}") for c in counts])
     both = old.join(new, keys, "full_outer")
     added = both.where(F.col(id_col).isNull()).drop(id_col)
-    fresh = dense_ids(added, order_by, id_col="_rn").withColumn(id_col, (F.col("_rn") + top).cast("long")).drop("_rn")
+    fresh = dense_ids(added, order_by, id_col="_rn", small=True).withColumn(id_col, (F.col("_rn") + top).cast("long")).drop("_rn")
     kept = both.where(F.col(id_col).isNotNull())
     out = kept.unionByName(fresh)
     for c in counts:
@@ -141,7 +141,8 @@ def combine_vocabs(parts: list[DataFrame], order_by: list[str], *, id_col: str =
     for i, p in enumerate(parts):
         p = p.withColumn("_part", F.lit(i))
         tagged = p if tagged is None else tagged.unionByName(p, allowMissingColumns=True)
-    out = dense_ids(tagged, ["_part"] + list(order_by), id_col=id_col)
+    # A vocabulary has one row per code and bin, so it is numbered by a single window.
+    out = dense_ids(tagged, ["_part"] + list(order_by), id_col=id_col, small=True)
     return out.withColumn(id_col, F.col(id_col).cast("int")).drop("_part")
 
 

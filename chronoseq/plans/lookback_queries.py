@@ -248,7 +248,7 @@ SUBJECT_NUMERIC_DECILES_SQL = f"WITH {_MELT}\nSELECT type, tile, lower_bound, up
 
 def _static(spark, root):
     t, cfg = Tables(spark, root), L.LookbackConfig()
-    melted = L.attribute_melt(t, L.cohort(t, cfg))
+    melted = L.attribute_melt(t, L.cohort(t, cfg).checkpoint(eager=True))
     return t, cfg, melted, L.static_vocab(melted, cfg)
 
 
@@ -276,7 +276,7 @@ def static_multi_hot(spark: SparkSession, root: str) -> DataFrame:
 
 def _dyn(spark, root):
     t, cfg = Tables(spark, root), L.LookbackConfig()
-    coh = L.cohort(t, cfg)
+    coh = L.cohort(t, cfg).checkpoint(eager=True)
     roll = L.lab_rollup(t, cfg, coh)
     return t, cfg, coh, L.dynamic_vocab(t, cfg, roll)
 
