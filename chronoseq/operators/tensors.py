@@ -13,11 +13,19 @@ from chronoseq.operators.ranking import dense_ids
 
 
 def dataset_dims(data: DataFrame, static_vocab: DataFrame, dynamic_vocab: DataFrame) -> DataFrame:
-    """One row: sample count and the static and dynamic widths (each vocabulary's largest id)."""
-    n = data.select(F.count(F.lit(1)).alias("samples"))
-    s = static_vocab.select(F.max("id").cast("int").alias("static_width"))
-    d = dynamic_vocab.select(F.max("id").cast("int").alias("dynamic_width"))
-    return n.crossJoin(s).crossJoin(d)  # three one-row aggregates side by side
+    """One row: sample count and the static and dynamic widths (each vocabulary's largest id).
+
+    Each input is reduced to one partial row; the three are stacked and folded by ``max``.
+    """
+    none = F.lit(None).cast("long")
+    parts = [
+        data.agg(F.count(F.lit(1)).alias("samples"), none.alias("static_width"), none.alias("dynamic_width")),
+        static_vocab.agg(none.alias("samples"), F.max("id").cast("long").alias("static_width"), none.alias("dynamic_width")),
+        dynamic_vocab.agg(none.alias("samples"), none.alias("static_width"), F.max("id").cast("long").alias("dynamic_width")),
+    ]
+    stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return stacked.agg(F.max("samples").alias("samples"), F.max("static_width").cast("int").alias("static_width"),
+                       F.max("dynamic_width").cast("int").alias("dynamic_width"))
 
 
 def multi_hot(df: DataFrame, tokens: str, width: int, out_col: str = "vector") -> DataFrame:

@@ -16,6 +16,11 @@ def spark():
     s.stop()
 
 
+@pytest.fixture(scope="session")
+def sf0001():
+    return os.path.join(data_root(), "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sf001():
     return os.path.join(data_root(), "sf0.01")
@@ -23,5 +28,8 @@ def sf001():
 
 @pytest.fixture(scope="session")
 def odd():
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    """Small tables with NULLs, repeated rows and repeated keys, kept beside the scale folders."""
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows tables beside the scale folders")
+    return path
