@@ -68,17 +68,18 @@ def pad_and_mask(samples: DataFrame, *, length: str, batch: str, mask_col: str =
     return out.withColumn(mask_col, mask)
 
 
-def split_dataset(df: DataFrame, *, key: str, fractions=(0.7, 0.15, 0.15), names=("train", "validation", "test"),
+def split_dataset(df: DataFrame, *, key, fractions=(0.7, 0.15, 0.15), names=("train", "validation", "test"),
                   seed: int = 42, split_col: str = "split") -> DataFrame:
     """Seeded random split into parts of exact sizes int(f * n), the remainder going to the last part.
 
-    The order is a hash of (seed, key), so the split depends only on the seed and the keys, not on
+    ``key`` is a column name or a list of them. The order is a hash of (seed, key), so the split depends only on the seed and the keys, not on
     partitioning; numbering uses the distributed exact rank.
     """
     if len(fractions) != len(names):
         raise ValueError("one name per fraction")
-    h = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
-    ranked = dense_ids(h, ["_h", key], id_col="_r")
+    keys = [key] if isinstance(key, str) else list(key)
+    h = df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]))
+    ranked = dense_ids(h, ["_h"] + keys, id_col="_r")
     n = df.select(F.count(F.lit(1)).cast("double")).scalar()
     cut, expr = F.lit(0).cast("long"), None
     for f, name in zip(fractions[:-1], names[:-1]):
