@@ -246,6 +246,15 @@ def lab_tokens(rollup: DataFrame, vocab: DataFrame, cfg: LookbackConfig) -> Data
     return enc.select(SUBJECT, "month", F.lit("labs").alias("source"), F.col("z").alias("value"), "id")
 
 
+def lab_bin_tokens(rollup: DataFrame, deciles: DataFrame, cfg: LookbackConfig) -> DataFrame:
+    """One token per numeric rollup row of a binned code in months 1..N: the code's bin with the
+    greatest lower bound not above the monthly mean (highest tile on ties)."""
+    num = numeric_rollup(rollup).where(F.col("month").between(1, cfg.months)).withColumnRenamed("Code", "code")
+    hit = asof_bin_lookup(num, deciles.select("code", "lower_bound", "tile"), keys=["code"], value="num_res",
+                          lower="lower_bound", tile="tile", out_col="tile")
+    return hit.select(SUBJECT, "month", "code", "tile")
+
+
 def month_bags(tokens: DataFrame) -> DataFrame:
     return sq.period_token_bags(tokens, [SUBJECT, "month", "source"], token="id", value="value")
 
