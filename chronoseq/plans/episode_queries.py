@@ -420,3 +420,99 @@ def episode_dataset_build(spark: SparkSession, root: str) -> DataFrame:
     write_dataset(b, out)
     return read_dataset(spark, out).data
 
+
+
+# ---------------------------------------------------------------- model inputs and audits of the bundle
+
+def _bundle(spark: SparkSession, root: str, cfg: E.EpisodeConfig | None = None):
+    return E.build_episode_dataset(Tables(spark, root), cfg)
+
+
+def dataset_dims(spark: SparkSession, root: str) -> DataFrame:
+    """Sample count and the static and dynamic widths of the episode bundle."""
+    from chronoseq.operators.tensors import dataset_dims as dims
+    b = _bundle(spark, root)
+    return dims(b.data, b.static_vocab, b.dynamic_vocab)
+
+
+def episode_period_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Non-zero cells of each stay's (duration + 1) x width multi-hot period matrix."""
+    from chronoseq.operators.tensors import period_matrix
+    b = _bundle(spark, root)
+    width = int(b.dynamic_vocab.agg(F.max("id")).first()[0] or 0)
+    return period_matrix(b.data, ["idx", *KEYS], width=width)
+
+
+def stay_pad_and_mask(spark: SparkSession, root: str) -> DataFrame:
+    """Stays with a discharge, numbered without gaps, in batches of 32: padded length and step mask."""
+    from chronoseq.operators.ranking import dense_ids
+    from chronoseq.operators.tensors import pad_and_mask
+    t = Tables(spark, root)
+    b = E.numbered_stays(t).where(F.col("discharged").isNotNull())
+    nums = dense_ids(b, ["id"], id_col="number")
+    dur = E.stay_durations(t).select(*KEYS, "duration")
+    s = nums.join(dur, KEYS, "inner").select(
+        *KEYS, F.floor((F.col("number") - 1) / 32).cast("long").alias("batch"),
+        (F.col("duration") + 1).cast("int").alias("length"))
+    return pad_and_mask(s, length="length", batch="batch").select(*KEYS, "batch", "length", "padded", "mask")
+
+
+STAY_PAD_AND_MASK_SQL = f"""WITH {_BOUNDS},
+num AS (
+  SELECT StudyID, PatientEncounterID, row_number() OVER (ORDER BY admitted, StudyID, PatientEncounterID) AS number,
+    CAST(floor(floor((epoch_us(discharged) - epoch_us(admitted)) / 3600000000) / 6) AS INTEGER) + 1 AS length
+  FROM bounds WHERE discharged IS NOT NULL),
+b AS (SELECT *, CAST((number - 1) // 32 AS BIGINT) AS batch FROM num),
+p AS (SELECT *, max(length) OVER (PARTITION BY batch) AS padded FROM b)
+SELECT StudyID AS patient_id, PatientEncounterID AS encounter_id, batch, CAST(length AS INTEGER) AS length,
+  CAST(padded AS INTEGER) AS padded, list_concat(list_transform(range(length), lambda x: 1),
+  list_transform(range(padded - length), lambda x: 0)) AS mask
+FROM p"""
+
+
+def sample_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The first ``n`` samples of the bundle by index, with sequence length and length of stay."""
+    b = _bundle(spark, root)
+    return (b.data.orderBy("idx").limit(n)
+            .select("idx", *KEYS, F.size("periods").alias("sequence_length"),
+                    (F.col("duration") + 1).alias("length_of_stay_periods"), "static_features", "periods"))
+
+
+def episode_dataset_audit(spark: SparkSession, root: str) -> DataFrame:
+    from chronoseq.operators.quality import audit_episode_bundle
+    b = _bundle(spark, root)
+    return audit_episode_bundle(b.data, b.static_vocab, b.dynamic_vocab)
+
+
+# Variants built over the same extracts: the default, one without vitals at a stricter support, and
+# one on a 12-hour grain.
+VARIANTS = [
+    E.EpisodeConfig(name="default"),
+    E.EpisodeConfig(name="no_vitals_strict", sources=("labs", "diagnoses", "procedures", "medications"),
+                    labs_share=0.05, diagnoses_share=0.05, procedures_share=0.05, medications_share=0.05),
+    E.EpisodeConfig(name="twelve_hours", aggregation_hours=12),
+]
+
+
+def dataset_variants_build(spark: SparkSession, root: str, variants: list | None = None) -> DataFrame:
+    """Build and write one bundle per configuration; one row per variant with its folder and sizes."""
+    from chronoseq.operators.tensors import dataset_dims as dims
+    from chronoseq.session import new_output_dir
+    from chronoseq.sources.bundle import read_dataset, write_dataset
+    t = Tables(spark, root)
+    out = None
+    for cfg in variants or VARIANTS:
+        path = new_output_dir(spark, f"episode-{cfg.name}")
+        write_dataset(E.build_episode_dataset(t, cfg), path)
+        b = read_dataset(spark, path)
+        row = dims(b.data, b.static_vocab, b.dynamic_vocab).select(
+            F.lit(cfg.name).alias("variant"), F.lit(path).alias("path"), F.lit(cfg.aggregation_hours).alias("hours"),
+            F.lit(",".join(cfg.sources)).alias("sources"), "samples", "static_width", "dynamic_width")
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of every column of the raw stays extract in one aggregation pass."""
+    from chronoseq.operators.quality import profile_columns
+    return profile_columns(Tables(spark, root)["stays"], relative_error=0.001, distinct_rsd=0.02)

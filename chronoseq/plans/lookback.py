@@ -72,6 +72,19 @@ def code_vocab_part(t: Tables, source: str, cfg: LookbackConfig) -> DataFrame:
     return supported_codes(in_window(t, source, cfg), t, getattr(cfg, f"{source}_limit"))
 
 
+def batch_code_vocab(rows: DataFrame) -> DataFrame:
+    """A batch's code vocabulary without a support filter, numbered 1..m by code point."""
+    v = vc.code_vocab(rows, "CodeWithType", SUBJECT)
+    return vc.combine_vocabs([v], ["code"]).select("id", "code", "event_count", "subjects_count")
+
+
+def upsert_code_vocab(vocab: DataFrame, batch_rows: DataFrame) -> DataFrame:
+    """Add a new batch of coded rows: known codes keep their ids and add the batch's counts, new
+    codes are numbered after the largest id by code point."""
+    delta = vc.code_vocab(batch_rows, "CodeWithType", SUBJECT)
+    return vc.merge_vocab(vocab, delta, keys=["code"], counts=["event_count", "subjects_count"])
+
+
 def window_with_support(t: Tables, source: str, cfg: LookbackConfig) -> DataFrame:
     """In-window rows with the distinct-subject count of their code (aggregate, then join back)."""
     ev = in_window(t, source, cfg)
