@@ -2,12 +2,12 @@
 
 A plain window (``ntile`` or ``row_number`` over ``partitionBy(group)``) sends each group to one
 task, and an unpartitioned window sends the whole table to one task. Here a group larger than
-``rows_per_bucket`` is first split into key ranges: a seeded sample of its sort keys gives range
-boundaries (checkpointed, so every branch of the plan sees the same ones), each row finds its
-range by binary search, ranges are counted, and a running total over that small count table gives
-each range its offset. The window then runs per (group, range), so no task holds more than about
-``rows_per_bucket`` rows, even when one value holds a third of a group: the sort key includes the
-tie-break columns, so equal values still split across ranges.
+``rows_per_bucket`` is first split into key ranges: a hash-seeded sample of its sort keys gives
+range boundaries, each row finds its range by binary search, ranges are counted, and a running
+total over that small count table gives each range its offset. The window then runs per (group,
+range), so no task holds more than about ``rows_per_bucket`` rows, even when one value holds a
+third of a group: the sort key includes the tie-break columns, so equal values still split across
+ranges.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronoseq.session import scratch_dir
 
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS_PER_GROUP = 4096
@@ -58,45 +57,57 @@ def exact_rank(df: DataFrame, partition_by: list[str], order_by: list[str], *, n
                descending=(), rank_col: str = "_rank", size_col: str = "_size",
                rows_per_bucket: int = ROWS_PER_BUCKET, seed: int = 17) -> DataFrame:
     """Add a 1-based row rank within each group (ties beyond ``order_by`` broken arbitrarily) and
-    the group size. Ascending, NULLs first except for columns in ``nulls_last``."""
+    the group size. Ascending, NULLs first except for columns in ``nulls_last``.
+
+    The input is checkpointed and its group sizes are counted. When no group is above
+    ``rows_per_bucket`` rows a plain window numbers each group. Otherwise:
+
+    * groups above ``rows_per_bucket`` rows are "big" (at most
+      total rows / ``rows_per_bucket`` of them, so their table is broadcast);
+    * a hash-seeded sample of each big group's sort keys gives range boundaries. The sample is a
+      function of the keys alone, so a recomputed task draws the same boundaries;
+    * each row finds its range by binary search; small groups form a single range;
+    * a running total over the (group, range) counts gives each range's offset, and the final
+      ``row_number`` runs per (group, range), so no task numbers more than about
+      ``rows_per_bucket`` rows however large one group is.
+
+    Rows equal in every ``order_by`` column share one range.
+    """
     parts = list(partition_by)
     if not parts:
         df = df.withColumn("_grp", F.lit(0))
         parts = ["_grp"]
-    keyed = df.withColumn("_key", _sort_key(list(order_by), set(nulls_last), set(descending)))
-    sizes = keyed.groupBy(*parts).agg(F.count(F.lit(1)).alias(size_col))
-    big = sizes.where(F.col(size_col) > rows_per_bucket)
-    big_rows = big.collect()  # one row per oversized group: at most total_rows / rows_per_bucket
-
-    if not big_rows:
+    # The input is written once to the shared checkpoint folder: the size check and the ranking
+    # both read it instead of recomputing the joins behind it, and lineage is cut.
+    keyed = df.withColumn("_key", _sort_key(list(order_by), set(nulls_last), set(descending))).checkpoint(eager=True)
+    sizes = keyed.groupBy(*parts).agg(F.count(F.lit(1)).alias("_n"))
+    # At most total rows / rows_per_bucket groups can be over the limit, so this list is small.
+    if not sizes.where(F.col("_n") > rows_per_bucket).limit(1).collect():
         w = Window.partitionBy(*parts)
         out = (keyed.withColumn(rank_col, F.row_number().over(w.orderBy("_key")))
-               .withColumn(size_col, F.count(F.lit(1)).over(w)))
-        out = out.drop("_key")
+               .withColumn(size_col, F.count(F.lit(1)).over(w)).drop("_key"))
         return out.drop("_grp") if not partition_by else out
-
-    nb = {tuple(r[p] for p in parts): min(MAX_BUCKETS_PER_GROUP, math.ceil(r[size_col] / rows_per_bucket))
-          for r in big_rows}
-    big_tbl = (big.withColumn("_nb", F.least(F.lit(MAX_BUCKETS_PER_GROUP),
-                                             F.ceil(F.col(size_col) / rows_per_bucket).cast("int")))
-               .withColumn("_frac", F.least(F.lit(1.0), F.col("_nb") * SAMPLES_PER_BUCKET / F.col(size_col))))
-    sample = (keyed.join(F.broadcast(big_tbl.select(*parts, "_nb", "_frac")), parts)
-              .where(F.rand(seed) < F.col("_frac")).select(*parts, "_nb", "_key"))
-    ws = Window.partitionBy(*parts)
+    big = (sizes.where(F.col("_n") > rows_per_bucket)
+           .withColumn("_nb", F.least(F.lit(MAX_BUCKETS_PER_GROUP),
+                                      F.ceil(F.col("_n") / rows_per_bucket).cast("int")))
+           .withColumn("_frac", F.least(F.lit(1.0), F.col("_nb") * SAMPLES_PER_BUCKET / F.col("_n"))))
+    draw = (F.pmod(F.xxhash64(F.lit(seed), F.col("_key")), F.lit(1_000_003)) / F.lit(1_000_003.0))
+    sample = (keyed.join(F.broadcast(big.select(*parts, "_nb", "_frac")), parts)
+              .where(draw < F.col("_frac")).select(*parts, "_nb", "_key"))
+    ws = Window.partitionBy(*parts)  # a sample holds about 24 keys per range of its group
     picked = (sample.withColumn("_i", F.row_number().over(ws.orderBy("_key")))
               .withColumn("_m", F.count(F.lit(1)).over(ws))
               .withColumn("_step", F.greatest(F.lit(1), F.floor(F.col("_m") / F.col("_nb"))))
               .where((F.col("_i") % F.col("_step") == 0) & (F.col("_i") < F.col("_m"))))
-    bounds = (picked.groupBy(*parts).agg(F.array_sort(F.collect_list("_key")).alias("_bounds"))
-              .checkpoint(eager=True))
-    steps = max(1, math.ceil(math.log2(max(nb.values()) * 2 + 2)))
+    bounds = picked.groupBy(*parts).agg(F.array_sort(F.collect_list("_key")).alias("_bounds"))
+    steps = math.ceil(math.log2(MAX_BUCKETS_PER_GROUP * SAMPLES_PER_BUCKET + 2))
 
     bucketed = (keyed.join(F.broadcast(bounds), parts, "left")
                 .withColumn("_bucket", F.when(F.col("_bounds").isNull(), F.lit(0))
                             .otherwise(_bucket_of(F.col("_bounds"), F.col("_key"), steps)))
                 .drop("_bounds"))
     counts = bucketed.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    wo = Window.partitionBy(*parts).orderBy("_bucket")
+    wo = Window.partitionBy(*parts).orderBy("_bucket")  # one row per range of a group
     offsets = (counts.withColumn("_off", F.sum("_cnt").over(wo.rowsBetween(Window.unboundedPreceding, -1)))
                .withColumn(size_col, F.sum("_cnt").over(Window.partitionBy(*parts)))
                .select(*parts, "_bucket", F.coalesce("_off", F.lit(0)).alias("_off"), size_col))

@@ -33,6 +33,7 @@ def build_session(master: str = "local[8]", app: str = "chronoseq", shuffle_part
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    scratch_dir(spark)
     return spark
 
 
