@@ -11,13 +11,16 @@ from chronoseq.functions.time import offset_to_time
 BROADCAST_ROWS = 2_000_000
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when its row count is at most ``max_rows``.
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS, *, materialize: bool = True) -> DataFrame:
+    """Broadcast ``df`` only when its row count is at most ``max_rows``; otherwise leave the join
+    to a shuffle.
 
-    The table is checkpointed first (it is fitted state such as a vocabulary), so the count is
-    cheap and later joins read the materialized rows instead of recomputing the fit.
+    Fitted state (a vocabulary, a bin table) is checkpointed first, so the count is cheap and later
+    joins read the materialized rows instead of recomputing the fit. Reference tables read straight
+    from files (``materialize=False``) are only counted.
     """
-    df = df.checkpoint(eager=True)
+    if materialize:
+        df = df.checkpoint(eager=True)
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
@@ -63,9 +66,11 @@ def asof_bin_lookup(df: DataFrame, bins: DataFrame, *, keys: list[str], value: s
 
 def map_categories(df: DataFrame, mapping: DataFrame, *, on: str, key: str = "description",
                    category: str = "category", out_col: str = "code") -> DataFrame:
-    """Replace free text with its category by exact match; unmapped and NULL text drop out."""
+    """Replace free text with its category by exact match; unmapped and NULL text drop out.
+
+    The mapping is broadcast when its size check passes (it has one row per known text)."""
     m = mapping.select(F.col(key).alias("_map_key"), F.col(category).alias(out_col))
-    return df.join(F.broadcast(m), df[on] == m["_map_key"], "inner").drop("_map_key")
+    return df.join(small_side(m, materialize=False), df[on] == m["_map_key"], "inner").drop("_map_key")
 
 
 def describe_codes(df: DataFrame, dictionary: DataFrame, *, code: str, system=None,
@@ -73,7 +78,7 @@ def describe_codes(df: DataFrame, dictionary: DataFrame, *, code: str, system=No
     """Add the dictionary description of ``code`` within coding ``system``.
 
     ``system`` is a column name of ``df`` or a literal system name. Missing entries get ``default``.
-    The dictionary is a fixed-size reference table and is broadcast.
+    The dictionary is a reference table of known codes; it is broadcast when its size check passes.
     """
     d = dictionary.select(F.col("type").alias("_d_type"), F.col("code").alias("_d_code"),
                           F.col("description").alias("_d_desc"))
@@ -82,7 +87,7 @@ def describe_codes(df: DataFrame, dictionary: DataFrame, *, code: str, system=No
     else:
         d = d.where(F.col("_d_type") == F.lit(system))
         cond = df[code] == d["_d_code"]
-    out = df.join(F.broadcast(d), cond, "left")
+    out = df.join(small_side(d, materialize=False), cond, "left")
     desc = F.col("_d_desc") if default is None else F.coalesce(F.col("_d_desc"), F.lit(default))
     return out.withColumn(out_col, desc).drop("_d_type", "_d_code", "_d_desc")
 

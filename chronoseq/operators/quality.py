@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chronoseq.operators.joins import small_side
+
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -59,7 +61,7 @@ def audit_episode_bundle(data: DataFrame, static_vocab: DataFrame, dynamic_vocab
     z = data.select("idx", "duration", F.inline(F.arrays_zip(F.col("periods").alias("p"),
                                                              F.col("dynamic_features").alias("t"))))
     toks = z.select("idx", F.explode("t").alias("id"))
-    per_type = (toks.join(F.broadcast(dynamic_vocab.select("id", "type")), "id", "left")
+    per_type = (toks.join(small_side(dynamic_vocab.select("id", "type")), "id", "left")
                 .groupBy(F.coalesce("type", F.lit("unknown")).alias("item"))
                 .agg(F.count(F.lit(1)).alias("value")).select(F.lit("tokens").alias("check"), "item", "value"))
     misfit = (z.withColumn("_bad", (F.col("p") > F.col("duration")) | (F.col("p") < -1)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chronoseq.operators.joins import small_side
 from chronoseq.operators.ranking import ROWS_PER_BUCKET, dense_ids, quantile_tiles
 
 
@@ -151,8 +152,8 @@ def filter_vocab(vocab: DataFrame, *, types: list[str] | None = None, exclude: D
     """Keep entries of the given types and drop listed codes (``exclude`` has a ``code`` column)."""
     out = vocab if types is None else vocab.where(F.col(type_col).isin(types))
     if exclude is not None:
-        out = out.join(F.broadcast(exclude.select(F.col(exclude.columns[0]).alias(code_col)).distinct()),
-                       code_col, "left_anti")
+        drop = exclude.select(F.col(exclude.columns[0]).alias(code_col)).distinct()
+        out = out.join(small_side(drop, materialize=False), code_col, "left_anti")
     return out
 
 

@@ -52,13 +52,19 @@ class EpisodeConfig:
 # ---------------------------------------------------------------- stays
 
 def conformed_stays(t: Tables) -> DataFrame:
-    return ep.conform_stays(t["stays"])
+    return t.derived("conformed_stays", lambda: ep.conform_stays(t["stays"]))
 
 
 def stay_intervals(t: Tables) -> DataFrame:
-    """(patient_id, encounter_id, admitted, discharged) per stay, without numbering."""
-    return conformed_stays(t).groupBy(*KEYS).agg(F.min("admitted").alias("admitted"),
-                                                 F.max("discharged").alias("discharged"))
+    """(patient_id, encounter_id, admitted, discharged) per stay, without numbering.
+
+    Every in-stay join of the job needs these intervals, so they are computed once and written to
+    the shared checkpoint folder; the joins read that table instead of regrouping the raw rows.
+    """
+    def build() -> DataFrame:
+        return conformed_stays(t).groupBy(*KEYS).agg(F.min("admitted").alias("admitted"),
+                                                     F.max("discharged").alias("discharged")).checkpoint(eager=True)
+    return t.derived("stay_intervals", build)
 
 
 def numbered_stays(t: Tables, cfg: EpisodeConfig | None = None) -> DataFrame:
@@ -95,9 +101,13 @@ def lab_share_filter(labs: DataFrame, share: float) -> DataFrame:
 
 def tiled_labs(t: Tables, cfg: EpisodeConfig | None = None) -> DataFrame:
     cfg = cfg or EpisodeConfig()
+    return t.derived(("tiled_labs", cfg.labs_share, cfg.aggregation_hours, cfg.rows_per_bucket),
+                     lambda: _tiled_labs(t, cfg))
+
+
+def _tiled_labs(t: Tables, cfg: EpisodeConfig) -> DataFrame:
     labs = in_stay_labs(t, cfg)
-    # The passing code list has at most 1/share entries per in-stay code of an encounter: small.
-    keep = F.broadcast(lab_share_filter(labs, cfg.labs_share).select("code"))
+    keep = small_side(lab_share_filter(labs, cfg.labs_share).select("code"))
     rows = labs.join(keep, "code", "left_semi")
     return quantile_tiles(rows, ["code"], "value", 10, ["StudyID", "EncounterID", "HoursSinceAdmit"],
                           tile_col="value_group", rows_per_bucket=cfg.rows_per_bucket)

@@ -98,7 +98,7 @@ def cohort(t: Tables, cfg: LookbackConfig | None = None) -> DataFrame:
     keys = []
     for src in CODED:
         ev = in_window(t, src, cfg)
-        codes = F.broadcast(code_vocab_part(t, src, cfg).select(F.col("code").alias("CodeWithType")))
+        codes = small_side(code_vocab_part(t, src, cfg).select(F.col("code").alias("CodeWithType")))
         keys.append(ev.join(codes, "CodeWithType", "left_semi").select(SUBJECT).distinct())
     subjects = keys[0].join(keys[1], SUBJECT, "left_semi")
     out = t["outcomes"].select(SUBJECT, "IndexDate", "A1cGreaterThan7").distinct()
@@ -125,7 +125,7 @@ def parsed_results(df: DataFrame) -> DataFrame:
 def lab_rollup(t: Tables, cfg: LookbackConfig | None = None, coh: DataFrame | None = None) -> DataFrame:
     cfg = cfg or LookbackConfig()
     labs = lab_rows(t, cfg, coh)
-    keep = F.broadcast(lab_support(labs, t, cfg).select("Code", "Source"))
+    keep = small_side(lab_support(labs, t, cfg).select("Code", "Source"))
     rows = parsed_results(labs.join(keep, ["Code", "Source"], "left_semi"))
     r = sq.rollup_measurements(rows, [SUBJECT, "month", "Code", "Source"], ts="Date", result="Result",
                                number="num_res", extra_first=["IndexDate"])
@@ -139,7 +139,7 @@ def mixed_codes(rollup: DataFrame) -> DataFrame:
 
 def numeric_rollup(rollup: DataFrame) -> DataFrame:
     num = rollup.where(F.col("is_numeric"))
-    return num.join(F.broadcast(mixed_codes(rollup)), "Code", "left_anti")
+    return num.join(small_side(mixed_codes(rollup)), "Code", "left_anti")
 
 
 def lab_text_vocab(rollup: DataFrame) -> DataFrame:

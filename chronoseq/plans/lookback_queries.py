@@ -403,3 +403,10 @@ WITH codes AS (
 flat AS (SELECT CodeWithType, struct_extract(cc, 'Code') AS code, struct_extract(cc, 'Code_Type') AS code_type FROM codes)
 SELECT CodeWithType AS code_with_type, f.code, f.code_type, coalesce(d.description, '') AS description
 FROM flat f LEFT JOIN code_dictionary d ON d.type = f.code_type AND d.code = f.code"""
+
+
+def lookback_classifier_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the two-class model on the lookback bundle (static tokens, window tokens, last-year
+    tokens) using training samples only, and score every sample (the model is saved)."""
+    from chronoseq.plans import lookback_model as LM
+    return LM.predictions(LM.fit_lookback_classifier(spark, root))

@@ -74,3 +74,14 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
+
+    def derived(self, name: str, build):
+        """A frame (or scalar) built once from these tables and shared by every step that asks.
+
+        Steps of one job reuse the same stage (for example the stay intervals that every in-stay
+        join needs) instead of planning and computing it again for each source.
+        """
+        key = ("derived", name)
+        if key not in self._cache:
+            self._cache[key] = build()
+        return self._cache[key]

@@ -57,3 +57,29 @@ def test_split_is_fixed_by_seed_and_keys(spark, sf0001):
     b = R.split_samples(s.repartition(7), R.ReadmissionConfig()).select(*R.KEYS, "split").toPandas()
     key = R.KEYS
     assert a.sort_values(key).reset_index(drop=True).equals(b.sort_values(key).reset_index(drop=True))
+
+
+def test_lookback_classifier_scores_every_sample_and_learns(spark, sf001):
+    from chronoseq.plans import lookback_queries as LQ
+    df = LQ.lookback_classifier_fit(spark, sf001).checkpoint(eager=True)
+    n = df.count()
+    assert df.select("idx").distinct().count() == n
+    counts = {r.split: r["count"] for r in df.groupBy("split").count().collect()}
+    assert counts["train"] == int(0.7 * n) and counts["test"] == n - int(0.7 * n)
+    bad = df.where((F.col("result") != (F.col("prediction") == F.col("target")))
+                   | (F.col("probability") < 0) | (F.col("probability") > 1))
+    assert bad.count() == 0
+    assert md.roc_auc(df.where(F.col("split") == "test")) >= 0.75
+
+
+def test_lookback_samples_keep_static_and_dynamic_ids_apart(spark):
+    from chronoseq.plans import lookback_model as LM
+    from chronoseq.sources.bundle import DatasetBundle
+    data = spark.createDataFrame(
+        [(1, "a", [1, 2], [[3], [], [3, 4]] + [[]] * 33), (2, "b", [], [[]] * 35 + [[5, 5]])],
+        "idx int, id string, static_data array<int>, dynamic_data array<array<int>>")
+    target = spark.createDataFrame([(1, "a", 1), (2, "b", 0)], "idx int, id string, a1_greater_7 int")
+    got = {r.idx: r for r in LM.bundle_samples(DatasetBundle(data, target, None, None), 2).collect()}
+    assert got[1].static_tokens == ["s1", "s2"] and sorted(got[1].window_tokens) == ["d3", "d4"]
+    assert got[1].recent_tokens == ["r3"]
+    assert got[2].window_tokens == ["d5"] and got[2].recent_tokens == [] and got[2].target == 0
