@@ -3,9 +3,10 @@
 Features are declared as numeric columns plus token lists. Token lists become sparse indicator
 vectors through a fitted ``CountVectorizer`` (binary), so the model input stays sparse however many
 codes there are. The model is a two-class logistic regression trained by distributed gradient
-aggregation (cross-entropy loss). Its raw class scores are written as ``[0, margin]``: class 0 is
-the reference class, so the soft-max of the scores is the model's class probability and the
-cross-entropy of a row is ``log-sum-exp(res) - res[target]``.
+aggregation (cross-entropy loss). Its raw class scores are written as ``[-margin / 2, margin / 2]``:
+the soft-max of the scores is the model's class probability, the cross-entropy of a row is
+``log-sum-exp(res) - res[target]``, and the score of the predicted class measures confidence the
+same way for both classes (half the distance of the row from the decision boundary).
 """
 
 from __future__ import annotations
@@ -74,9 +75,9 @@ def score(model: PipelineModel, samples: DataFrame, keep: list[str], label: str
     """Raw class scores ``res``, class-1 probability, predicted class (0 on ties), its score ``logit``
     and, when ``label`` is given, ``target`` and whether the prediction is right."""
     scored = model.transform(samples)
-    margin = vector_to_array(F.col("rawPrediction"))[1]
+    half = vector_to_array(F.col("rawPrediction"))[1] / 2.0
     out = scored.select(*keep, *([F.col(label).cast("int").alias("target")] if label else []),
-                        F.array(F.lit(0.0), margin).alias("res"))
+                        F.array(-half, half).alias("res"))
     return decide(out)
 
 

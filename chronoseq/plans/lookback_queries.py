@@ -410,3 +410,22 @@ def lookback_classifier_fit(spark: SparkSession, root: str) -> DataFrame:
     tokens) using training samples only, and score every sample (the model is saved)."""
     from chronoseq.plans import lookback_model as LM
     return LM.predictions(LM.fit_lookback_classifier(spark, root))
+
+
+def lookback_case_reports(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Nested reports of the lookback classifier's ``n`` most confident correct held-out cases
+    (about half from each class): described static features and monthly coded events, written as
+    JSON with their schema under the shared folder and read back."""
+    from chronoseq.operators import reports as rp
+    from chronoseq.plans import lookback_model as LM
+    from chronoseq.session import new_output_dir
+    from chronoseq.sources.bundle import export_reports
+    pred = LM.predictions(LM.fit_lookback_classifier(spark, root)).where(F.col("split") == "test")
+    samples = pred.select("idx", F.col("id").alias("StudyID"))
+    _, _, melted, svoc = _static(spark, root)
+    bags, dvoc = _bags(spark, root)
+    reports = rp.case_reports(rp.top_ranked(pred, n), samples, L.static_tokens(melted, svoc), svoc, bags, dvoc,
+                              history_code_descriptions(spark, root))
+    out = new_output_dir(spark, "lookback-case-reports")
+    export_reports(reports, out)
+    return spark.read.schema(reports.schema).json(f"{out}/reports")

@@ -83,3 +83,16 @@ def test_lookback_samples_keep_static_and_dynamic_ids_apart(spark):
     assert got[1].static_tokens == ["s1", "s2"] and sorted(got[1].window_tokens) == ["d3", "d4"]
     assert got[1].recent_tokens == ["r3"]
     assert got[2].window_tokens == ["d5"] and got[2].recent_tokens == [] and got[2].target == 0
+
+
+def test_lookback_case_reports_hold_correct_held_out_cases_of_both_classes(spark, sf001):
+    from chronoseq.plans import lookback_queries as LQ
+    from chronoseq.plans import lookback_model as LM
+    reports = LQ.lookback_case_reports(spark, sf001).toPandas()
+    assert len(reports) == 10 and set(reports.target) == {0, 1}
+    assert (reports.logit > 0).all()
+    pred = LM.predictions(LM.fit_lookback_classifier(spark, sf001)).toPandas().set_index("idx")
+    for r in reports.itertuples():
+        p = pred.loc[r.idx]
+        assert p.split == "test" and bool(p.result) and p.id == r.StudyID
+        assert len(r.static) > 0 and len(r.months) > 0
