@@ -69,7 +69,11 @@ def supported_codes(events: DataFrame, t: Tables, fraction: float) -> DataFrame:
 
 
 def code_vocab_part(t: Tables, source: str, cfg: LookbackConfig) -> DataFrame:
-    return supported_codes(in_window(t, source, cfg), t, getattr(cfg, f"{source}_limit"))
+    """Supported codes of one coded source. The cohort and the dynamic vocabulary both need them,
+    so they are fitted once per job and checkpointed."""
+    limit = getattr(cfg, f"{source}_limit")
+    return t.derived(("code_vocab", source, cfg.months, limit),
+                     lambda: supported_codes(in_window(t, source, cfg), t, limit).checkpoint(eager=True))
 
 
 def batch_code_vocab(rows: DataFrame) -> DataFrame:
@@ -93,12 +97,20 @@ def window_with_support(t: Tables, source: str, cfg: LookbackConfig) -> DataFram
 
 
 def cohort(t: Tables, cfg: LookbackConfig | None = None) -> DataFrame:
-    """Subjects with a supported in-window diagnosis and procedure and an outcome row."""
+    """Subjects with a supported in-window diagnosis and procedure and an outcome row.
+
+    Every later step filters by the cohort, so it is built once per job and checkpointed."""
     cfg = cfg or LookbackConfig()
+    key = ("cohort", cfg.months, cfg.diagnoses_limit, cfg.procedures_limit)
+    return t.derived(key, lambda: _cohort(t, cfg).checkpoint(eager=True))
+
+
+def _cohort(t: Tables, cfg: LookbackConfig) -> DataFrame:
     keys = []
     for src in CODED:
         ev = in_window(t, src, cfg)
-        codes = small_side(code_vocab_part(t, src, cfg).select(F.col("code").alias("CodeWithType")))
+        codes = small_side(code_vocab_part(t, src, cfg).select(F.col("code").alias("CodeWithType")),
+                           materialize=False)
         keys.append(ev.join(codes, "CodeWithType", "left_semi").select(SUBJECT).distinct())
     subjects = keys[0].join(keys[1], SUBJECT, "left_semi")
     out = t["outcomes"].select(SUBJECT, "IndexDate", "A1cGreaterThan7").distinct()
@@ -274,7 +286,7 @@ def month_bags(tokens: DataFrame) -> DataFrame:
 
 def build_lookback_dataset(t: Tables, cfg: LookbackConfig | None = None) -> DatasetBundle:
     cfg = cfg or LookbackConfig()
-    coh = cohort(t, cfg).checkpoint(eager=True)
+    coh = cohort(t, cfg)
     melted = attribute_melt(t, coh)
     svocab = static_vocab(melted, cfg).checkpoint(eager=True)
     stat = static_tokens(melted, svocab).where(F.size("static_data") > 0)

@@ -75,7 +75,7 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
-    def derived(self, name: str, build):
+    def derived(self, name, build):
         """A frame (or scalar) built once from these tables and shared by every step that asks.
 
         Steps of one job reuse the same stage (for example the stay intervals that every in-stay
