@@ -70,10 +70,12 @@ class LookbackRun:
 
 
 def fit_lookback_classifier(spark: SparkSession, root: str, cfg: LookbackModelConfig | None = None,
-                            lcfg: L.LookbackConfig | None = None) -> LookbackRun:
-    """Build the bundle, split it, fit on the training part and save the model with its metadata."""
+                            lcfg: L.LookbackConfig | None = None, t: Tables | None = None) -> LookbackRun:
+    """Build the bundle, split it, fit on the training part and save the model with its metadata.
+
+    ``t`` passes tables already loaded by the caller, so stages such as the cohort are shared."""
     cfg, lcfg = cfg or LookbackModelConfig(), lcfg or L.LookbackConfig()
-    bundle = L.build_lookback_dataset(Tables(spark, root), lcfg)
+    bundle = L.build_lookback_dataset(t or Tables(spark, root), lcfg)
     path = new_output_dir(spark, "lookback-model")
     # The split samples feed every fit iteration and the scoring pass, so they are written once
     # beside the model and read back.

@@ -246,8 +246,8 @@ def subject_numeric_deciles(spark: SparkSession, root: str) -> DataFrame:
 SUBJECT_NUMERIC_DECILES_SQL = f"WITH {_MELT}\nSELECT type, tile, lower_bound, upper_bound, subjects_count FROM num_voc"
 
 
-def _static(spark, root):
-    t, cfg = Tables(spark, root), L.LookbackConfig()
+def _static(spark, root, t=None):
+    t, cfg = t or Tables(spark, root), L.LookbackConfig()
     melted = L.attribute_melt(t, L.cohort(t, cfg))
     return t, cfg, melted, L.static_vocab(melted, cfg)
 
@@ -274,8 +274,8 @@ def static_multi_hot(spark: SparkSession, root: str) -> DataFrame:
     return tn.multi_hot(toks, "static_data", width).select("StudyID", "width", "vector")
 
 
-def _dyn(spark, root):
-    t, cfg = Tables(spark, root), L.LookbackConfig()
+def _dyn(spark, root, t=None):
+    t, cfg = t or Tables(spark, root), L.LookbackConfig()
     coh = L.cohort(t, cfg)
     roll = L.lab_rollup(t, cfg, coh)
     return t, cfg, coh, L.dynamic_vocab(t, cfg, roll)
@@ -303,8 +303,8 @@ SELECT id, type, code, event_count, subjects_count FROM dyn
 WHERE type IN ('diagnoses', 'procedures') AND code NOT IN (SELECT code FROM top)"""
 
 
-def _bags(spark, root):
-    t, cfg, coh, v = _dyn(spark, root)
+def _bags(spark, root, t=None):
+    t, cfg, coh, v = _dyn(spark, root, t)
     return L.month_bags(L.coded_tokens(t, cfg, coh, v)), v
 
 
@@ -384,9 +384,9 @@ def cohort_split(spark: SparkSession, root: str) -> DataFrame:
                             names=("train", "validation", "test"), seed=42).select("StudyID", "split", "seed")
 
 
-def history_code_descriptions(spark: SparkSession, root: str) -> DataFrame:
+def history_code_descriptions(spark: SparkSession, root: str, t: Tables | None = None) -> DataFrame:
     from chronoseq.operators.joins import describe_codes
-    t = Tables(spark, root)
+    t = t or Tables(spark, root)
     codes = (t["dx_history"].select("CodeWithType", "Code", "Code_Type")
              .unionByName(t["px_history"].select("CodeWithType", "Code", "Code_Type"))
              .groupBy("CodeWithType").agg(F.min(F.struct("Code", "Code_Type")).alias("_c"))
@@ -412,20 +412,41 @@ def lookback_classifier_fit(spark: SparkSession, root: str) -> DataFrame:
     return LM.predictions(LM.fit_lookback_classifier(spark, root))
 
 
+def _held_out(spark: SparkSession, root: str, t: Tables) -> DataFrame:
+    """Held-out predictions of the lookback classifier, fitted on the same loaded tables."""
+    from chronoseq.plans import lookback_model as LM
+    return LM.predictions(LM.fit_lookback_classifier(spark, root, t=t)).where(F.col("split") == "test")
+
+
 def lookback_case_reports(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Nested reports of the lookback classifier's ``n`` most confident correct held-out cases
     (about half from each class): described static features and monthly coded events, written as
     JSON with their schema under the shared folder and read back."""
     from chronoseq.operators import reports as rp
-    from chronoseq.plans import lookback_model as LM
     from chronoseq.session import new_output_dir
     from chronoseq.sources.bundle import export_reports
-    pred = LM.predictions(LM.fit_lookback_classifier(spark, root)).where(F.col("split") == "test")
+    t = Tables(spark, root)
+    pred = _held_out(spark, root, t)
     samples = pred.select("idx", F.col("id").alias("StudyID"))
-    _, _, melted, svoc = _static(spark, root)
-    bags, dvoc = _bags(spark, root)
+    _, _, melted, svoc = _static(spark, root, t)
+    bags, dvoc = _bags(spark, root, t)
     reports = rp.case_reports(rp.top_ranked(pred, n), samples, L.static_tokens(melted, svoc), svoc, bags, dvoc,
-                              history_code_descriptions(spark, root))
+                              history_code_descriptions(spark, root, t))
     out = new_output_dir(spark, "lookback-case-reports")
     export_reports(reports, out)
     return spark.read.schema(reports.schema).json(f"{out}/reports")
+
+
+def lookback_token_contrast(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
+    """Which diagnosis and procedure tokens separate the classes among the lookback classifier's
+    ``n`` most confident correct held-out cases: per source, report month (last 12 months) and
+    code, counts by class, class shares and their differences."""
+    from chronoseq.operators import reports as rp
+    t = Tables(spark, root)
+    pred = _held_out(spark, root, t)
+    top = rp.top_ranked(pred, n)
+    samples = pred.select("idx", F.col("id").alias("StudyID"))
+    bags, dvoc = _bags(spark, root, t)
+    parts = [rp.token_contrast(top, samples, bags, dvoc, source=src).select(F.lit(src).alias("source"), "*")
+             for src in L.CODED]
+    return parts[0].unionByName(parts[1])

@@ -96,3 +96,24 @@ def test_lookback_case_reports_hold_correct_held_out_cases_of_both_classes(spark
         p = pred.loc[r.idx]
         assert p.split == "test" and bool(p.result) and p.id == r.StudyID
         assert len(r.static) > 0 and len(r.months) > 0
+
+
+def test_lookback_token_contrast_counts_the_top_held_out_cases(spark, sf001):
+    from chronoseq.operators import reports as rp
+    from chronoseq.plans import lookback_queries as LQ
+    from chronoseq.sources.tables import Tables
+    got = LQ.lookback_token_contrast(spark, sf001).toPandas()
+    assert set(got.source) == {"diagnoses", "procedures"}
+    assert got.month.between(25, 36).all()
+    assert (got.count_all == got.count_1 + got.count_0).all()
+    assert ((got.ratio_1 + got.ratio_0 - 1).abs() < 1e-12).all()
+    # Brute force: every token occurrence of the top cases' bags in months 1..12, by source.
+    t = Tables(spark, sf001)
+    pred = LQ._held_out(spark, sf001, t)
+    top = rp.top_ranked(pred, 1000).toPandas()
+    who = pred.select("idx", "id").toPandas().merge(top[["idx", "target"]], on="idx")
+    bags = LQ._bags(spark, sf001, t)[0].toPandas()
+    bags = bags[bags.StudyID.isin(set(who.id)) & bags.month.between(1, 12)]
+    want = bags.groupby("source").ids.apply(lambda s: sum(len(x) for x in s)).to_dict()
+    assert got.groupby("source").count_all.sum().to_dict() == want
+    assert set(top.target) == {0, 1}
