@@ -16,7 +16,7 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS, *, materialize: bo
     to a shuffle.
 
     Fitted state (a vocabulary, a bin table) is checkpointed first, so the count is cheap and later
-    joins read the materialized rows instead of recomputing the fit. Reference tables read straight
+    joins read the materialized rows instead of recomputing the fit. Lookup tables read straight
     from files (``materialize=False``) are only counted.
     """
     if materialize:
@@ -78,7 +78,7 @@ def describe_codes(df: DataFrame, dictionary: DataFrame, *, code: str, system=No
     """Add the dictionary description of ``code`` within coding ``system``.
 
     ``system`` is a column name of ``df`` or a literal system name. Missing entries get ``default``.
-    The dictionary is a reference table of known codes; it is broadcast when its size check passes.
+    The dictionary is a lookup table of known codes; it is broadcast when its size check passes.
     """
     d = dictionary.select(F.col("type").alias("_d_type"), F.col("code").alias("_d_code"),
                           F.col("description").alias("_d_desc"))

@@ -10,7 +10,7 @@ from chronoseq.operators.ranking import dense_ids, exact_rank, find_id_gaps, qua
 
 
 def _ntile(n: int, k: int) -> list[int]:
-    """Reference ntile: the first n % k tiles get one row more."""
+    """Brute-force ntile: the first n % k tiles get one row more."""
     q, m = divmod(n, k)
     out = []
     for t in range(1, k + 1):
@@ -42,7 +42,7 @@ def test_exact_rank_matches_sorted_position(skewed, rows_per_bucket):
 
 
 @pytest.mark.parametrize("k", [1, 3, 10, 2000])
-def test_quantile_tiles_equal_reference_ntile(skewed, k):
+def test_quantile_tiles_equal_brute_force_ntile(skewed, k):
     got = quantile_tiles(skewed, ["g"], "v", k, ["t"], rows_per_bucket=50).toPandas()
     for g, part in got.groupby("g"):
         part = part.assign(_null=part.v.isna()).sort_values(["_null", "v", "t"])
