@@ -450,3 +450,29 @@ def lookback_token_contrast(spark: SparkSession, root: str, n: int = 1000) -> Da
     parts = [rp.token_contrast(top, samples, bags, dvoc, source=src).select(F.lit(src).alias("source"), "*")
              for src in L.CODED]
     return parts[0].unionByName(parts[1])
+
+
+def lookback_lab_bin_grid(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
+    """Lab bins that separate the classes among the lookback classifier's ``n`` most confident
+    correct held-out cases: per class, lab code, decile and report month the zero-filled token
+    count and the (class, code) total."""
+    from chronoseq.operators import reports as rp
+    t, cfg = Tables(spark, root), L.LookbackConfig()
+    pred = _held_out(spark, root, t)
+    samples = pred.select("idx", F.col("id").alias("StudyID"))
+    rollup = L.lab_rollup(t, cfg, L.cohort(t, cfg)).checkpoint(eager=True)
+    deciles = L.lab_deciles(rollup, cfg).checkpoint(eager=True)
+    toks = rp.top_lab_tokens(rp.top_ranked(pred, n), samples, L.lab_bin_tokens(rollup, deciles, cfg),
+                             months=cfg.months)
+    return rp.lab_bin_month_grid(toks, deciles, months=cfg.months)
+
+
+def lookback_static_distribution(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
+    """Static token counts per class among the lookback classifier's ``n`` most confident correct
+    held-out cases, side by side and zero-filled."""
+    from chronoseq.operators import reports as rp
+    t = Tables(spark, root)
+    pred = _held_out(spark, root, t)
+    samples = pred.select("idx", F.col("id").alias("StudyID"))
+    _, _, melted, svoc = _static(spark, root, t)
+    return rp.static_class_distribution(rp.top_ranked(pred, n), samples, L.static_tokens(melted, svoc), svoc)

@@ -117,3 +117,25 @@ def test_lookback_token_contrast_counts_the_top_held_out_cases(spark, sf001):
     want = bags.groupby("source").ids.apply(lambda s: sum(len(x) for x in s)).to_dict()
     assert got.groupby("source").count_all.sum().to_dict() == want
     assert set(top.target) == {0, 1}
+
+
+def test_lookback_lab_grid_and_static_distribution_count_the_top_held_out_cases(spark, sf0001):
+    # The smallest scale is used because there some lab codes are purely numeric and get deciles.
+    from chronoseq.operators import reports as rp
+    from chronoseq.plans import lookback_queries as LQ
+    from chronoseq.sources.tables import Tables
+    grid = LQ.lookback_lab_bin_grid(spark, sf0001).toPandas()
+    assert len(grid) > 0 and grid["count"].sum() > 0
+    assert set(grid.target) == {0, 1} and grid.month.between(1, 36).all() and (grid["count"] >= 0).all()
+    # Every (class, code) holds every bin of the code in every month, and its total is the rate.
+    per = grid.groupby(["target", "code"])
+    assert (per["count"].sum() == per.rate.first()).all()
+    assert (per.size() % 36 == 0).all()
+    stat = LQ.lookback_static_distribution(spark, sf0001).toPandas()
+    t = Tables(spark, sf0001)
+    top = rp.top_ranked(LQ._held_out(spark, sf0001, t), 1000).toPandas()
+    # A yes/no attribute has one token per value, so each class's counts over a flag's two values
+    # sum to the number of top cases of that class holding the flag.
+    flag = stat[stat.type == "female"]
+    assert flag.count_0.sum() <= (top.target == 0).sum() and flag.count_1.sum() <= (top.target == 1).sum()
+    assert flag.count_0.sum() + flag.count_1.sum() > 0
