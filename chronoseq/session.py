@@ -37,6 +37,19 @@ def build_session(master: str = "local[8]", app: str = "chronoseq", shuffle_part
     return spark
 
 
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply the SQL settings the jobs rely on to an existing (cluster) session.
+
+    Only runtime SQL settings are changed; the cluster keeps its own shuffle partition count,
+    executor sizing and ``spark.checkpoint.dir``, which must name a shared folder.
+    """
+    for k, v in DEFAULT_CONF.items():
+        if k.startswith("spark.sql."):
+            spark.conf.set(k, v)
+    scratch_dir(spark)
+    return spark
+
+
 def scratch_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

@@ -75,3 +75,15 @@ def test_bundle_audit_reports_misfits_and_gaps(spark):
     assert got[("null_duration", "")] == 1
     assert got[("id_gaps", "samples")] == 1 and got[("id_gaps", "static_vocab")] == 1
     assert got[("misfit_samples", "")] == 1
+
+
+def test_configure_applies_the_sql_settings_to_a_running_session(spark):
+    from chronoseq.session import DEFAULT_CONF, configure
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        configure(spark)
+        for k, v in DEFAULT_CONF.items():
+            if k.startswith("spark.sql."):
+                assert spark.conf.get(k) == v
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
