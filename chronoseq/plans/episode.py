@@ -254,7 +254,14 @@ def stay_flag_vocab(t: Tables) -> DataFrame:
 
 
 def stay_numeric_bins(t: Tables, cfg: EpisodeConfig | None = None) -> DataFrame:
+    """Equal-count bins of the stay numbers. Both the static vocabulary and the per-stay bin lookup
+    read them, so they are fitted once per job and checkpointed (a few dozen rows)."""
     cfg = cfg or EpisodeConfig()
+    return t.derived(("stay_numeric_bins", cfg.rows_per_bucket),
+                     lambda: _stay_numeric_bins(t, cfg).checkpoint(eager=True))
+
+
+def _stay_numeric_bins(t: Tables, cfg: EpisodeConfig) -> DataFrame:
     m = vc.melt(conformed_stays(t), ["encounter_id"], NUMERIC_SOURCES)
     v = vc.attribute_quantile_vocab(m, NUMERIC_TILES, tiebreak=["encounter_id"], entity="encounter_id",
                                     distinct_rows=True, tile_col="value_group", count_col="encounters",
