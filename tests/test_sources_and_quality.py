@@ -87,3 +87,18 @@ def test_configure_applies_the_sql_settings_to_a_running_session(spark):
                 assert spark.conf.get(k) == v
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_derived_stages_are_built_once_per_loaded_tables(spark, sf0001):
+    from chronoseq.sources.tables import Tables
+    t, calls = Tables(spark, sf0001), []
+
+    def build():
+        calls.append(1)
+        return t["stays"].select("StudyID")
+
+    first = t.derived(("ids", 1), build)
+    assert t.derived(("ids", 1), build) is first and len(calls) == 1
+    t.derived(("ids", 2), build)
+    assert len(calls) == 2
+    assert Tables(spark, sf0001).derived(("ids", 1), build) is not first
