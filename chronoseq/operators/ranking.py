@@ -17,6 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chronoseq.session import scratch_dir
 
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS_PER_GROUP = 4096
@@ -118,6 +119,30 @@ def exact_rank(df: DataFrame, partition_by: list[str], order_by: list[str], *, n
     return out.drop("_grp") if not partition_by else out
 
 
+def number_rows(df: DataFrame, order_by: list[str], number_col: str, start: int = 0) -> tuple[DataFrame, int]:
+    """Number all rows gap-free from ``start`` in ``order_by`` order (NULLs first) and count them.
+
+    Rows are range-partitioned and sorted once and stored in the checkpoint folder; each partition's
+    rows are then numbered from the total of the partitions before it. No task holds more than its
+    range, at any size. Rows equal in all of ``order_by`` share a range and are interchangeable. Only
+    one count per partition reaches the driver.
+    """
+    scratch_dir(df.sparkSession)
+    at = F.monotonically_increasing_id()  # the partition above 33 bits, the row in it below
+    rows = (df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in order_by])
+            .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order_by])
+            .withColumn("_at", at).withColumn("_part", F.shiftright("_at", 33).cast("int")).checkpoint(eager=True))
+    sizes = sorted(tuple(r) for r in rows.groupBy("_part").count().collect())
+    total, before = 0, []
+    for part, n in sizes:
+        before.append((part, total + start))
+        total += n
+    offsets = df.sparkSession.createDataFrame(before, "_part int, _before long")
+    numbered = rows.join(F.broadcast(offsets), "_part").withColumn(
+        number_col, F.col("_before") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)))
+    return numbered.drop("_part", "_at", "_before"), total
+
+
 def tile_of(rank, size, tiles) -> Column:
     """Equal-count tile (1-based, larger tiles first) of a 1-based rank in a group of ``size`` rows.
 
