@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronoseq.llm.components import connected_components
@@ -210,5 +210,6 @@ def near_copy_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     # Only linked fingerprints have a group; all others stand alone.
     reached = (nodes.join(groups.withColumnRenamed("node", "fp"), "fp", "left")
                .withColumn("group", F.coalesce("group", "fp")))
-    least = reached.withColumn("component_id", F.min("least").over(Window.partitionBy("group")))
-    return hashed.join(least.select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    least = reached.groupBy("group").agg(F.min("least").alias("component_id"))
+    named = reached.join(least, "group").select("fp", "component_id")
+    return hashed.join(named, "fp").select("doc_id", "fp", "component_id")
