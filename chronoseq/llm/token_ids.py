@@ -39,7 +39,8 @@ BLOCK_IDS = 1 << 16
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 PIECES = re.compile(f"[{SPACE}]*[{LETTERS}]+(?=[{SPACE}.,;:!?*#$%&|]|\\Z)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-#: Pieces that a worker remembers; beyond that it starts over, which costs time and changes nothing.
+#: Pieces that a worker remembers. Once it has met four times as many others it starts over, as the
+#: texts may have changed; neither changes any result.
 KNOWN_PIECES = 800_000
 
 
@@ -59,17 +60,26 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
+        self.passed = 0
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         pieces, known = PIECES.findall(text), self.known
-        if new := [p for p in set(pieces) if p not in known]:
-            if len(known) + len(new) > KNOWN_PIECES:
+        new = [p for p in set(pieces) if p not in known]
+        if not new:
+            return b"".join([known[p] for p in pieces])
+        full = len(known) >= KNOWN_PIECES
+        for p, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            known[p] = np.array(e.ids, "<u4").tobytes()
+        out = b"".join([known[p] for p in pieces])
+        if full:
+            self.passed += len(new)
+            for p in new:
+                del known[p]
+            if self.passed > 4 * KNOWN_PIECES:
                 known.clear()
-                new = list(set(pieces))
-            for p, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[p] = np.array(e.ids, "<u4").tobytes()
-        return b"".join([known[p] for p in pieces])
+                self.passed = 0
+        return out
 
 
 _ENCODERS: dict[str, PieceEncoder] = {}
