@@ -64,7 +64,7 @@ def fit_ordinal(found: list[np.ndarray], grades: np.ndarray, *, steps: int = 300
     if len(np.unique(grades)) < 2:
         return OrdinalModel(np.zeros(BUCKETS), np.full(max(top, 1), -10.0))
     at = np.concatenate(found)
-    owner = np.repeat(np.arange(len(found)), [len(f) for f in found])
+    owner = np.repeat(np.arange(len(found), dtype=np.int32), [len(f) for f in found])
     texts = np.bincount(at, minlength=BUCKETS)
     mean = np.bincount(at, grades[owner], BUCKETS) / np.maximum(texts, 1)
     effect = np.abs(mean - grades.mean()) * np.sqrt(texts) / grades.std()
@@ -112,12 +112,12 @@ def fit_grades(docs: DataFrame, labels: DataFrame, grade: Column, *, id_col: str
     texts = (docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
              .join(F.broadcast(drawn), "_id").groupBy("_id").agg(F.min("_text").alias("_text"), F.min("_grade").alias("_grade")))
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("binary")
     def hashed(column: pd.Series) -> pd.Series:
-        return pd.Series([features(t) for t in column], dtype=object)
+        return pd.Series([features(t).tobytes() for t in column], dtype=object)
 
-    rows = texts.select("_id", "_grade", hashed("_text").alias("found")).toPandas().sort_values("_id")
-    return fit_ordinal([np.asarray(f) for f in rows.found], rows._grade.to_numpy(dtype=int))
+    rows = sorted(texts.select("_id", "_grade", hashed("_text").alias("found")).collect())
+    return fit_ordinal([np.frombuffer(r.found, np.int32) for r in rows], np.array([r._grade for r in rows], int))
 
 
 def grade_text(text: Column, model: OrdinalModel) -> Column:
