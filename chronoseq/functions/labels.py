@@ -22,9 +22,3 @@ def bin_label(tile, lo, hi, name=None, digits: int = 1) -> Column:
         return F.concat_ws(" ", t.cast("string"), body)
     n = F.col(name) if isinstance(name, str) else name
     return F.concat(t.cast("string"), F.lit(": "), n, F.lit(" "), body)
-
-
-def code_label(code, description) -> Column:
-    """``"code - description"``."""
-    return F.concat_ws(" - ", F.col(code) if isinstance(code, str) else code,
-                       F.col(description) if isinstance(description, str) else description)

@@ -1,4 +1,4 @@
-"""Text-to-value expressions: strict number parsing and default filling."""
+"""Text-to-value expressions: strict number parsing."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional fraction; nothing else.
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_plain_number(col, trim: bool = False) -> Column:
@@ -18,9 +18,3 @@ def parse_plain_number(col, trim: bool = False) -> Column:
     if trim:
         c = F.trim(c)
     return F.when(c.rlike(PLAIN_NUMBER), c.try_cast("double"))
-
-
-def fill_default(col, default: str) -> Column:
-    """The value as text, NULL replaced by ``default``."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(c.cast("string"), F.lit(default))

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronoseq.operators.ranking import dense_ids
-
 # Source column -> engine column for the raw inpatient extract.
 STAY_COLUMNS = {
     "StudyID": "patient_id", "PatientEncounterID": "encounter_id", "HospitalAdmitDTS": "admitted",
@@ -38,13 +36,6 @@ def conform_stays(stays: DataFrame) -> DataFrame:
     return conform(stays, STAY_COLUMNS, casts={"emergency_admitted": "string"})
 
 
-def episode_bounds(raw: DataFrame, keys=EPISODE_KEYS, start: str = "admitted", end: str = "discharged",
-                   id_col: str = "id") -> DataFrame:
-    """One interval per episode (earliest start, latest non-null end), numbered 1..n by (start, keys)."""
-    b = raw.groupBy(*keys).agg(F.min(start).alias(start), F.max(end).alias(end))
-    return dense_ids(b, [start] + list(keys), id_col=id_col)
-
-
 def consolidate_episodes(raw: DataFrame, keys=EPISODE_KEYS) -> DataFrame:
     """Merge the raw rows of each episode into one row with fixed rules per attribute."""
     return raw.groupBy(*keys).agg(

@@ -7,21 +7,23 @@ from pyspark.sql import functions as F
 
 from chronoseq.functions.time import offset_to_time
 
-# Largest lookup table broadcast to every executor. Anything above it is joined by shuffle.
-BROADCAST_ROWS = 2_000_000
+# Largest lookup table, in bytes of its values, that is broadcast to every executor. Anything above
+# it is joined by shuffle.
+BROADCAST_BYTES = 64 << 20
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS, *, materialize: bool = True) -> DataFrame:
-    """Broadcast ``df`` only when its row count is at most ``max_rows``; otherwise leave the join
-    to a shuffle.
+def small_side(df: DataFrame, max_bytes: int = BROADCAST_BYTES, *, materialize: bool = True) -> DataFrame:
+    """Broadcast ``df`` only when its values take at most ``max_bytes`` as text; otherwise leave the
+    join to a shuffle.
 
-    Fitted state (a vocabulary, a bin table) is checkpointed first, so the count is cheap and later
+    Fitted state (a vocabulary, a bin table) is checkpointed first, so measuring it is cheap and later
     joins read the materialized rows instead of recomputing the fit. Lookup tables read straight
-    from files (``materialize=False``) are only counted.
+    from files (``materialize=False``) are only measured.
     """
     if materialize:
         df = df.checkpoint(eager=True)
-    return F.broadcast(df) if df.count() <= max_rows else df
+    size = df.select(F.sum(F.octet_length(F.to_json(F.struct("*"))).cast("long"))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def events_in_episode(events: DataFrame, episodes: DataFrame, *, hours: str, event_keys: list[str],
@@ -90,13 +92,3 @@ def describe_codes(df: DataFrame, dictionary: DataFrame, *, code: str, system=No
     out = df.join(small_side(d, materialize=False), cond, "left")
     desc = F.col("_d_desc") if default is None else F.coalesce(F.col("_d_desc"), F.lit(default))
     return out.withColumn(out_col, desc).drop("_d_type", "_d_code", "_d_desc")
-
-
-def encode_tokens(df: DataFrame, vocab: DataFrame, *, on: list[str], vocab_on: list[str] | None = None,
-                  id_col: str = "id", out_col: str = "id") -> DataFrame:
-    """Replace a code (or code and bin) by its vocabulary id; values not in the vocabulary drop out."""
-    vocab_on = vocab_on or on
-    v = vocab.select(*[F.col(a).alias(f"_v{i}") for i, a in enumerate(vocab_on)], F.col(id_col).alias("_vid"))
-    cond = [df[a] == v[f"_v{i}"] for i, a in enumerate(on)]
-    return (df.join(small_side(v), cond, "inner").drop(*[f"_v{i}" for i in range(len(on))])
-            .withColumnRenamed("_vid", out_col))

@@ -1,136 +1,36 @@
 """Exact ranking at scale: per-group ranks, equal-count tiles and gap-free ids.
 
 A plain window (``ntile`` or ``row_number`` over ``partitionBy(group)``) sends each group to one
-task, and an unpartitioned window sends the whole table to one task. Here a group larger than
-``rows_per_bucket`` is first split into key ranges: a hash-seeded sample of its sort keys gives
-range boundaries, each row finds its range by binary search, ranges are counted, and a running
-total over that small count table gives each range its offset. The window then runs per (group,
-range), so no task holds more than about ``rows_per_bucket`` rows, even when one value holds a
-third of a group: the sort key includes the tie-break columns, so equal values still split across
-ranges.
+task, and an unpartitioned window sends the whole table to one task. Here all rows are sorted once
+over range partitions and numbered through, at every size and for every group alike: a row's rank
+is its number less that of the first row of its group. The sort key includes the tie-break columns,
+so even a value that holds a third of a group spreads over several tasks.
 """
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronoseq.operators.joins import small_side
 from chronoseq.session import scratch_dir
 
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS_PER_GROUP = 4096
-SAMPLES_PER_BUCKET = 24
 
+def number_rows(df: DataFrame, order_by: list, number_col: str, start: int = 0) -> tuple[DataFrame, int]:
+    """Number all rows gap-free from ``start`` in ``order_by`` order and count them.
 
-def _sort_key(order_by: list[str], nulls_last: set[str], descending: set[str]) -> Column:
-    fields = []
-    for i, c in enumerate(order_by):
-        col = F.col(c)
-        if c in nulls_last:
-            fields.append(col.isNull().alias(f"n{i}"))
-        if c in descending:
-            # Negation keeps struct comparison ascending; only numeric columns may be descending.
-            col = -col
-        fields.append(col.alias(f"k{i}"))
-    return F.struct(*fields)
-
-
-def _bucket_of(bounds: Column, key: Column, steps: int) -> Column:
-    """Number of boundaries <= key, by binary search over the sorted boundary array."""
-    n = F.size(bounds)
-    init = F.struct(F.lit(0).alias("lo"), n.alias("hi"))
-
-    def step(acc, _):
-        lo, hi = acc["lo"], acc["hi"]
-        mid = F.floor((lo + hi) / 2).cast("int")
-        go_right = F.element_at(bounds, mid + 1) <= key
-        done = lo >= hi
-        return F.struct(
-            F.when(done, lo).when(go_right, mid + 1).otherwise(lo).alias("lo"),
-            F.when(done, hi).when(go_right, hi).otherwise(mid).alias("hi"))
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step)["lo"]
-
-
-def exact_rank(df: DataFrame, partition_by: list[str], order_by: list[str], *, nulls_last=(),
-               descending=(), rank_col: str = "_rank", size_col: str = "_size",
-               rows_per_bucket: int = ROWS_PER_BUCKET, seed: int = 17) -> DataFrame:
-    """Add a 1-based row rank within each group (ties beyond ``order_by`` broken arbitrarily) and
-    the group size. Ascending, NULLs first except for columns in ``nulls_last``.
-
-    The input is checkpointed and its group sizes are counted. When no group is above
-    ``rows_per_bucket`` rows a plain window numbers each group. Otherwise:
-
-    * groups above ``rows_per_bucket`` rows are "big" (at most
-      total rows / ``rows_per_bucket`` of them, so their table is broadcast);
-    * a hash-seeded sample of each big group's sort keys gives range boundaries. The sample is a
-      function of the keys alone, so a recomputed task draws the same boundaries;
-    * each row finds its range by binary search; small groups form a single range;
-    * a running total over the (group, range) counts gives each range's offset, and the final
-      ``row_number`` runs per (group, range), so no task numbers more than about
-      ``rows_per_bucket`` rows however large one group is.
-
-    Rows equal in every ``order_by`` column share one range.
-    """
-    parts = list(partition_by)
-    if not parts:
-        df = df.withColumn("_grp", F.lit(0))
-        parts = ["_grp"]
-    # The input is written once to the shared checkpoint folder: the size check and the ranking
-    # both read it instead of recomputing the joins behind it, and lineage is cut.
-    keyed = df.withColumn("_key", _sort_key(list(order_by), set(nulls_last), set(descending))).checkpoint(eager=True)
-    sizes = keyed.groupBy(*parts).agg(F.count(F.lit(1)).alias("_n"))
-    # At most total rows / rows_per_bucket groups can be over the limit, so this list is small.
-    if not sizes.where(F.col("_n") > rows_per_bucket).limit(1).collect():
-        w = Window.partitionBy(*parts)
-        out = (keyed.withColumn(rank_col, F.row_number().over(w.orderBy("_key")))
-               .withColumn(size_col, F.count(F.lit(1)).over(w)).drop("_key"))
-        return out.drop("_grp") if not partition_by else out
-    big = (sizes.where(F.col("_n") > rows_per_bucket)
-           .withColumn("_nb", F.least(F.lit(MAX_BUCKETS_PER_GROUP),
-                                      F.ceil(F.col("_n") / rows_per_bucket).cast("int")))
-           .withColumn("_frac", F.least(F.lit(1.0), F.col("_nb") * SAMPLES_PER_BUCKET / F.col("_n"))))
-    draw = (F.pmod(F.xxhash64(F.lit(seed), F.col("_key")), F.lit(1_000_003)) / F.lit(1_000_003.0))
-    sample = (keyed.join(F.broadcast(big.select(*parts, "_nb", "_frac")), parts)
-              .where(draw < F.col("_frac")).select(*parts, "_nb", "_key"))
-    ws = Window.partitionBy(*parts)  # a sample holds about 24 keys per range of its group
-    picked = (sample.withColumn("_i", F.row_number().over(ws.orderBy("_key")))
-              .withColumn("_m", F.count(F.lit(1)).over(ws))
-              .withColumn("_step", F.greatest(F.lit(1), F.floor(F.col("_m") / F.col("_nb"))))
-              .where((F.col("_i") % F.col("_step") == 0) & (F.col("_i") < F.col("_m"))))
-    bounds = picked.groupBy(*parts).agg(F.array_sort(F.collect_list("_key")).alias("_bounds"))
-    steps = math.ceil(math.log2(MAX_BUCKETS_PER_GROUP * SAMPLES_PER_BUCKET + 2))
-
-    bucketed = (keyed.join(F.broadcast(bounds), parts, "left")
-                .withColumn("_bucket", F.when(F.col("_bounds").isNull(), F.lit(0))
-                            .otherwise(_bucket_of(F.col("_bounds"), F.col("_key"), steps)))
-                .drop("_bounds"))
-    counts = bucketed.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    wo = Window.partitionBy(*parts).orderBy("_bucket")  # one row per range of a group
-    offsets = (counts.withColumn("_off", F.sum("_cnt").over(wo.rowsBetween(Window.unboundedPreceding, -1)))
-               .withColumn(size_col, F.sum("_cnt").over(Window.partitionBy(*parts)))
-               .select(*parts, "_bucket", F.coalesce("_off", F.lit(0)).alias("_off"), size_col))
-    wr = Window.partitionBy(*parts, "_bucket").orderBy("_key")
-    out = (bucketed.join(offsets, parts + ["_bucket"])
-           .withColumn(rank_col, (F.col("_off") + F.row_number().over(wr)).cast("long"))
-           .drop("_key", "_bucket", "_off"))
-    return out.drop("_grp") if not partition_by else out
-
-
-def number_rows(df: DataFrame, order_by: list[str], number_col: str, start: int = 0) -> tuple[DataFrame, int]:
-    """Number all rows gap-free from ``start`` in ``order_by`` order (NULLs first) and count them.
-
-    Rows are range-partitioned and sorted once and stored in the checkpoint folder; each partition's
-    rows are then numbered from the total of the partitions before it. No task holds more than its
-    range, at any size. Rows equal in all of ``order_by`` share a range and are interchangeable. Only
-    one count per partition reaches the driver.
+    ``order_by`` takes column names (ascending, NULLs first) and sort orders. Rows are
+    range-partitioned and sorted once and stored in the checkpoint folder; each partition's rows are
+    then numbered from the total of the partitions before it, so no task holds more than its range.
+    Rows equal in all of ``order_by`` share a range and are interchangeable. Only one count per
+    partition reaches the driver.
     """
     scratch_dir(df.sparkSession)
+    orders = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
     at = F.monotonically_increasing_id()  # the partition above 33 bits, the row in it below
-    rows = (df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in order_by])
-            .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order_by])
+    rows = (df.repartitionByRange(*orders).sortWithinPartitions(*orders)
             .withColumn("_at", at).withColumn("_part", F.shiftright("_at", 33).cast("int")).checkpoint(eager=True))
     sizes = sorted(tuple(r) for r in rows.groupBy("_part").count().collect())
     total, before = 0, []
@@ -143,6 +43,28 @@ def number_rows(df: DataFrame, order_by: list[str], number_col: str, start: int
     return numbered.drop("_part", "_at", "_before"), total
 
 
+def exact_rank(df: DataFrame, partition_by: list[str], order_by: list[str], *, nulls_last=(),
+               descending=(), rank_col: str = "_rank", size_col: str = "_size") -> DataFrame:
+    """Add a 1-based row rank within each group (ties beyond ``order_by`` broken arbitrarily) and
+    the group size. Ascending, NULLs first except for columns in ``nulls_last``; a NULL group key is a
+    group like any other.
+
+    The sorted rows are stored once, so every later use of the result reads them without sorting.
+    """
+    orders = []
+    for c in order_by:
+        if c in descending:
+            orders.append(F.col(c).desc_nulls_last() if c in nulls_last else F.col(c).desc_nulls_first())
+        else:
+            orders.append(F.col(c).asc_nulls_last() if c in nulls_last else F.col(c).asc_nulls_first())
+    numbered, _ = number_rows(df, [*partition_by, *orders], "_number")
+    groups = numbered.groupBy(*[F.col(c).alias(f"_g_{c}") for c in partition_by]).agg(
+        F.min("_number").alias("_first"), F.count(F.lit(1)).alias(size_col))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in partition_by], F.lit(True))
+    return (numbered.join(small_side(groups), same).withColumn(rank_col, F.col("_number") - F.col("_first") + 1)
+            .drop("_number", "_first", *[f"_g_{c}" for c in partition_by]))
+
+
 def tile_of(rank, size, tiles) -> Column:
     """Equal-count tile (1-based, larger tiles first) of a 1-based rank in a group of ``size`` rows.
 
@@ -160,27 +82,26 @@ def tile_of(rank, size, tiles) -> Column:
 
 
 def quantile_tiles(df: DataFrame, partition_by: list[str], value: str, tiles, tiebreak: list[str], *,
-                   tile_col: str = "tile", nulls_last: bool = True,
-                   rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                   tile_col: str = "tile", nulls_last: bool = True) -> DataFrame:
     """Exact ``ntile`` per group ordered by ``value`` then ``tiebreak``; ``tiles`` may be a column."""
-    ranked = exact_rank(df, partition_by, [value] + list(tiebreak),
-                        nulls_last={value} if nulls_last else set(), rows_per_bucket=rows_per_bucket)
+    ranked = exact_rank(df, partition_by, [value] + list(tiebreak), nulls_last={value} if nulls_last else set())
     return ranked.withColumn(tile_col, tile_of("_rank", "_size", tiles)).drop("_rank", "_size")
 
 
-def dense_ids(df: DataFrame, order_by: list[str], id_col: str = "id", start: int = 1, *,
-              nulls_last=(), rows_per_bucket: int = ROWS_PER_BUCKET, small: bool = False) -> DataFrame:
-    """Gap-free ids ``start``, ``start + 1``, ... in ``order_by`` order over the whole table.
+def dense_ids(df: DataFrame, order_by: list[str], id_col: str = "id", start: int = 1) -> DataFrame:
+    """Gap-free ids ``start``, ``start + 1``, ... in ``order_by`` order (NULLs first) over the whole table.
 
-    ``small=True`` is for tables whose size is bounded by construction (vocabularies: one row per
-    code and bin); they are numbered by one plain window without the size check.
+    All columns pass through a sort; for wide rows use ``key_ids``.
     """
-    if small:
-        key = _sort_key(list(order_by), set(nulls_last), set())
-        w = Window.orderBy(key)
-        return df.withColumn(id_col, (F.row_number().over(w) + (start - 1)).cast("long"))
-    ranked = exact_rank(df, [], list(order_by), nulls_last=nulls_last, rows_per_bucket=rows_per_bucket)
-    return ranked.withColumn(id_col, (F.col("_rank") + (start - 1)).cast("long")).drop("_rank", "_size")
+    return number_rows(df, order_by, id_col, start)[0]
+
+
+def key_ids(df: DataFrame, keys: list[str], order_by: list[str] | None = None, id_col: str = "idx",
+            start: int = 1) -> DataFrame:
+    """``dense_ids`` for wide rows with unique, non-NULL ``keys``: only the keys and ``order_by`` are sorted."""
+    order_by = order_by or keys
+    ids = dense_ids(df.select(*dict.fromkeys([*keys, *order_by])), order_by, id_col, start)
+    return df.join(small_side(ids.select(*keys, id_col)), keys)
 
 
 def find_id_gaps(df: DataFrame, id_col: str = "id") -> DataFrame:

@@ -152,11 +152,11 @@ def case_reports(top: DataFrame, samples: DataFrame, static_tokens: DataFrame, s
     vocabulary's codes."""
     who = _top_subjects(top, samples, subject).join(F.broadcast(top.drop("target")), "idx", "inner")
     sv = static_vocab.select(F.col("id").cast("int").alias("sid"), F.col("type").alias("feature"), "tile",
-                             "lower_bound", "upper_bound")
+                             "lower_bound", "upper_bound", F.concat_ws(" ", "type", "value").alias("description"))
     st = (static_tokens.join(F.broadcast(who.select(subject)), subject, "inner")
           .select(subject, F.explode(F.transform("static_data", lambda x: x.cast("int"))).alias("sid")).join(sv, "sid", "left")
           .groupBy(subject).agg(F.array_sort(F.collect_list(F.struct(
-              F.col("sid").alias("id"), "feature", "tile", "lower_bound", "upper_bound"))).alias("static")))
+              F.col("sid").alias("id"), "feature", "tile", "lower_bound", "upper_bound", "description"))).alias("static")))
     desc = descriptions.select(F.col("code_with_type").alias("_key"), "description")
     dv = (dynamic_vocab.where(F.col("type").isin("diagnoses", "procedures"))
           .select(F.col("id").cast("int").alias("tid"), "type", "code"))

@@ -82,17 +82,3 @@ def score_with_model(data: DataFrame, load_model: Callable[[], Predictor], *, st
                 yield out
 
     return decide(data.select(*cols).mapInPandas(run, schema))
-
-
-def onnx_loader(path: str, static_input: str = "static", dynamic_input: str = "dynamic") -> Callable[[], Predictor]:
-    """A ``load_model`` for an ONNX network with a static and a dynamic input and one ``[B, 2]`` output.
-
-    The file must be readable from every executor (a shared folder)."""
-    def load() -> Predictor:
-        import onnxruntime as ort
-        session = ort.InferenceSession(path, providers=["CPUExecutionProvider"])
-
-        def predict(s: np.ndarray, d: np.ndarray) -> np.ndarray:
-            return session.run(None, {static_input: s, dynamic_input: d})[0]
-        return predict
-    return load

@@ -92,11 +92,3 @@ def explode_bags(bags: DataFrame, keys: list[str], *, ids: str = "ids", values:
                  id_col: str = "id", value_col: str = "value") -> DataFrame:
     """Unnest parallel id and value lists into one row per element."""
     return bags.select(*keys, F.inline(F.arrays_zip(F.col(ids).alias(id_col), F.col(values).alias(value_col))))
-
-
-def explode_sequences(samples: DataFrame, keys: list[str], *, steps: str, tokens: str,
-                      step_col: str = "month", token_col: str = "id") -> DataFrame:
-    """Unnest a nested sequence (a step list with a parallel list of token lists) to
-    (keys, step, token) rows. The inverse of the nesting above."""
-    z = samples.select(*keys, F.inline(F.arrays_zip(F.col(steps).alias("_s"), F.col(tokens).alias("_t"))))
-    return z.select(*keys, F.col("_s").alias(step_col), F.explode("_t").alias(token_col))

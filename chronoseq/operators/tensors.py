@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronoseq.operators.ranking import dense_ids
+from chronoseq.operators.joins import small_side
+from chronoseq.operators.ranking import number_rows
 
 
 def dataset_dims(data: DataFrame, static_vocab: DataFrame, dynamic_vocab: DataFrame) -> DataFrame:
@@ -72,19 +73,19 @@ def split_dataset(df: DataFrame, *, key, fractions=(0.7, 0.15, 0.15), names=("tr
                   seed: int = 42, split_col: str = "split") -> DataFrame:
     """Seeded random split into parts of exact sizes int(f * n), the remainder going to the last part.
 
-    ``key`` is a column name or a list of them. The order is a hash of (seed, key), so the split depends only on the seed and the keys, not on
-    partitioning; numbering uses the distributed exact rank.
+    ``key`` is a column name or a list of them, unique and without NULLs. Rows are ordered by a hash of
+    (seed, key), so the split depends only on the seed and the keys, not on partitioning. Only the keys
+    are numbered; their split is joined back to the rows.
     """
     if len(fractions) != len(names):
         raise ValueError("one name per fraction")
     keys = [key] if isinstance(key, str) else list(key)
-    h = df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]))
-    ranked = dense_ids(h, ["_h"] + keys, id_col="_r")
-    n = df.select(F.count(F.lit(1)).cast("double")).scalar()
-    cut, expr = F.lit(0).cast("long"), None
+    hashed = df.select(*keys, F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]).alias("_h"))
+    ranked, n = number_rows(hashed, ["_h"] + keys, "_r")
+    cut, expr = 0, None
     for f, name in zip(fractions[:-1], names[:-1]):
-        cut = cut + F.floor(F.lit(float(f)) * n).cast("long")
-        cond = F.col("_r") <= cut
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+        cut += int(f * n)
+        expr = (F if expr is None else expr).when(F.col("_r") < cut, F.lit(name))
     expr = F.lit(names[-1]) if expr is None else expr.otherwise(F.lit(names[-1]))
-    return ranked.withColumn(split_col, expr).withColumn("seed", F.lit(seed)).drop("_h", "_r")
+    parts = ranked.select(*keys, expr.alias(split_col), F.lit(seed).alias("seed"))
+    return parts if set(df.columns) == set(keys) else df.join(small_side(parts), keys)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronoseq.operators.joins import small_side
-from chronoseq.operators.ranking import ROWS_PER_BUCKET, dense_ids, quantile_tiles
+from chronoseq.operators.ranking import dense_ids, quantile_tiles
 
 
 def code_vocab(events: DataFrame, code: str, entity: str, *, code_col: str = "code") -> DataFrame:
@@ -73,7 +73,7 @@ def flag_vocab(melted: DataFrame, *, entity: str | None, positive_only: bool, fe
 def attribute_quantile_vocab(melted: DataFrame, tiles: dict[str, int], *, tiebreak: list[str],
                              entity: str | None = None, distinct_rows: bool = False,
                              feature_col: str = "feature", value_col: str = "value", tile_col: str = "tile",
-                             count_col: str = "subjects_count", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                             count_col: str = "subjects_count") -> DataFrame:
     """Equal-count bins per numeric attribute (tile count per feature) with min, max and counts.
 
     With ``distinct_rows`` each (feature, value, entity) counts once and ``count_col`` counts distinct
@@ -84,7 +84,7 @@ def attribute_quantile_vocab(melted: DataFrame, tiles: dict[str, int], *, tiebre
         rows = rows.select(feature_col, value_col, entity).distinct()
     k = F.coalesce(*[F.when(F.col(feature_col) == f, F.lit(n)) for f, n in tiles.items()])
     tiled = quantile_tiles(rows.withColumn("_k", k), [feature_col], value_col, "_k", tiebreak,
-                           tile_col=tile_col, rows_per_bucket=rows_per_bucket)
+                           tile_col=tile_col)
     cnt = F.countDistinct(entity) if distinct_rows else F.count(F.lit(1))
     return tiled.groupBy(feature_col, tile_col).agg(
         F.min(value_col).alias("lower_bound"), F.max(value_col).alias("upper_bound"), cnt.alias(count_col))
@@ -127,7 +127,7 @@ def merge_vocab(vocab: DataFrame, delta: DataFrame, *, keys: list[str], counts:
     new = delta.select(*keys, *[F.col(c).alias(f"_n_{c}") for c in counts])
     both = old.join(new, keys, "full_outer")
     added = both.where(F.col(id_col).isNull()).drop(id_col)
-    fresh = dense_ids(added, order_by, id_col="_rn", small=True).withColumn(id_col, (F.col("_rn") + top).cast("long")).drop("_rn")
+    fresh = dense_ids(added, order_by, id_col="_rn").withColumn(id_col, (F.col("_rn") + top).cast("long")).drop("_rn")
     kept = both.where(F.col(id_col).isNotNull())
     out = kept.unionByName(fresh)
     for c in counts:
@@ -142,8 +142,7 @@ def combine_vocabs(parts: list[DataFrame], order_by: list[str], *, id_col: str =
     for i, p in enumerate(parts):
         p = p.withColumn("_part", F.lit(i))
         tagged = p if tagged is None else tagged.unionByName(p, allowMissingColumns=True)
-    # A vocabulary has one row per code and bin, so it is numbered by a single window.
-    out = dense_ids(tagged, ["_part"] + list(order_by), id_col=id_col, small=True)
+    out = dense_ids(tagged, ["_part"] + list(order_by), id_col=id_col)
     return out.withColumn(id_col, F.col(id_col).cast("int")).drop("_part")
 
 

@@ -9,9 +9,9 @@ named queries can expose any stage.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronoseq.functions.labels import bin_label
@@ -21,7 +21,7 @@ from chronoseq.operators import episodes as ep
 from chronoseq.operators import sequences as sq
 from chronoseq.operators import vocab as vc
 from chronoseq.operators.joins import asof_bin_lookup, describe_codes, events_in_episode, map_categories, small_side
-from chronoseq.operators.ranking import ROWS_PER_BUCKET, dense_ids, quantile_tiles
+from chronoseq.operators.ranking import dense_ids, key_ids, quantile_tiles
 from chronoseq.sources.bundle import DatasetBundle
 from chronoseq.sources.tables import Tables
 
@@ -42,11 +42,9 @@ class EpisodeConfig:
     medications_share: float = 0.01
     aggregation_hours: int = 6
     sources: tuple = ("labs", "vitals", "diagnoses", "procedures", "medications")
-    vital_types: tuple = ("DBP", "Pulse", "RespRate", "SBP", "SpO2", "Temp", O2_TYPE)
+    vital_types: tuple | None = None  # None: every type that the extract holds
     static_categories: tuple = ("service", "disposition", "means_of_arrival")
-    rows_per_bucket: int = ROWS_PER_BUCKET
     name: str = "episode"
-    extra: dict = field(default_factory=dict)
 
 
 # ---------------------------------------------------------------- stays
@@ -69,7 +67,7 @@ def stay_intervals(t: Tables) -> DataFrame:
 
 def numbered_stays(t: Tables, cfg: EpisodeConfig | None = None) -> DataFrame:
     cfg = cfg or EpisodeConfig()
-    return dense_ids(stay_intervals(t), ["admitted"] + KEYS, rows_per_bucket=cfg.rows_per_bucket)
+    return dense_ids(stay_intervals(t), ["admitted"] + KEYS)
 
 
 def in_stay(t: Tables, events: DataFrame, hours: str, *, by_encounter_only: bool = False) -> DataFrame:
@@ -101,8 +99,7 @@ def lab_share_filter(labs: DataFrame, share: float) -> DataFrame:
 
 def tiled_labs(t: Tables, cfg: EpisodeConfig | None = None) -> DataFrame:
     cfg = cfg or EpisodeConfig()
-    return t.derived(("tiled_labs", cfg.labs_share, cfg.aggregation_hours, cfg.rows_per_bucket),
-                     lambda: _tiled_labs(t, cfg))
+    return t.derived(("tiled_labs", cfg.labs_share, cfg.aggregation_hours), lambda: _tiled_labs(t, cfg))
 
 
 def _tiled_labs(t: Tables, cfg: EpisodeConfig) -> DataFrame:
@@ -110,7 +107,7 @@ def _tiled_labs(t: Tables, cfg: EpisodeConfig) -> DataFrame:
     keep = small_side(lab_share_filter(labs, cfg.labs_share).select("code"))
     rows = labs.join(keep, "code", "left_semi")
     return quantile_tiles(rows, ["code"], "value", 10, ["StudyID", "EncounterID", "HoursSinceAdmit"],
-                          tile_col="value_group", rows_per_bucket=cfg.rows_per_bucket)
+                          tile_col="value_group")
 
 
 def lab_decile_vocab(tiled: DataFrame) -> DataFrame:
@@ -135,26 +132,33 @@ def vital_readings(t: Tables, cfg: EpisodeConfig | None = None) -> DataFrame:
     """Numeric vitals (type = code = VitalType, value parsed strictly) and mapped oxygen devices."""
     cfg = cfg or EpisodeConfig()
     v = t["vitals"]
-    numeric_types = [x for x in cfg.vital_types if x != O2_TYPE]
-    num = v.where(F.col("VitalType").isin(numeric_types)).select(
+    numeric = F.col("VitalType") != O2_TYPE
+    if cfg.vital_types is not None:
+        numeric &= F.col("VitalType").isin(list(cfg.vital_types))
+    num = v.where(numeric).select(
         "StudyID", "EncounterID", "HoursSinceAdmit", F.col("VitalType").alias("type"),
         F.col("VitalType").alias("code"), parse_plain_number("MeasureTXT").alias("value"))
-    if O2_TYPE not in cfg.vital_types:
+    if cfg.vital_types is not None and O2_TYPE not in cfg.vital_types:
         return num
     o2 = o2_device_readings(t).select("StudyID", "EncounterID", "HoursSinceAdmit", F.lit(O2_TYPE).alias("type"),
                                       "code", "value")
     return num.unionByName(o2)
 
 
-def tiled_vitals(t: Tables, cfg: EpisodeConfig | None = None, numeric_only: bool = False) -> DataFrame:
+def tiled_vitals(t: Tables, cfg: EpisodeConfig | None = None) -> DataFrame:
+    """In-stay vital readings with their bin. Bins don't depend on the period width, so the sorted
+    readings are shared by all settings of a job."""
     cfg = cfg or EpisodeConfig()
-    rows = in_stay(t, vital_readings(t, cfg), "HoursSinceAdmit").withColumn(
-        "period", period_bucket("HoursSinceAdmit", cfg.aggregation_hours))
+    tiled = t.derived(("tiled_vitals", cfg.vital_types), lambda: _tiled_vitals(t, cfg))
+    return tiled.withColumn("period", period_bucket("HoursSinceAdmit", cfg.aggregation_hours))
+
+
+def _tiled_vitals(t: Tables, cfg: EpisodeConfig) -> DataFrame:
+    rows = in_stay(t, vital_readings(t, cfg), "HoursSinceAdmit").drop(
+        "admitted", "discharged", "event_time")
     num = rows.where(F.col("type") != O2_TYPE)
     tiled = quantile_tiles(num, ["type", "code"], "value", 10, ["StudyID", "EncounterID", "HoursSinceAdmit"],
-                           tile_col="value_group", rows_per_bucket=cfg.rows_per_bucket)
-    if numeric_only:
-        return tiled
+                           tile_col="value_group")
     # Each device category is a single bin, so its rows need no ranking.
     o2 = rows.where(F.col("type") == O2_TYPE).withColumn("value_group", F.lit(1))
     return tiled.unionByName(o2)
@@ -188,11 +192,13 @@ def in_stay_diagnoses(t: Tables) -> DataFrame:
 
 
 def procedure_events(t: Tables, default_description: str | None = None) -> DataFrame:
-    """In-stay procedures, one per (stay, hour offset, code), keeping the smallest description."""
+    """In-stay procedures, one per (encounter, hour offset, code), keeping the smallest description.
+
+    The extract has no patient column; where patients share an encounter id, the smallest counts."""
     j = in_stay(t, t["stay_procedures"], "HoursSinceAdmit_order", by_encounter_only=True)
-    g = j.groupBy("patient_id", F.col("EncounterID").alias("encounter_id"),
-                  F.col("HoursSinceAdmit_order").alias("hours_since_admit"), F.col("ProcedureCD").alias("code")
-                  ).agg(F.min("ProcedureDSC").alias("description"))
+    g = j.groupBy(F.col("EncounterID").alias("encounter_id"), F.col("HoursSinceAdmit_order").alias("hours_since_admit"),
+                  F.col("ProcedureCD").alias("code")).agg(F.min("patient_id").alias("patient_id"),
+                                                          F.min("ProcedureDSC").alias("description"))
     if default_description is not None:
         g = g.withColumn("description", F.coalesce("description", F.lit(default_description)))
     return g
@@ -257,15 +263,14 @@ def stay_numeric_bins(t: Tables, cfg: EpisodeConfig | None = None) -> DataFrame:
     """Equal-count bins of the stay numbers. Both the static vocabulary and the per-stay bin lookup
     read them, so they are fitted once per job and checkpointed (a few dozen rows)."""
     cfg = cfg or EpisodeConfig()
-    return t.derived(("stay_numeric_bins", cfg.rows_per_bucket),
+    return t.derived("stay_numeric_bins",
                      lambda: _stay_numeric_bins(t, cfg).checkpoint(eager=True))
 
 
 def _stay_numeric_bins(t: Tables, cfg: EpisodeConfig) -> DataFrame:
     m = vc.melt(conformed_stays(t), ["encounter_id"], NUMERIC_SOURCES)
     v = vc.attribute_quantile_vocab(m, NUMERIC_TILES, tiebreak=["encounter_id"], entity="encounter_id",
-                                    distinct_rows=True, tile_col="value_group", count_col="encounters",
-                                    rows_per_bucket=cfg.rows_per_bucket)
+                                    distinct_rows=True, tile_col="value_group", count_col="encounters")
     return v.select(F.col("feature").alias("type"), "value_group", F.col("lower_bound").alias("lower_value"),
                     F.col("upper_bound").alias("upper_value"), "encounters",
                     bin_label("value_group", "lower_bound", "upper_bound", name="feature").alias("label"))
@@ -384,15 +389,17 @@ def build_episode_dataset(t: Tables, cfg: EpisodeConfig | None = None) -> Datase
     cons = ep.consolidate_episodes(conformed_stays(t)).select(
         *KEYS, "admitted", "in_30", duration_periods("admitted", "discharged", cfg.aggregation_hours).alias("duration"))
     samples = static.join(seqs, KEYS, "inner").join(cons, KEYS, "inner")
-    samples = dense_ids(samples, ["admitted"] + KEYS, id_col="idx", rows_per_bucket=cfg.rows_per_bucket)
+    samples = key_ids(samples.checkpoint(eager=True), KEYS, ["admitted"] + KEYS)
     data = samples.select("idx", *KEYS, "static_features", "dynamic_features", "periods", "duration", "in_30")
-    data = data.checkpoint(eager=True)
     target = data.select("idx", F.col("in_30").alias("target"))
     return DatasetBundle(data.drop("in_30"), target, svocab, dvocab)
 
 
 def event_stack(t: Tables) -> DataFrame:
-    """All in-stay events of the five sources in one long table with a source tag."""
+    """All in-stay events of the five sources in one long table with a source tag.
+
+    Nothing is merged here: a procedure whose encounter id belongs to several patients' stays is an
+    event of each stay that it falls into."""
     labs = in_stay(t, t["stay_labs"], "HoursSinceAdmit").select(
         F.lit("labs").alias("source"), F.col("StudyID").alias("patient_id"), F.col("EncounterID").alias("encounter_id"),
         F.col("HoursSinceAdmit").alias("hours_since_admit"), F.col("componentCommonNM").alias("code"),
@@ -420,6 +427,3 @@ def stay_durations(t: Tables, cfg: EpisodeConfig | None = None) -> DataFrame:
     return stay_intervals(t).select(*KEYS, whole_hours("admitted", "discharged").alias("hours"),
                                     duration_periods("admitted", "discharged", cfg.aggregation_hours).alias("duration"))
 
-
-def tables(spark: SparkSession, root: str) -> Tables:
-    return Tables(spark, root)

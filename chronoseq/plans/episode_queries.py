@@ -149,7 +149,7 @@ FROM vitals_tiles GROUP BY type, code, value_group"""
 
 
 def episode_vitals_lowest_decile(spark: SparkSession, root: str) -> DataFrame:
-    tv = E.tiled_vitals(Tables(spark, root), numeric_only=True)
+    tv = E.tiled_vitals(Tables(spark, root)).where(F.col("type") != E.O2_TYPE)
     return E.lowest_tile(tv.withColumnRenamed("type", "VitalType"), ["StudyID", "EncounterID", "VitalType", "period"],
                          "value_group", "decile")
 
@@ -187,11 +187,11 @@ def stay_procedure_vocab(spark: SparkSession, root: str) -> DataFrame:
 
 _PROC_IN = f"""{_BOUNDS},
 proc_in AS (
-  SELECT b.StudyID AS patient_id, p.EncounterID AS encounter_id, p.HoursSinceAdmit_order AS hours_since_admit,
+  SELECT min(b.StudyID) AS patient_id, p.EncounterID AS encounter_id, p.HoursSinceAdmit_order AS hours_since_admit,
     p.ProcedureCD AS code, min(p.ProcedureDSC) AS description
   FROM stay_procedures p JOIN bounds b ON p.EncounterID = b.PatientEncounterID
   WHERE {_in_stay('b', 'p.HoursSinceAdmit_order')}
-  GROUP BY b.StudyID, p.EncounterID, p.HoursSinceAdmit_order, p.ProcedureCD)"""
+  GROUP BY p.EncounterID, p.HoursSinceAdmit_order, p.ProcedureCD)"""
 
 STAY_PROCEDURE_VOCAB_SQL = f"""WITH {_PROC_IN},
 ev AS (SELECT patient_id, encounter_id, code, coalesce(description, '') AS description FROM proc_in)
@@ -515,4 +515,4 @@ def dataset_variants_build(spark: SparkSession, root: str, variants: list | None
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Profile of every column of the raw stays extract in one aggregation pass."""
     from chronoseq.operators.quality import profile_columns
-    return profile_columns(Tables(spark, root)["stays"], relative_error=0.001, distinct_rsd=0.02)
+    return profile_columns(Tables(spark, root)["stays"], relative_error=0.001, distinct_rsd=0.01)

@@ -20,7 +20,7 @@ from chronoseq.functions.time import in_lookback, month_offset
 from chronoseq.operators import sequences as sq
 from chronoseq.operators import vocab as vc
 from chronoseq.operators.joins import asof_bin_lookup, small_side
-from chronoseq.operators.ranking import ROWS_PER_BUCKET, dense_ids, quantile_tiles
+from chronoseq.operators.ranking import key_ids, quantile_tiles
 from chronoseq.sources.bundle import DatasetBundle
 from chronoseq.sources.tables import Tables
 
@@ -42,8 +42,8 @@ class LookbackConfig:
     use_labs: bool = True
     lab_mode: str = "binned"  # "binned", "zscore" or "none"
     use_text_labs: bool = False
+    need_labs: bool = False  # keep only samples with a monthly lab result
     tiles: int = 10
-    rows_per_bucket: int = ROWS_PER_BUCKET
     name: str = "lookback"
 
 
@@ -117,9 +117,8 @@ def _cohort(t: Tables, cfg: LookbackConfig) -> DataFrame:
     return out.join(subjects, SUBJECT, "left_semi")
 
 
-def lab_rows(t: Tables, cfg: LookbackConfig, coh: DataFrame | None = None) -> DataFrame:
-    coh = coh if coh is not None else cohort(t, cfg)
-    labs = t["lab_history"].join(coh.select(SUBJECT, "IndexDate"), SUBJECT, "inner")
+def lab_rows(t: Tables, cfg: LookbackConfig) -> DataFrame:
+    labs = t["lab_history"].join(cohort(t, cfg).select(SUBJECT, "IndexDate"), SUBJECT, "inner")
     return (labs.where(in_lookback("IndexDate", "Date", cfg.months))
             .withColumn("month", month_offset("IndexDate", "Date")))
 
@@ -134,9 +133,16 @@ def parsed_results(df: DataFrame) -> DataFrame:
     return df.withColumn("num_res", num).withColumn("is_text", F.col("Result").isNotNull() & num.isNull())
 
 
-def lab_rollup(t: Tables, cfg: LookbackConfig | None = None, coh: DataFrame | None = None) -> DataFrame:
+def lab_rollup(t: Tables, cfg: LookbackConfig | None = None) -> DataFrame:
+    """Monthly lab results of the cohort, stored once per job: the mixed codes, the vocabularies and the
+    tokens all read them."""
     cfg = cfg or LookbackConfig()
-    labs = lab_rows(t, cfg, coh)
+    key = ("lab_rollup", cfg.months, cfg.diagnoses_limit, cfg.procedures_limit, cfg.labs_limit)
+    return t.derived(key, lambda: _lab_rollup(t, cfg).checkpoint(eager=True))
+
+
+def _lab_rollup(t: Tables, cfg: LookbackConfig) -> DataFrame:
+    labs = lab_rows(t, cfg)
     keep = small_side(lab_support(labs, t, cfg).select("Code", "Source"))
     rows = parsed_results(labs.join(keep, ["Code", "Source"], "left_semi"))
     r = sq.rollup_measurements(rows, [SUBJECT, "month", "Code", "Source"], ts="Date", result="Result",
@@ -163,8 +169,7 @@ def lab_moment_vocab(rollup: DataFrame) -> DataFrame:
 
 
 def lab_deciles(rollup: DataFrame, cfg: LookbackConfig) -> DataFrame:
-    tiled = quantile_tiles(numeric_rollup(rollup), ["Code"], "num_res", cfg.tiles, [SUBJECT, "month", "Source"],
-                           rows_per_bucket=cfg.rows_per_bucket)
+    tiled = quantile_tiles(numeric_rollup(rollup), ["Code"], "num_res", cfg.tiles, [SUBJECT, "month", "Source"])
     v = tiled.groupBy(F.col("Code").alias("code"), "tile").agg(
         F.min("num_res").alias("lower_bound"), F.max("num_res").alias("upper_bound"),
         F.count(F.lit(1)).alias("event_count"), F.countDistinct(SUBJECT).alias("subjects_count"))
@@ -194,8 +199,7 @@ def subject_flag_vocab(melted: DataFrame) -> DataFrame:
 
 
 def subject_numeric_deciles(melted: DataFrame, cfg: LookbackConfig) -> DataFrame:
-    v = vc.attribute_quantile_vocab(melted, {f: cfg.tiles for f in NUMERIC_ATTRIBUTES}, tiebreak=[SUBJECT],
-                                    rows_per_bucket=cfg.rows_per_bucket)
+    v = vc.attribute_quantile_vocab(melted, {f: cfg.tiles for f in NUMERIC_ATTRIBUTES}, tiebreak=[SUBJECT])
     return v.select(F.col("feature").alias("type"), "tile", "lower_bound", "upper_bound", "subjects_count",
                     bin_label("tile", "lower_bound", "upper_bound").alias("value"))
 
@@ -257,8 +261,16 @@ def coded_tokens(t: Tables, cfg: LookbackConfig, coh: DataFrame, vocab: DataFram
     return out.join(v, ["type", "code"], "inner").drop("type", "code")
 
 
+def text_lab_tokens(rollup: DataFrame, vocab: DataFrame, cfg: LookbackConfig) -> DataFrame:
+    """One token per text result of months 1..N: the entry of equal code and result."""
+    text = rollup.where(~F.col("is_numeric") & F.col("result").isNotNull() & F.col("month").between(1, cfg.months))
+    entries = vocab.where(F.col("type") == "text_labs").select(F.col("code").alias("Code"), F.col("text_res").alias("result"), "id")
+    return text.join(small_side(entries), ["Code", "result"]).select(
+        SUBJECT, "month", F.lit("text_labs").alias("source"), F.lit(1.0).alias("value"), "id")
+
+
 def lab_tokens(rollup: DataFrame, vocab: DataFrame, cfg: LookbackConfig) -> DataFrame:
-    """Lab tokens per rollup row: the decile by greatest lower bound (value 1), or the z-score."""
+    """Lab tokens per numeric rollup row: the decile by greatest lower bound (value 1), or the z-score."""
     num = numeric_rollup(rollup).where(F.col("month").between(1, cfg.months))
     labs = vocab.where(F.col("type") == "labs")
     if cfg.lab_mode == "binned":
@@ -290,17 +302,21 @@ def build_lookback_dataset(t: Tables, cfg: LookbackConfig | None = None) -> Data
     melted = attribute_melt(t, coh)
     svocab = static_vocab(melted, cfg).checkpoint(eager=True)
     stat = static_tokens(melted, svocab).where(F.size("static_data") > 0)
-    rollup = lab_rollup(t, cfg, coh).checkpoint(eager=True) if cfg.use_labs and cfg.lab_mode != "none" else None
+    rollup = lab_rollup(t, cfg) if cfg.use_labs and cfg.lab_mode != "none" else None
     dvocab = dynamic_vocab(t, cfg, rollup).checkpoint(eager=True)
     tokens = coded_tokens(t, cfg, coh, dvocab)
     if rollup is not None:
         tokens = tokens.unionByName(lab_tokens(rollup, dvocab, cfg))
+        if cfg.use_text_labs:
+            tokens = tokens.unionByName(text_lab_tokens(rollup, dvocab, cfg))
     bags = month_bags(tokens)
     coded_subjects = bags.where(F.col("source").isin(list(CODED))).select(SUBJECT).distinct()
     dense = sq.dense_sequences(bags, [SUBJECT], month="month", ids="ids", values="values", n=cfg.months)
     samples = (stat.join(coded_subjects, SUBJECT, "left_semi").join(dense, SUBJECT, "inner")
                .join(coh.select(SUBJECT, "A1cGreaterThan7"), SUBJECT, "inner"))
-    samples = dense_ids(samples, [SUBJECT], id_col="idx", rows_per_bucket=cfg.rows_per_bucket).checkpoint(eager=True)
+    if rollup is not None and cfg.need_labs:
+        samples = samples.join(rollup.select(SUBJECT).distinct(), SUBJECT, "left_semi")
+    samples = key_ids(samples.checkpoint(eager=True), [SUBJECT])
     data = samples.select("idx", F.col(SUBJECT).alias("id"), "static_data", "dynamic_data", "dynamic_values", "months")
     target = samples.select("idx", F.col(SUBJECT).alias("id"), F.col("A1cGreaterThan7").alias("a1_greater_7"))
     return DatasetBundle(data, target, svocab, dvocab)

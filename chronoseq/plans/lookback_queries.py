@@ -13,6 +13,8 @@ from chronoseq.operators import sequences as sq
 from chronoseq.operators import tensors as tn
 from chronoseq.operators import vocab as vc
 from chronoseq.plans import lookback as L
+from chronoseq.session import new_output_dir
+from chronoseq.sources.bundle import DatasetBundle, read_dataset, write_dataset
 from chronoseq.sources.tables import Tables
 
 DAY_US = 86_400_000_000
@@ -276,9 +278,7 @@ def static_multi_hot(spark: SparkSession, root: str) -> DataFrame:
 
 def _dyn(spark, root, t=None):
     t, cfg = t or Tables(spark, root), L.LookbackConfig()
-    coh = L.cohort(t, cfg)
-    roll = L.lab_rollup(t, cfg, coh)
-    return t, cfg, coh, L.dynamic_vocab(t, cfg, roll)
+    return t, cfg, L.cohort(t, cfg), L.dynamic_vocab(t, cfg, L.lab_rollup(t, cfg))
 
 
 def lookback_dynamic_vocab(spark: SparkSession, root: str) -> DataFrame:
@@ -304,8 +304,11 @@ WHERE type IN ('diagnoses', 'procedures') AND code NOT IN (SELECT code FROM top)
 
 
 def _bags(spark, root, t=None):
-    t, cfg, coh, v = _dyn(spark, root, t)
-    return L.month_bags(L.coded_tokens(t, cfg, coh, v)), v
+    """Monthly bags of coded events and the vocabulary of their codes. Codes are numbered before labs,
+    so their ids are those of the whole vocabulary and no lab is read."""
+    t, cfg = t or Tables(spark, root), L.LookbackConfig(use_labs=False)
+    v = L.dynamic_vocab(t, cfg)
+    return L.month_bags(L.coded_tokens(t, cfg, L.cohort(t, cfg), v)), v
 
 
 def lookback_month_bags(spark: SparkSession, root: str) -> DataFrame:
@@ -337,8 +340,9 @@ SELECT StudyID, month, source, CAST(unnest(ids) AS INTEGER) AS id, unnest("value
 
 
 def month_valued_matrix(spark: SparkSession, root: str) -> DataFrame:
-    bags, v = _bags(spark, root)
-    width = _width(v)
+    t = Tables(spark, root)
+    bags, _ = _bags(spark, root, t)
+    width = _width(_dyn(spark, root, t)[3])
     return tn.valued_matrix(bags, ["StudyID"], step="month", ids="ids", values="values", width=width)
 
 
@@ -347,9 +351,16 @@ SELECT StudyID, month - 1 AS step, id - 1 AS "column", max(1.0) AS value, (SELEC
 FROM tok GROUP BY StudyID, month, id"""
 
 
+def _written(spark: SparkSession, t: Tables, cfg: L.LookbackConfig) -> DatasetBundle:
+    """Build one bundle, write it under the shared folder and read it back."""
+    out = new_output_dir(spark, f"lookback-{cfg.name}")
+    write_dataset(L.build_lookback_dataset(t, cfg), out)
+    return read_dataset(spark, out)
+
+
 def lookback_dataset_targets(spark: SparkSession, root: str) -> DataFrame:
-    t, cfg = Tables(spark, root), L.LookbackConfig(use_labs=False, lab_mode="none")
-    b = L.build_lookback_dataset(t, cfg)
+    """The target table of the coded-events bundle, written beside its data table."""
+    b = _written(spark, Tables(spark, root), L.LookbackConfig(use_labs=False, lab_mode="none", name="targets"))
     return b.target.select("idx", F.col("id").alias("StudyID"), "a1_greater_7")
 
 
@@ -370,18 +381,15 @@ def lookback_dense_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def lookback_dataset_build(spark: SparkSession, root: str) -> DataFrame:
     """Build the bundle, write it under the shared scratch folder and return its data table."""
-    from chronoseq.session import new_output_dir
-    from chronoseq.sources.bundle import read_dataset, write_dataset
-    b = L.build_lookback_dataset(Tables(spark, root))
-    out = new_output_dir(spark, "lookback-bundle")
-    write_dataset(b, out)
-    return read_dataset(spark, out).data
+    return _written(spark, Tables(spark, root), L.LookbackConfig()).data
 
 
 def cohort_split(spark: SparkSession, root: str) -> DataFrame:
+    """Seeded split of the cohort; the split is stored with its seed."""
     coh = L.cohort(Tables(spark, root))
-    return tn.split_dataset(coh.select("StudyID"), key="StudyID", fractions=(0.7, 0.15, 0.15),
-                            names=("train", "validation", "test"), seed=42).select("StudyID", "split", "seed")
+    out = new_output_dir(spark, "cohort-split")
+    tn.split_dataset(coh.select("StudyID"), key="StudyID", seed=42).write.parquet(out)
+    return spark.read.parquet(out).select("StudyID", "split")
 
 
 def history_code_descriptions(spark: SparkSession, root: str, t: Tables | None = None) -> DataFrame:
@@ -419,18 +427,17 @@ def _held_out(spark: SparkSession, root: str, t: Tables) -> DataFrame:
 
 
 def lookback_case_reports(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    """Nested reports of the lookback classifier's ``n`` most confident correct held-out cases
-    (about half from each class): described static features and monthly coded events, written as
+    """Nested reports of the lookback classifier's ``n`` most confident correct held-out cases of each
+    class: described static features and monthly coded events, written as
     JSON with their schema under the shared folder and read back."""
     from chronoseq.operators import reports as rp
-    from chronoseq.session import new_output_dir
     from chronoseq.sources.bundle import export_reports
     t = Tables(spark, root)
     pred = _held_out(spark, root, t)
     samples = pred.select("idx", F.col("id").alias("StudyID"))
     _, _, melted, svoc = _static(spark, root, t)
     bags, dvoc = _bags(spark, root, t)
-    reports = rp.case_reports(rp.top_ranked(pred, n), samples, L.static_tokens(melted, svoc), svoc, bags, dvoc,
+    reports = rp.case_reports(rp.top_per_class(pred, n), samples, L.static_tokens(melted, svoc), svoc, bags, dvoc,
                               history_code_descriptions(spark, root, t))
     out = new_output_dir(spark, "lookback-case-reports")
     export_reports(reports, out)
@@ -460,7 +467,7 @@ def lookback_lab_bin_grid(spark: SparkSession, root: str, n: int = 1000) -> Data
     t, cfg = Tables(spark, root), L.LookbackConfig()
     pred = _held_out(spark, root, t)
     samples = pred.select("idx", F.col("id").alias("StudyID"))
-    rollup = L.lab_rollup(t, cfg, L.cohort(t, cfg)).checkpoint(eager=True)
+    rollup = L.lab_rollup(t, cfg)
     deciles = L.lab_deciles(rollup, cfg).checkpoint(eager=True)
     toks = rp.top_lab_tokens(rp.top_ranked(pred, n), samples, L.lab_bin_tokens(rollup, deciles, cfg),
                              months=cfg.months)

@@ -44,17 +44,23 @@ class ReadmissionConfig:
 
 
 VARIANTS = ("stays_and_vitals", "stays_only")
+#: Vital signs that the model has a feature for, unless the episode settings name others.
+MODEL_VITALS = ("DBP", "Pulse", "RespRate", "SBP", "SpO2", "Temp")
+
+
+def model_vitals(cfg: E.EpisodeConfig) -> list[str]:
+    return [v for v in cfg.vital_types or MODEL_VITALS if v != E.O2_TYPE]
 
 
 def vital_columns(cfg: E.EpisodeConfig) -> list[str]:
-    return [f"vital_{v}" for v in cfg.vital_types if v != E.O2_TYPE]
+    return [f"vital_{v}" for v in model_vitals(cfg)]
 
 
 def lowest_vital_deciles(t: Tables, ecfg: E.EpisodeConfig) -> DataFrame:
     """Per stay, the lowest decile each numeric vital reached in any period, one column per vital."""
-    tv = E.tiled_vitals(t, ecfg, numeric_only=True)
+    tv = E.tiled_vitals(t, ecfg).where(F.col("type") != E.O2_TYPE)
     per_period = E.lowest_tile(tv, ["StudyID", "EncounterID", "type", "period"], "value_group", "decile")
-    types = [v for v in ecfg.vital_types if v != E.O2_TYPE]
+    types = model_vitals(ecfg)
     # The pivot values are the configured vital types, so no extra pass finds them.
     wide = (per_period.groupBy(F.col("StudyID").alias("patient_id"), F.col("EncounterID").alias("encounter_id"))
             .pivot("type", types).agg(F.min("decile")))

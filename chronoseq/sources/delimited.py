@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DELIMITERS = ["|", ",", "\t", ";"]
+#: Keep blanks; a quoted empty value is an empty text and nothing at all is NULL.
+UNCHANGED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": "", "nullValue": "\0"}
 
 
 def detect_delimiter(spark: SparkSession, path: str, encoding: str = "UTF-8") -> str:
@@ -20,7 +22,7 @@ def detect_delimiter(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str | None = None,
                    encoding: str = "UTF-8") -> DataFrame:
     sep = sep or detect_delimiter(spark, path, encoding)
-    return spark.read.schema(schema).option("encoding", encoding).csv(path, sep=sep, header=True)
+    return spark.read.schema(schema).options(encoding=encoding, escape='"', **UNCHANGED).csv(path, sep=sep, header=True)
 
 
 def read_dirty_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "|",
@@ -47,5 +49,10 @@ def read_legacy_encoded(spark: SparkSession, path: str, schema: T.StructType, se
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "|", encoding: str = "UTF-8") -> None:
+    """Write text extracts that ``read_delimited`` reads back unchanged.
+
+    Blanks around values are kept, an empty text is written in quotes and NULL as nothing.
+    """
     df.sparkSession.conf.set("spark.sql.legacy.javaCharsets", "true")
-    df.write.option("encoding", encoding).csv(path, sep=sep, header=True)
+    df.write.options(encoding=encoding, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, emptyValue='""',
+                     nullValue="", escape='"').csv(path, sep=sep, header=True)

@@ -55,13 +55,19 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one extract from ``root`` with its declared schema (Parquet)."""
+    """Read one extract from ``root`` with its declared schema (Parquet).
+
+    Columns stored in another type are converted; a row with a value that does not convert is skipped.
+    """
     df = spark.read.parquet(table_path(root, name))
     schema = SCHEMAS.get(name)
     if schema is None:
         return df
-    # Cast to the declared types by name; Parquet files with wider physical types still load.
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    other = [f for f in schema.fields if df.schema[f.name].dataType != f.dataType]
+    for f in other:
+        df = df.where(F.col(f.name).isNull() | F.col(f.name).try_cast(f.dataType).isNotNull())
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) if f in other else F.col(f.name)
+                       for f in schema.fields])
 
 
 class Tables:

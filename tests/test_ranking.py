@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from chronoseq.operators.ranking import dense_ids, exact_rank, find_id_gaps, quantile_tiles
+from chronoseq.operators.ranking import dense_ids, exact_rank, find_id_gaps, key_ids, quantile_tiles
 
 
 def _ntile(n: int, k: int) -> list[int]:
@@ -18,6 +18,14 @@ def _ntile(n: int, k: int) -> list[int]:
     return out[:n]
 
 
+@pytest.fixture(params=["false", "true"])
+def ranges(spark, request):
+    """Both many small ranges and ranges merged to fit."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", request.param)
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 @pytest.fixture(scope="module")
 def skewed(spark):
     rnd = random.Random(5)
@@ -29,22 +37,23 @@ def skewed(spark):
     for i in range(40):
         rows.append(("cold", float(rnd.randint(0, 9)), i))
     rows.append(("single", 7.0, 0))
+    rows += [(None, float(i % 4), i) for i in range(100)]
     return spark.createDataFrame(rows, "g string, v double, t int")
 
 
-@pytest.mark.parametrize("rows_per_bucket", [50, 10_000])
-def test_exact_rank_matches_sorted_position(skewed, rows_per_bucket):
-    got = exact_rank(skewed, ["g"], ["v", "t"], nulls_last={"v"}, rows_per_bucket=rows_per_bucket).toPandas()
-    for g, part in got.groupby("g"):
+def test_exact_rank_matches_sorted_position(skewed, ranges):
+    got = exact_rank(skewed, ["g"], ["v", "t"], nulls_last={"v"}).toPandas()
+    assert len(got) == skewed.count() and got.g.isna().sum() == 100
+    for g, part in got.groupby("g", dropna=False):
         part = part.assign(_null=part.v.isna()).sort_values(["_null", "v", "t"])
         assert list(part["_rank"]) == list(range(1, len(part) + 1)), g
         assert set(part["_size"]) == {len(part)}
 
 
 @pytest.mark.parametrize("k", [1, 3, 10, 2000])
-def test_quantile_tiles_equal_brute_force_ntile(skewed, k):
-    got = quantile_tiles(skewed, ["g"], "v", k, ["t"], rows_per_bucket=50).toPandas()
-    for g, part in got.groupby("g"):
+def test_quantile_tiles_equal_brute_force_ntile(skewed, ranges, k):
+    got = quantile_tiles(skewed, ["g"], "v", k, ["t"]).toPandas()
+    for g, part in got.groupby("g", dropna=False):
         part = part.assign(_null=part.v.isna()).sort_values(["_null", "v", "t"])
         assert list(part["tile"]) == _ntile(len(part), k), g
 
@@ -57,14 +66,21 @@ def test_tile_count_may_differ_per_group(spark):
     assert list(got[got.g == "b"].tile) == _ntile(7, 3)
 
 
-def test_dense_ids_have_no_gaps_with_split_ranges(spark):
+def test_dense_ids_have_no_gaps_with_split_ranges(spark, ranges):
     df = spark.range(0, 1000).select((F.col("id") % 37).alias("a"), F.col("id").alias("b"))
-    got = dense_ids(df, ["a", "b"], rows_per_bucket=64)
+    got = dense_ids(df, ["a", "b"])
     pdf = got.toPandas().sort_values(["a", "b"])
     assert list(pdf["id"]) == list(range(1, 1001))
     assert find_id_gaps(got).count() == 0
 
 
+def test_key_ids_number_wide_rows_by_their_keys(spark, ranges):
+    df = spark.range(500).select((F.col("id") * 7 % 500).alias("k"), F.array_repeat("id", 50).alias("wide"))
+    got = key_ids(df, ["k"])
+    assert [r.idx for r in got.orderBy("k").collect()] == list(range(1, 501))
+    assert got.where(F.col("wide")[0] * 7 % 500 != F.col("k")).count() == 0
+
+
 def test_find_id_gaps_reports_missing_ids(spark):
     df = spark.createDataFrame(pd.DataFrame({"id": [1, 2, 4, 5, 9]}))
     assert sorted(r.id for r in find_id_gaps(df).collect()) == [4, 9]
