@@ -85,6 +85,25 @@ def contrast_pivot(contrast: DataFrame, report_months: list[int]) -> DataFrame:
     return out.select("code", "total", *[F.col(str(m)).alias(f"m{m}") for m in report_months]).orderBy(F.desc("total"))
 
 
+HEATMAP_MEASURES = ("count_1", "count_0", "diff", "ratio_diff")
+
+
+def contrast_heatmaps(contrast: DataFrame, dictionary: DataFrame, report_months: list[int],
+                      measures=HEATMAP_MEASURES) -> DataFrame:
+    """Heat map rows of a token contrast with a ``source``: described code by report month, per measure.
+
+    A cell sums the measure, and is NULL where a code has no row that month. ``total`` sums the count of
+    both classes over all months. ``dictionary`` has type, code and description.
+    """
+    named = dictionary.groupBy(F.concat_ws("_", "code", "type").alias("code")).agg(F.min("description").alias("_d"))
+    rows = contrast.join(named, "code", "left").withColumn(
+        "description", F.concat("code", F.lit(" - "), F.coalesce("_d", F.lit("none"))))
+    cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("_v")) for m in measures])
+    long = rows.select("source", "description", "month", "count_all", F.inline(cells))
+    months = [F.sum(F.when(F.col("month") == m, F.col("_v"))).alias(f"m{m}") for m in report_months]
+    return long.groupBy("source", "measure", "description").agg(F.sum("count_all").alias("total"), *months)
+
+
 def contrast_ranges(contrast: DataFrame) -> DataFrame:
     """Ranges of the contrast measures after summing rows of equal (code, month)."""
     s = contrast.groupBy("code", "month").agg(*[F.sum(c).alias(c) for c in

@@ -42,6 +42,15 @@ def standardize(values: DataFrame, moments: DataFrame, *, on: str, value: str, m
     return joined.withColumn(out_col, z).drop("_mean", "_sd")
 
 
+def standardize_within(values: DataFrame, *, by: str, value: str, out_col: str = "z") -> DataFrame:
+    """z-score of each row among the rows of its code; 0 where they are all equal up to rounding error."""
+    m = values.groupBy(F.col(by).alias("code")).agg(
+        F.avg(value).alias("avg_value"), F.stddev_samp(value).alias("_sd"), F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+    level = F.greatest(F.abs("_lo"), F.abs("_hi"))
+    return standardize(values, m.withColumn("stddev", F.when(F.col("_hi") - F.col("_lo") > 1e-12 * level, F.col("_sd"))),
+                       on=by, value=value, out_col=out_col)
+
+
 def period_min_token(tokens: DataFrame, keys: list[str], *, period: str, code: str, token: str,
                      out_col: str = "value") -> DataFrame:
     """One token per (keys, period, code): the smallest id, which for binned measurements is the

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chronoseq.functions.labels import bin_label
 from chronoseq.functions.parse import parse_plain_number
-from chronoseq.functions.time import duration_periods, hours_to_end, period_bucket, whole_hours
+from chronoseq.functions.time import duration_periods, hours_to_end, offset_to_time, period_bucket, whole_hours
 from chronoseq.operators import episodes as ep
 from chronoseq.operators import sequences as sq
 from chronoseq.operators import vocab as vc
@@ -116,6 +116,49 @@ def lab_decile_vocab(tiled: DataFrame) -> DataFrame:
                     F.col("upper_bound").alias("upper_value"), "encounters")
 
 
+def lab_period_zscores(t: Tables, cfg: EpisodeConfig | None = None) -> DataFrame:
+    """Mean finite result per stay, frequent lab component and period, and its z-score in that component."""
+    cfg = cfg or EpisodeConfig()
+    labs = in_stay_labs(t, cfg)
+    keep = small_side(lab_share_filter(labs, cfg.labs_share).select("code"))
+    finite = F.abs("value") < float("inf")  # NaN counts as larger than infinity
+    means = (labs.where(finite).join(keep, "code", "left_semi").groupBy(*EVENT_KEYS, "code", "period")
+             .agg(F.avg("value").alias("mean_value")))
+    return sq.standardize_within(means, by="code", value="mean_value").select(*EVENT_KEYS, "code", "period", "mean_value", "z")
+
+
+EVENT_HOURS = {"stay_labs": "HoursSinceAdmit", "vitals": "HoursSinceAdmit", "stay_diagnoses": "HoursSinceAdmit",
+               "stay_procedures": "HoursSinceAdmit_order", "stay_medications": "HoursSinceAdmit"}
+
+
+def event_losses(t: Tables, source: str) -> DataFrame:
+    """One row: how many events of an extract fall in their stay, and why the others don't.
+
+    Equal events are counted once and weighted. The stays of a key are gathered in one list: a patient's
+    encounter has one, an encounter id as many as patients share it.
+    """
+    hours = EVENT_HOURS[source]
+    columns = t[source].columns
+    events = t[source].groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    by_encounter = "StudyID" not in columns
+    keys = {"EncounterID": "encounter_id"} if by_encounter else {"StudyID": "patient_id", "EncounterID": "encounter_id"}
+    stays = stay_intervals(t).groupBy(*[F.col(v).alias(k) for k, v in keys.items()]).agg(
+        F.collect_list(F.struct("admitted", "discharged")).alias("_stays"))
+    j = events.join(stays, list(keys), "left")
+    ends = F.exists("_stays", lambda s: s["discharged"].isNotNull())
+    inside = F.exists("_stays", lambda s: F.coalesce(
+        offset_to_time(s["admitted"], F.col(hours)).between(s["admitted"], s["discharged"]), F.lit(False)))
+    reason = (F.when(F.col("_stays").isNull(), "no_stay").when(F.col(hours).isNull() | ~ends, "no_time")
+              .when(inside, "in_stay").when(F.bround(hours, 0) < 0, "before_admission").otherwise("after_discharge"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    n = F.col("_n")
+    return j.withColumn("_r", reason).agg(
+        F.lit(source).alias("source"), total(n).alias("events"),
+        *[total(F.when(F.col("_r") == r, n)).alias(r) for r in
+          ("no_stay", "no_time", "in_stay", "before_admission", "after_discharge")],
+        total(n - 1).alias("repeated"))
+
+
 def lowest_tile(tiled: DataFrame, keys: list[str], tile_col: str, out_col: str) -> DataFrame:
     return tiled.groupBy(*keys).agg(F.min(tile_col).alias(out_col))
 
@@ -427,3 +470,38 @@ def stay_durations(t: Tables, cfg: EpisodeConfig | None = None) -> DataFrame:
     return stay_intervals(t).select(*KEYS, whole_hours("admitted", "discharged").alias("hours"),
                                     duration_periods("admitted", "discharged", cfg.aggregation_hours).alias("duration"))
 
+
+# ---------------------------------------------------------------- stays after a cut-off date
+
+def stays_by_admission(t: Tables, cut: str) -> tuple[Tables, Tables]:
+    """The tables with the stays admitted before a date only, and with the others only."""
+    old = stay_intervals(t).where(F.col("admitted") < F.lit(cut).cast("timestamp_ntz")).select(
+        F.col("patient_id").alias("StudyID"), F.col("encounter_id").alias("PatientEncounterID"))
+    keys = ["StudyID", "PatientEncounterID"]
+    return (t.replaced(stays=t["stays"].join(old, keys, "left_semi")),
+            t.replaced(stays=t["stays"].join(old, keys, "left_anti")))
+
+
+def bin_vocab(t: Tables, cfg: EpisodeConfig | None = None) -> DataFrame:
+    """Every code that the stays' events can be encoded with: the bins of labs and vitals, one bin else."""
+    cfg = cfg or EpisodeConfig()
+    bins = lambda df, source: df.select(F.lit(source).alias("source"), "code", "value_group", "lower_value")
+    parts = bins(lab_decile_vocab(tiled_labs(t, cfg)), "labs").unionByName(bins(vitals_decile_vocab(tiled_vitals(t, cfg)), "vitals"))
+    for source in ("diagnoses", "procedures", "medications"):
+        codes = coded_vocab(t, source, cfg).select("code").distinct()
+        parts = parts.unionByName(codes.select(F.lit(source).alias("source"), "code", F.lit(1).alias("value_group"),
+                                               F.lit(0.0).alias("lower_value")))
+    return parts
+
+
+def encode_events(t: Tables, vocab: DataFrame, cfg: EpisodeConfig | None = None) -> DataFrame:
+    """Lowest bin per stay, source, code and period of all in-stay events, by a fitted ``bin_vocab``.
+
+    Events without an entry drop out, as do measurements below every bin."""
+    cfg = cfg or EpisodeConfig()
+    measured = F.col("source").isin("labs", "vitals")
+    events = event_stack(t).withColumn("value", F.when(measured, F.col("value")).otherwise(0.0))
+    hit = asof_bin_lookup(events, vocab, keys=["source", "code"], value="value", lower="lower_value", tile="value_group",
+                          out_col="value_group")
+    return hit.groupBy(*KEYS, "source", "code", period_bucket("hours_since_admit", cfg.aggregation_hours).alias("period")).agg(
+        F.min("value_group").alias("value_group"))

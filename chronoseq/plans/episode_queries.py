@@ -6,11 +6,14 @@ views under their table names; the tests compare each query with its statement.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoseq.operators import episodes as ep
 from chronoseq.plans import episode as E
+from chronoseq.session import new_output_dir
 from chronoseq.sources.tables import Tables
 
 KEYS = E.KEYS
@@ -413,7 +416,6 @@ def episode_sparse_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def episode_dataset_build(spark: SparkSession, root: str) -> DataFrame:
     """Build the bundle, write it under the shared scratch folder and return its data table."""
-    from chronoseq.session import new_output_dir
     from chronoseq.sources.bundle import read_dataset, write_dataset
     b = E.build_episode_dataset(Tables(spark, root))
     out = new_output_dir(spark, "episode-bundle")
@@ -497,7 +499,6 @@ VARIANTS = [
 def dataset_variants_build(spark: SparkSession, root: str, variants: list | None = None) -> DataFrame:
     """Build and write one bundle per configuration; one row per variant with its folder and sizes."""
     from chronoseq.operators.tensors import dataset_dims as dims
-    from chronoseq.session import new_output_dir
     from chronoseq.sources.bundle import read_dataset, write_dataset
     t = Tables(spark, root)
     out = None
@@ -516,3 +517,52 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Profile of every column of the raw stays extract in one aggregation pass."""
     from chronoseq.operators.quality import profile_columns
     return profile_columns(Tables(spark, root)["stays"], relative_error=0.001, distinct_rsd=0.01)
+
+
+def episode_zscore_labs(spark: SparkSession, root: str) -> DataFrame:
+    """Mean result per stay, lab component and 6-hour period as a z-score of that component."""
+    return E.lab_period_zscores(Tables(spark, root))
+
+
+EPISODE_ZSCORE_LABS_SQL = f"""WITH {_LAB_SHARE},
+means AS (
+  SELECT StudyID, EncounterID, code, period, avg(value) AS mean_value FROM labs_in
+  WHERE isfinite(value) AND code IN (SELECT code FROM lab_share WHERE share >= 0.01) GROUP BY ALL),
+moments AS (
+  SELECT code, avg(mean_value) AS m, stddev_samp(mean_value) AS s,
+    max(mean_value) - min(mean_value) <= 1e-12 * greatest(abs(max(mean_value)), abs(min(mean_value))) AS flat
+  FROM means GROUP BY code)
+SELECT StudyID, EncounterID, code, period, mean_value, CASE WHEN flat THEN 0.0 ELSE (mean_value - m) / s END AS z
+FROM means JOIN moments USING (code)"""
+
+
+def episode_event_losses(spark: SparkSession, root: str) -> DataFrame:
+    """Per event extract: rows without a stay, without a time, outside their stay, or repeated."""
+    t = Tables(spark, root)
+    return reduce(DataFrame.unionByName, [E.event_losses(t, source) for source in E.EVENT_HOURS])
+
+
+def _losses_sql(source: str, hours: str, key: str) -> str:
+    return f"""SELECT '{source}' AS source, count(*) AS events, count(*) FILTER (WHERE reason = 0) AS no_stay,
+  count(*) FILTER (WHERE reason = 1) AS no_time, count(*) FILTER (WHERE reason = 2) AS in_stay,
+  count(*) FILTER (WHERE reason = 3) AS before_admission, count(*) FILTER (WHERE reason = 4) AS after_discharge,
+  (SELECT count(*) FROM {source}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {source})) AS repeated
+FROM (
+  SELECT e.r, CASE WHEN count(b.admitted) = 0 THEN 0 WHEN any_value(e.{hours}) IS NULL OR count(b.discharged) = 0 THEN 1
+    WHEN bool_or(coalesce({_in_stay('b', f'e.{hours}')}, false)) THEN 2
+    WHEN round_even(any_value(e.{hours}), 0) < 0 THEN 3 ELSE 4 END AS reason
+  FROM (SELECT row_number() OVER () AS r, * FROM {source}) e LEFT JOIN bounds b ON {key} GROUP BY e.r)"""
+
+
+EPISODE_EVENT_LOSSES_SQL = f"WITH {_BOUNDS}\n" + "\nUNION ALL\n".join(
+    _losses_sql(source, hours, "b.PatientEncounterID = e.EncounterID" + (
+        "" if source == "stay_procedures" else " AND b.StudyID = e.StudyID")) for source, hours in E.EVENT_HOURS.items())
+
+
+def episode_encode_new_stays(spark: SparkSession, root: str, cut: str = "2023-01-01") -> DataFrame:
+    """Encode the stays admitted from a date on with the vocabulary of the stays before it, which is
+    written under the shared folder for later encodings."""
+    past, new = E.stays_by_admission(Tables(spark, root), cut)
+    out = new_output_dir(spark, "past-vocabulary")
+    E.bin_vocab(past).write.parquet(out)
+    return E.encode_events(new, spark.read.parquet(out))

@@ -320,3 +320,31 @@ def build_lookback_dataset(t: Tables, cfg: LookbackConfig | None = None) -> Data
     data = samples.select("idx", F.col(SUBJECT).alias("id"), "static_data", "dynamic_data", "dynamic_values", "months")
     target = samples.select("idx", F.col(SUBJECT).alias("id"), F.col("A1cGreaterThan7").alias("a1_greater_7"))
     return DatasetBundle(data, target, svocab, dvocab)
+
+
+FLOW_STEPS = ("delivered", "diagnoses", "supported diagnoses", "procedures", "supported procedures", "samples", "labs")
+
+
+def cohort_flow(t: Tables, samples: DataFrame, cfg: LookbackConfig | None = None) -> DataFrame:
+    """Subjects, and those with the outcome, left after each selection step; one row per step.
+
+    Every subject gets the number of the first step that it fails, so the steps are counted in one pass.
+    """
+    cfg = cfg or LookbackConfig()
+    subjects = t["outcomes"].groupBy(SUBJECT).agg(F.max(F.coalesce("A1cGreaterThan7", F.lit(0))).alias("_y"))
+    sets = []
+    for source in CODED:
+        events = in_window(t, source, cfg)
+        codes = small_side(code_vocab_part(t, source, cfg).select(F.col("code").alias("CodeWithType")), materialize=False)
+        sets += [events, events.join(codes, "CodeWithType", "left_semi")]
+    sets += [samples, lab_rollup(t, cfg)]
+    for k, found in enumerate(sets):
+        subjects = subjects.join(found.select(SUBJECT).distinct().withColumn(f"_{k}", F.lit(True)), SUBJECT, "left")
+    failed = F.coalesce(*[F.when(F.col(f"_{k}").isNull(), k + 1) for k in range(len(sets))], F.lit(len(FLOW_STEPS)))
+    left = subjects.select("_y", failed.alias("_failed"))
+    counted = left.agg(*[F.coalesce(F.sum(F.when(F.col("_failed") > k, x)), F.lit(0)).cast("long").alias(f"{n}{k}")
+                         for k in range(len(FLOW_STEPS)) for n, x in (("n", F.lit(1)), ("y", F.col("_y")))])
+    rows = [F.struct(F.lit(k + 1).alias("step"), F.lit(name).alias("name"), F.col(f"n{k}").alias("subjects"),
+                     F.col(f"y{k}").alias("positives"), (F.col(f"n{max(k - 1, 0)}") - F.col(f"n{k}")).alias("lost"))
+            for k, name in enumerate(FLOW_STEPS)]
+    return counted.select(F.inline(F.array(*rows)))

@@ -483,3 +483,33 @@ def lookback_static_distribution(spark: SparkSession, root: str, n: int = 1000)
     samples = pred.select("idx", F.col("id").alias("StudyID"))
     _, _, melted, svoc = _static(spark, root, t)
     return rp.static_class_distribution(rp.top_ranked(pred, n), samples, L.static_tokens(melted, svoc), svoc)
+
+
+def lookback_value_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """The whole job in value mode: numeric labs enter the months as z-scores, text results as tokens."""
+    cfg = L.LookbackConfig(diagnoses_limit=0.01, procedures_limit=0.01, labs_limit=0.01, lab_mode="zscore",
+                           use_text_labs=True, need_labs=True, name="values")
+    b = _written(spark, Tables(spark, root), cfg)
+    return b.data.join(b.target.select("idx", "a1_greater_7"), "idx").select(
+        "idx", F.col("id").alias("StudyID"), "a1_greater_7", "dynamic_data", "dynamic_values")
+
+
+def lookback_cohort_flow(spark: SparkSession, root: str) -> DataFrame:
+    """How many subjects remain after each selection step of the study, and how many have the outcome."""
+    t = Tables(spark, root)
+    b = L.build_lookback_dataset(t, L.LookbackConfig(use_labs=False, lab_mode="none"))
+    return L.cohort_flow(t, b.target.select(F.col("id").alias("StudyID")))
+
+
+_FLOW_SETS = ("SELECT StudyID FROM outcomes", "SELECT StudyID FROM dxw",
+              "SELECT StudyID FROM dxw WHERE CodeWithType IN (SELECT code FROM dx_codes)", "SELECT StudyID FROM pxw",
+              "SELECT StudyID FROM pxw WHERE CodeWithType IN (SELECT code FROM px_codes)",
+              f"SELECT StudyID FROM ({LOOKBACK_DATASET_TARGETS_SQL})", "SELECT StudyID FROM rollup")
+
+LOOKBACK_COHORT_FLOW_SQL = f"WITH {_ROLLUP},\n" + ",\n".join(
+    f"s{k} AS ({q}{f' INTERSECT SELECT StudyID FROM s{k - 1}' if k else ''})" for k, q in enumerate(_FLOW_SETS)) + "\n" + (
+    "\nUNION ALL\n".join(
+        f"""SELECT {k + 1} AS step, '{name}' AS name, count(DISTINCT StudyID) AS subjects,
+  count(DISTINCT StudyID) FILTER (WHERE StudyID IN (SELECT StudyID FROM outcomes WHERE A1cGreaterThan7 = 1)) AS positives,
+  (SELECT count(DISTINCT StudyID) FROM s{max(k - 1, 0)}) - count(DISTINCT StudyID) AS lost FROM s{k}"""
+        for k, name in enumerate(L.FLOW_STEPS)))

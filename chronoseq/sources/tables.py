@@ -81,6 +81,12 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
+    def replaced(self, **tables: DataFrame) -> Tables:
+        """The same extracts with some of them replaced; derived stages are built anew."""
+        out = Tables(self.spark, self.root)
+        out._cache = {k: v for k, v in self._cache.items() if isinstance(k, str)} | tables
+        return out
+
     def derived(self, name, build):
         """A frame (or scalar) built once from these tables and shared by every step that asks.
 
