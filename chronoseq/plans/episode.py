@@ -22,7 +22,7 @@ from chronoseq.operators import sequences as sq
 from chronoseq.operators import vocab as vc
 from chronoseq.operators.joins import asof_bin_lookup, describe_codes, events_in_episode, map_categories, small_side
 from chronoseq.operators.ranking import dense_ids, key_ids, quantile_tiles
-from chronoseq.sources.bundle import DatasetBundle
+from chronoseq.sources.bundle import DatasetBundle, store_dataset
 from chronoseq.sources.tables import Tables
 
 KEYS = ep.EPISODE_KEYS
@@ -234,14 +234,16 @@ def in_stay_diagnoses(t: Tables) -> DataFrame:
     return describe_codes(j, t["code_dictionary"], code="code", system="ICD10", default="")
 
 
-def procedure_events(t: Tables, default_description: str | None = None) -> DataFrame:
+def procedure_events(t: Tables, default_description: str | None = None, per_stay: bool = False) -> DataFrame:
     """In-stay procedures, one per (encounter, hour offset, code), keeping the smallest description.
 
-    The extract has no patient column; where patients share an encounter id, the smallest counts."""
+    The extract has no patient column; where patients share an encounter id, the smallest counts, or
+    each with ``per_stay``."""
     j = in_stay(t, t["stay_procedures"], "HoursSinceAdmit_order", by_encounter_only=True)
-    g = j.groupBy(F.col("EncounterID").alias("encounter_id"), F.col("HoursSinceAdmit_order").alias("hours_since_admit"),
-                  F.col("ProcedureCD").alias("code")).agg(F.min("patient_id").alias("patient_id"),
-                                                          F.min("ProcedureDSC").alias("description"))
+    g = j.groupBy(*(["patient_id"] if per_stay else []), F.col("EncounterID").alias("encounter_id"),
+                  F.col("HoursSinceAdmit_order").alias("hours_since_admit"), F.col("ProcedureCD").alias("code")
+                  ).agg(F.min("ProcedureDSC").alias("description"),
+                        *([] if per_stay else [F.min("patient_id").alias("patient_id")]))
     if default_description is not None:
         g = g.withColumn("description", F.coalesce("description", F.lit(default_description)))
     return g
@@ -390,7 +392,9 @@ def dynamic_parts(t: Tables, cfg: EpisodeConfig) -> dict[str, tuple[DataFrame, D
     for src in ("diagnoses", "procedures", "medications"):
         if src in cfg.sources:
             ev = coded_events(t, src)
-            rows = ev.select(*KEYS, F.lit(src).alias("type"), "code", "description",
+            # Where patients share an encounter id, a procedure is an event of each stay that it falls into.
+            each = procedure_events(t, default_description="", per_stay=True) if src == "procedures" else ev
+            rows = each.select(*KEYS, F.lit(src).alias("type"), "code", "description",
                              period_bucket("hours_since_admit", cfg.aggregation_hours).alias("period"))
             voc = prevalent_codes(t, ev, getattr(cfg, f"{src}_share")).select(
                 F.lit(src).alias("type"), "description", "code", F.lit(None).cast("int").alias("value_group"),
@@ -407,14 +411,16 @@ def dynamic_vocab(parts: dict) -> DataFrame:
 
 
 def dynamic_tokens(parts: dict, vocab: DataFrame) -> DataFrame:
-    """(stay, period, code, token) rows: the smallest token per stay, period and code for every source."""
+    """(stay, period, code, token) rows: the smallest token per stay, period and code for every source.
+
+    A coded event takes the first entry of its code, however its description is spelled."""
     v = small_side(vocab.select("id", "type", "code", "value_group", "description"))
     out = None
     for src, (rows, _) in parts.items():
         if src in ("labs", "vitals"):
             enc = rows.join(v.drop("description"), ["type", "code", "value_group"], "inner")
         else:
-            enc = rows.join(v.drop("value_group"), ["type", "code", "description"], "inner")
+            enc = rows.join(v.where(F.col("type") == src).groupBy("type", "code").agg(F.min("id").alias("id")), ["type", "code"])
         tok = sq.period_min_token(enc, KEYS, period="period", code="code", token="id")
         tok = tok.withColumn("source", F.lit(src))
         out = tok if out is None else out.unionByName(tok)
@@ -505,3 +511,10 @@ def encode_events(t: Tables, vocab: DataFrame, cfg: EpisodeConfig | None = None)
                           out_col="value_group")
     return hit.groupBy(*KEYS, "source", "code", period_bucket("hours_since_admit", cfg.aggregation_hours).alias("period")).agg(
         F.min("value_group").alias("value_group"))
+
+
+def build_episode_datasets(t: Tables, configs: list[EpisodeConfig], folder: str) -> dict[str, DatasetBundle]:
+    """Build one bundle per configuration over shared extracts and write each under its name, with the
+    code dictionary beside it; the bundles are returned as read back."""
+    return {cfg.name: store_dataset(build_episode_dataset(t, cfg), f"{folder}/{cfg.name}", t["code_dictionary"])
+            for cfg in configs}

@@ -21,7 +21,7 @@ from chronoseq.operators import sequences as sq
 from chronoseq.operators import vocab as vc
 from chronoseq.operators.joins import asof_bin_lookup, small_side
 from chronoseq.operators.ranking import key_ids, quantile_tiles
-from chronoseq.sources.bundle import DatasetBundle
+from chronoseq.sources.bundle import DatasetBundle, store_dataset
 from chronoseq.sources.tables import Tables
 
 SUBJECT = "StudyID"
@@ -348,3 +348,19 @@ def cohort_flow(t: Tables, samples: DataFrame, cfg: LookbackConfig | None = None
                      F.col(f"y{k}").alias("positives"), (F.col(f"n{max(k - 1, 0)}") - F.col(f"n{k}")).alias("lost"))
             for k, name in enumerate(FLOW_STEPS)]
     return counted.select(F.inline(F.array(*rows)))
+
+
+def build_lookback_datasets(t: Tables, configs: list[LookbackConfig], folder: str) -> dict[str, DatasetBundle]:
+    """Build one bundle per configuration over shared extracts and write each under its name, with the
+    code dictionary beside it; the bundles are returned as read back."""
+    return {cfg.name: store_dataset(build_lookback_dataset(t, cfg), f"{folder}/{cfg.name}", t["code_dictionary"])
+            for cfg in configs}
+
+
+def tokens_per_sample(bundle: DatasetBundle, types: tuple = ("diagnoses", "procedures", "labs")) -> DataFrame:
+    """One row per sample of a bundle: its label and how many tokens of each type its months hold."""
+    ids = bundle.data.select("idx", F.explode(F.flatten("dynamic_data")).alias("id")).groupBy("idx", "id").count()
+    kinds = ids.join(small_side(bundle.dynamic_vocab.select("id", "type")), "id").groupBy("idx").agg(
+        *[F.sum(F.when(F.col("type") == k, F.col("count"))).alias(k) for k in types])
+    return bundle.target.join(kinds, "idx", "left").select(
+        "idx", F.col("id").alias(SUBJECT), "a1_greater_7", *[F.coalesce(k, F.lit(0)).cast("long").alias(k) for k in types])

@@ -32,6 +32,14 @@ def read_dataset(spark: SparkSession, path: str) -> DatasetBundle:
     return DatasetBundle(*[spark.read.parquet(f"{path.rstrip('/')}/{n}") for n in TABLES])
 
 
+def store_dataset(bundle: DatasetBundle, path: str, dictionary: DataFrame | None = None) -> DatasetBundle:
+    """Write a bundle, with the dictionary that describes its codes, and read the bundle back."""
+    write_dataset(bundle, path)
+    if dictionary is not None:
+        dictionary.write.parquet(f"{path}/code_dictionary")
+    return read_dataset(dictionary.sparkSession if dictionary is not None else bundle.data.sparkSession, path)
+
+
 def export_reports(reports: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write nested reports as JSON lines with the schema beside them (``_schema.json``)."""
     base = path.rstrip("/")

@@ -37,6 +37,21 @@ def read_dirty_delimited(spark: SparkSession, path: str, schema: T.StructType, s
     return df.where(F.size(every) >= 0)
 
 
+def load_delimited(spark: SparkSession, paths: str | list[str], schema: T.StructType, folder: str,
+                   sep: str = "|") -> tuple[DataFrame, DataFrame]:
+    """Convert a text extract to Parquet under ``folder``: its rows, and the lines that don't fit the schema.
+
+    The text is parsed once with the declared types; jobs then read columns instead of lines.
+    """
+    lines = T.StructType(schema.fields + [T.StructField("_line", T.StringType())])
+    parsed = (spark.read.schema(lines).options(**UNCHANGED, escape='"', columnNameOfCorruptRecord="_line", columnPruning=False)
+              .csv(paths, sep=sep, header=True))
+    parsed.withColumn("_rejected", F.col("_line").isNotNull()).write.partitionBy("_rejected").parquet(folder)
+    stored = spark.read.schema(T.StructType(lines.fields + [T.StructField("_rejected", T.BooleanType())])).parquet(folder)
+    return (stored.where(~F.col("_rejected")).select(*schema.names),
+            stored.where(F.col("_rejected")).select(F.col("_line").alias("line")))
+
+
 def read_legacy_encoded(spark: SparkSession, path: str, schema: T.StructType, sep: str = "|",
                         encoding: str = "windows-1252") -> DataFrame:
     """Decode a single-byte legacy extract into Unicode text.

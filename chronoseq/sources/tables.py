@@ -6,10 +6,15 @@ reader prune columns and push filters down to the scan.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chronoseq.session import new_output_dir
+from chronoseq.sources.delimited import load_delimited
+
 _S, _L, _I, _D, _TS = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.TimestampNTZType()
 
 
@@ -70,6 +75,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
                        for f in schema.fields])
 
 
+def load_extracts(spark: SparkSession, files: dict[str, str | list[str]], sep: str = "|") -> tuple[Tables, DataFrame]:
+    """Extracts delivered as delimited text, loaded into the shared folder; and the lines set aside.
+
+    ``files`` names the text files or folders of each extract. Lines that do not fit an extract's
+    declared schema are returned with its name.
+    """
+    folder = new_output_dir(spark, "extracts")
+    loaded, rejected = {}, []
+    for name, paths in files.items():
+        loaded[name], lines = load_delimited(spark, paths, SCHEMAS[name], table_path(folder, name), sep)
+        rejected.append(lines.select(F.lit(name).alias("extract"), "line"))
+    return Tables(spark, folder).replaced(**loaded), reduce(DataFrame.unionByName, rejected)
+
+
 class Tables:
     """Lazy, cached-by-name access to the extracts under one folder."""
 
