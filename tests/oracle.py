@@ -45,9 +45,10 @@ def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def assert_same(spark_df, root: str, sql: str, columns: list[str] | None = None):
+def assert_same(spark_df, root: str, sql: str, columns: list[str] | None = None, may_be_empty: bool = False):
     got = spark_df.toPandas()
     want = duck(root, sql)
+    assert len(want) or may_be_empty, "nothing to compare"
     columns = columns or list(want.columns)
     assert list(got.columns) == list(want.columns) or set(columns) <= set(got.columns), (list(got.columns), list(want.columns))
     g, w = rows(got, columns), rows(want, columns)

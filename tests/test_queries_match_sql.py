@@ -26,7 +26,8 @@ def test_there_are_statements():
 
 @pytest.mark.parametrize("query,sql", PAIRS)
 def test_matches_on_odd_rows(spark, odd, query, sql):
-    assert_same(query(spark, odd), odd, sql)
+    # No lab component there has numbers only, so lab bins and moments are empty.
+    assert_same(query(spark, odd), odd, sql, may_be_empty=query.__name__.startswith("lab_"))
 
 
 @pytest.mark.parametrize("query,sql", PAIRS)
