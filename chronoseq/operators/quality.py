@@ -16,9 +16,12 @@ def class_balance(df: DataFrame, label: str, count_col: str = "count") -> DataFr
     return df.groupBy(F.col(label).alias("target")).agg(F.count(F.lit(1)).alias(count_col))
 
 
-def profile_columns(df: DataFrame, relative_error: float = 0.01, distinct_rsd: float = 0.02) -> DataFrame:
+def profile_columns(df: DataFrame, relative_error: float = 0.01, sketch_bits: int = 14) -> DataFrame:
     """One row per column: type, min, max, approximate distinct count, mean, sample deviation,
-    approximate quartiles, row count and NULL share. One aggregation pass over the data."""
+    approximate quartiles, row count and NULL share. One aggregation pass over the data.
+
+    Distinct values are counted by sketches of ``2 ** sketch_bits`` cells: 14 bits are within 2 % in
+    practice."""
     aggs, fields = [F.count(F.lit(1)).alias("_n")], []
     acc = int(10 / relative_error)
     for i, f in enumerate(df.schema.fields):
@@ -28,7 +31,7 @@ def profile_columns(df: DataFrame, relative_error: float = 0.01, distinct_rsd: f
         aggs += [
             (F.min(c).cast("string") if orderable else F.lit(None).cast("string")).alias(f"mn{i}"),
             (F.max(c).cast("string") if orderable else F.lit(None).cast("string")).alias(f"mx{i}"),
-            F.approx_count_distinct(c, distinct_rsd).alias(f"d{i}"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(c.cast("string"), sketch_bits)).alias(f"d{i}"),
             (F.avg(c) if numeric else F.lit(None).cast("double")).alias(f"a{i}"),
             (F.stddev_samp(c) if numeric else F.lit(None).cast("double")).alias(f"s{i}"),
             (F.percentile_approx(c, [0.25, 0.5, 0.75], acc).cast("array<string>") if numeric

@@ -516,7 +516,7 @@ def dataset_variants_build(spark: SparkSession, root: str, variants: list | None
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Profile of every column of the raw stays extract in one aggregation pass."""
     from chronoseq.operators.quality import profile_columns
-    return profile_columns(Tables(spark, root)["stays"], relative_error=0.001, distinct_rsd=0.01)
+    return profile_columns(Tables(spark, root)["stays"], relative_error=0.001)
 
 
 def episode_zscore_labs(spark: SparkSession, root: str) -> DataFrame:
