@@ -45,10 +45,12 @@ def entries_of(text: str) -> list[Counter]:
 
 
 def question_and_answer(text: str) -> tuple[str, str]:
-    """The answer follows the last question mark that has text after it, else it is the last sentence."""
-    for pattern in (r"(.*\?)\s*(.*\w.*)", r"(.*\w.*[.!?:;\n])\s*(.*\w.*)"):
-        if found := re.fullmatch(pattern, text.strip(), re.S):
-            return found[1], found[2]
+    """The answer follows the last question mark that has words after it, else it is the last sentence."""
+    last = next((i for i in range(len(text) - 1, -1, -1) if WORD.match(text[i])), 0)
+    for marks in ("?", ".!:;\n"):
+        at = max(text.rfind(m, 0, last) for m in marks) + 1
+        if WORD.search(text, 0, at):
+            return text[:at], text[at:]
     return text, text
 
 

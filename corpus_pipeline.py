@@ -6,7 +6,7 @@ but the last return rows with the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoseq.llm.decontamination import benchmark_hits
@@ -33,8 +33,12 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def near_copy_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-copies: that with the smallest id."""
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    """Keep one document of each group of near-copies: that with the smallest id.
+
+    Rows are stored with a number of their own, as ids may be missing or repeated."""
+    folder = new_output_dir(spark, "numbered-documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
     groups = near_copy_groups(rows.withColumn("_key", F.struct("doc_id", "_row")), id_col="_key")
     first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id._row").alias("_row"))
     return rows.join(first, "_row", "left_semi").drop("_row")

@@ -305,6 +305,14 @@ def test_retrieval_equals_scoring_every_entry():
             assert {k: round(x, 9) for k, x in index.search(terms, threshold)} == want
 
 
+def test_question_and_answer():
+    split = decontamination.question_and_answer
+    assert split("Who? Me. Not you.") == ("Who?", " Me. Not you.")
+    assert split("One. Two!\nThree.") == ("One. Two!\n", "Three.")
+    assert split("One two.") == ("One two.", "One two.") and split("") == ("", "") and split("?!") == ("?!", "?!")
+    assert split("a" * 300_000)[0] == "a" * 300_000
+
+
 def test_benchmark_items_are_found(spark, nothing):
     rng = random.Random(11)
     words = [f"v{i}" for i in range(2000)]
