@@ -89,7 +89,7 @@ def test_lookback_case_reports_hold_correct_held_out_cases_of_both_classes(spark
     from chronoseq.plans import lookback_queries as LQ
     from chronoseq.plans import lookback_model as LM
     reports = LQ.lookback_case_reports(spark, sf001).toPandas()
-    assert len(reports) == 10 and set(reports.target) == {0, 1}
+    assert sorted(reports.target) == [0] * 10 + [1] * 10
     assert (reports.logit > 0).all()
     pred = LM.predictions(LM.fit_lookback_classifier(spark, sf001)).toPandas().set_index("idx")
     for r in reports.itertuples():
