@@ -41,7 +41,7 @@ LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 PIECES = re.compile(f"[{SPACE}]*[{LETTERS}]+(?=[{SPACE}.,;:!?*#$%&|]|\\Z)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Pieces that a worker remembers. Once it has met four times as many others it starts over, as the
 #: texts may have changed; neither changes any result.
-KNOWN_PIECES = 800_000
+KNOWN_PIECES = 500_000
 
 
 class PieceEncoder:
