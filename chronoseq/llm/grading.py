@@ -20,7 +20,7 @@ BUCKETS = 1 << 18
 FIT_ROWS = 16_000
 #: A feature counts if at least so many of those texts have it, and if their mean grade is so many
 #: standard errors from that of all texts.
-LEAST_TEXTS, LEAST_EFFECT = 5, 3.0
+LEAST_TEXTS, LEAST_EFFECT = 3, 3.0
 PUNCTUATION = b"""!"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"""
 
 
