@@ -353,3 +353,16 @@ def test_repeated_text_of_a_host_is_removed(spark):
     text = {**{i: own[i] for i in range(4)}, 4: f"{notice} {own[4]}", 5: "", None: "", 7: f"{notice} {own[5]}"}
     assert found == {k: (v, len(v)) for k, v in text.items()}
     assert extraction.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_copies_and_common_phrases_of_a_host_stay(spark):
+    rng = random.Random(13)
+    notice, phrase = "we use small files to make this site work for you", "at the end of the day it was all the same to them"
+    own = [" ".join(f"u{rng.randrange(10 ** 6)}" for _ in range(20)) for _ in range(40)]
+    own[:3] = [f"{text} {phrase}" for text in own[:3]]
+    rows = [(i, f"http://a.org/{i}", f"<div>{notice}</div><p>{text}</p>") for i, text in enumerate(own)]
+    rows += [(100 + i, f"https://a.org/5?from={i}", rows[5][2]) for i in range(6)]
+    rows += [(200 + i, f"http://b.org/{i}", f"<p>{own[7]}</p>") for i in range(4)]
+    got = extraction.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    want = {**dict(enumerate(own)), **{100 + i: own[5] for i in range(6)}, **{200 + i: own[7] for i in range(4)}}
+    assert {r.page_id: r.text for r in got.collect()} == want
