@@ -341,6 +341,20 @@ def test_article_text():
     assert extraction.page_text("plain < text > \"")[1] == 'plain < text > "'
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<article><p class=notice>n<p>a</p><p>b</p></article>", "a b"),
+    ("<article><p class=notice>n<b>n</b><h2>a</h2><p>b</article>", "a b"),
+    ("<article><ul><li class=share>s<ul><li>s</ul>s<li>a<li>b</ul><p>c</article>", "a b c"),
+    ("<article><ul><li class=share>s</ul><p>a</p></article>", "a"),
+    ("<article><dl><dt class=ad>s<dd>a</dl><table><tr><td class=ad>s<td>b<tr><td class=ad>s<tr><td>c</table>d</article>", "a b c d"),
+    ("<article><section><div class=ad>s<p>s</section><p>a</p><div>b</div></article>", "a b"),
+    ("<article><p>a <span class=share>s<i>s</span>b</i> c <span class=share>s</p><p>d</article>", "a b c d"),
+    ("<article><div class=ad>s<div>s</div>s<p>s</p></div>a</article>", "a"),
+])
+def test_dropped_elements_without_an_end_tag(page, text):
+    assert extraction.page_text(page)[0] == text
+
+
 def test_repeated_text_of_a_host_is_removed(spark):
     rng = random.Random(12)
     notice = "we use small files to make this site work for you"
