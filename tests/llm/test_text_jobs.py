@@ -355,6 +355,25 @@ def test_dropped_elements_without_an_end_tag(page, text):
     assert extraction.page_text(page)[0] == text
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='has-sidebar'><article>a</article><div class=sidebar>s</div></div>", "a"),
+    ("<article class='post has-comments'>a<div id=comments><article class=comment>c</article></div></article>", "a"),
+    ("<body><form action=/><nav>n</nav><article>a<form>f</form></article></form>", "a"),
+    ("<main id=share>a</main>", "a"),
+    ("<body hidden role=dialog class=ad><article>a</article></body>", "a"),
+    ("<main><h1>t</h1><div class=page-sidebar-left><article>a</article></div></main>", "t a"),
+    ("<div class=social><div class=login-frame><article>a</article><div class=share-bar>s</div></div></div>", "a"),
+    ("<main>a<div id=comments><article>c</article></div></main>", "a"),
+    ("<article>a</article><div class=related-posts><article>r</article></div><aside><article>r</article></aside>", "a"),
+])
+def test_elements_around_the_article_are_kept(page, text):
+    assert extraction.page_text(page)[0] == text
+
+
+def test_page_in_a_form_without_an_article():
+    assert extraction.page_text("<html class=no-cookies><form><nav>n</nav><p>a<p>b</form><footer>f</footer>") == (None, "a b")
+
+
 def test_repeated_text_of_a_host_is_removed(spark):
     rng = random.Random(12)
     notice = "we use small files to make this site work for you"
