@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 #: Host and path rules: a rule fits its host and all subdomains where the path starts with the rule's.
 SITE_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
               "net/es/": "block", "net/fr/": "block"}
-#: Wildcard rules for URLs that no site rule fits.
-GLOB_RULES = ("*casino*/**", "*free-bets*/**", "*cheap-pills*/**")
+#: Wildcard rules for URLs that no site rule fits: for hosts followed by a path, and for hosts alone.
+GLOB_RULES = ("*casino*/**", "*free-bets*/**", "*cheap-pills*/**", "*casino*", "*free-bets*", "*cheap-pills*")
 #: URLs whose automaton runs side by side.
 LANES = 4096
 

@@ -138,7 +138,8 @@ def fits(rule, host, path):
 def test_url_verdicts_equal_plain_matching(spark):
     urls = [None, "", "x", "http://", "https://Example.COM/en/a?b#c", "http://www.example.com/en/", "http://example.com/de/en/",
             "http://com/", "http://a.com", "http://a.net/es/x", "http://a.org/x.com/en/", "http://net/fr/", "http://big-casino.org/a",
-            "http://a.org/casino/", "ftp://u@b.example.com/en/x", "http://a.net?/es/", "http://a://b.com/", "http://é.com/ü", "http://x.net/fr/" + "y" * 3000]
+            "http://a.org/casino/", "ftp://u@b.example.com/en/x", "http://a.net?/es/", "http://a://b.com/", "http://é.com/ü", "http://x.net/fr/" + "y" * 3000,
+            "http://best-casino.example.org", "http://best-casino.example.org?ref=1", "http://free-bets.org#a", "http://cheap-pills.org", "http://a.org?casino"]
     df = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, host string")
     got = {r.page_id: r for r in url_rules.judge_urls(df).collect()}
     for i, url in enumerate(urls):
@@ -147,7 +148,7 @@ def test_url_verdicts_equal_plain_matching(spark):
         path = re.match("[^?#]*", rest[len(host):])[0]
         host = re.sub("[A-Z]+", lambda m: m[0].lower(), host)
         rule = max((r for r in url_rules.SITE_RULES if fits(r, host, path)), key=len, default=None)
-        other = "block" if re.search("casino|free-bets|cheap-pills", host) and path else "allow"
+        other = "block" if re.search("casino|free-bets|cheap-pills", host) else "allow"
         assert (got[i].host, got[i].path, got[i].rule, got[i].verdict) == (host, path, rule, url_rules.SITE_RULES.get(rule, other)), url
 
 
