@@ -16,7 +16,7 @@ from chronoseq.llm.decontamination import contaminated
 from chronoseq.llm.extraction import main_text
 from chronoseq.llm.grading import fit_grades, grade_text
 from chronoseq.llm.packing import pack_documents
-from chronoseq.llm.rules import passes, rule_ledger
+from chronoseq.llm.rules import only_rule, passes, rule_ledger
 from chronoseq.llm.sharding import shuffle_into_shards
 from chronoseq.llm.simhash import near_copy_groups
 from chronoseq.llm.token_count import token_count
@@ -77,9 +77,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_rule_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """Measurements and failed rules of every document, and the verdict of the newest policy."""
+    """Measurements and failed rules of every document, the verdict of the newest policy, and the rule that alone rejects it."""
     ledger = rule_ledger(_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "ledger.*")
-    return ledger.withColumns({"base_failed": ~passes("failed", 1), "kept": passes("failed")})
+    return ledger.withColumns({"base_failed": ~passes("failed", 1), "kept": passes("failed"), "only_rule": only_rule("failed")})
 
 
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

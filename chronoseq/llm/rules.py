@@ -81,6 +81,12 @@ def passes(failed, version: int = max(POLICIES)) -> Column:
     return (F.col(failed) if isinstance(failed, str) else failed).bitwiseAND(F.lit(rule_mask(POLICIES[version]))) == 0
 
 
+def only_rule(failed, version: int = max(POLICIES)) -> Column:
+    """The rule that alone rejects a text with these failure bits under a policy; NULL if none or several do."""
+    bits = (F.col(failed) if isinstance(failed, str) else failed).bitwiseAND(F.lit(rule_mask(POLICIES[version])))
+    return F.coalesce(*[F.when(bits == rule_mask([r]), r) for r in POLICIES[version]])
+
+
 def ablation(ledger: DataFrame, failed: str = "ledger.failed", version: int = max(POLICIES)) -> DataFrame:
     """Per rule of a policy: texts that fail it, and texts that only this rule rejects.
 

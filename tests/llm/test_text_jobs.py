@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chronoseq.llm import decontamination, extraction, grading, packing, rules, sharding, simhash, token_count, token_ids, url_rules
+from chronoseq.llm import decontamination, extraction, grading, packing, queries, rules, sharding, simhash, token_count, token_ids, url_rules
 from chronoseq.llm.components import connected_components
 from chronoseq.session import new_output_dir
 
@@ -130,6 +130,17 @@ def test_rule_ledger_policies_and_ablation(spark, nothing):
     assert rules.rule_ledger(nothing).count() == 0
 
 
+def test_rule_that_alone_rejects_a_document(spark, tmp_path):
+    good = " ".join(f"word{i}" for i in range(80))
+    rows = [(1, good), (2, "few"), (3, "again and " * 60), (4, good.replace(" ", " # ")), (5, None), (6, "few # words")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    ledger = queries.document_rule_ledger(spark, str(tmp_path)).cache()
+    assert {r.doc_id: r.only_rule for r in ledger.collect()} == {
+        1: None, 2: "few_words", 3: "repeated_words", 4: "symbols", 5: "few_words", 6: None}
+    counts = {r.only_rule: r["count"] for r in ledger.where("only_rule is not null").groupBy("only_rule").count().collect()}
+    assert counts == {r.rule: r.n_only_this for r in rules.ablation(ledger, "failed").collect() if r.n_only_this}
+
+
 def fits(rule, host, path):
     site, _, begin = rule.partition("/")
     return (host == site or host.endswith("." + site)) and path.startswith("/" + begin)
