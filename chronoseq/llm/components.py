@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from chronoseq.session import scratch_dir
 
+#: Parts that the nodes of one component are dealt over when they get its name.
+SALTS = 64
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Per linked node the smallest node of its component: columns ``node`` and ``group``.
@@ -48,3 +51,18 @@ def _hang(links: DataFrame, which, own: bool = False) -> DataFrame:
     hung = links.join(least, "a").where(which)
     out = hung.select("b", "m")
     return out.unionByName(least.select(F.col("a").alias("b"), "m")) if own else out
+
+
+def component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Per node the least value of its component: columns ``node`` and ``component_id``.
+
+    ``nodes`` has ``node``, unique, and ``least``; ``links`` as in ``connected_components``. A component may
+    hold most nodes, so its least value is handed out in ``SALTS`` copies and its nodes are dealt over them.
+    """
+    grouped = nodes.join(connected_components(links), "node", "left").checkpoint(eager=True)
+    linked = grouped.where("group IS NOT NULL")
+    least = linked.groupBy("group").agg(F.min("least").alias("component_id"))
+    copies = least.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = linked.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(SALTS)).cast("int"))
+    return (salted.join(copies, ["group", "salt"]).select("node", "component_id")
+            .unionByName(grouped.where("group IS NULL").select("node", F.col("least").alias("component_id"))))

@@ -1,7 +1,7 @@
 """The text jobs as queries over a folder of Parquet tables, each over its whole table.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html),
-``labels`` (doc_id, quality, toxic) and ``benchmark`` (item_id, text). Vocabulary files are read
+``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding). Vocabulary files are read
 from the folder that TOKENIZER_DIR names.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chronoseq.llm.decontamination import contaminated
 from chronoseq.llm.extraction import main_text
 from chronoseq.llm.grading import fit_grades, grade_text
+from chronoseq.llm.jaccard import similar_documents
 from chronoseq.llm.packing import pack_documents
 from chronoseq.llm.rules import only_rule, passes, rule_ledger
 from chronoseq.llm.sharding import shuffle_into_shards
@@ -22,6 +23,7 @@ from chronoseq.llm.simhash import near_copy_groups
 from chronoseq.llm.token_count import token_count
 from chronoseq.llm.token_ids import count_tokens, token_store_digest
 from chronoseq.llm.url_rules import judge_urls
+from chronoseq.llm.whitening import whiten
 from chronoseq.sources.tables import table_path
 
 #: A text whose chance of the best grade is lower is not selected.
@@ -106,3 +108,13 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest id of its group of near-copies."""
     groups = near_copy_groups(_table(spark, folder, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding on the first four principal directions, with unit variance."""
+    return whiten(_table(spark, folder, "embeddings"))
+
+
+def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share nine tenths of their word shingles: set size and smallest linked id of every document."""
+    return similar_documents(_table(spark, folder, "documents"))
