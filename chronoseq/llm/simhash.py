@@ -2,12 +2,14 @@
 
 Fingerprints are embedded as the number of one bits per segment. Two fingerprints that differ in
 ``d`` bits are at most ``d`` apart in the Manhattan distance of these counts, so the embedding rules
-pairs out without losing one. Its grid cells are the join keys: cut the segments into ``d + 2`` bands,
-and two fingerprints within ``d`` bits agree in all counts of at least two of them.
+pairs out without losing one. Its grid cells are the join keys: cut the segments into ``d + k`` bands,
+and two fingerprints within ``d`` bits agree in all counts of at least ``k`` of them. A larger ``k`` makes
+smaller cells and more of them, so it follows the number of fingerprints; the links found are the same.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -18,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronoseq.llm.components import connected_components
+from chronoseq.llm.components import component_ids
 from chronoseq.session import scratch_dir
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -60,11 +62,17 @@ def simhash(text: Column, shingle: int = 4, seed: int = 42) -> Column:
     return hashed.asNondeterministic()(text)
 
 
-def grid_masks(distance: int) -> list[int]:
-    """Bit masks of every two of ``distance + 2`` bands of whole segments."""
-    cuts = np.linspace(0, 64 // SEGMENT_BITS, distance + 3).round().astype(int) * SEGMENT_BITS
+def agreeing_bands(fingerprints: int) -> int:
+    """Bands that must agree, so that a fingerprint meets few others by chance: two up to a million of them,
+    and one more for each further factor of 64."""
+    return 2 + max(0, math.ceil(math.log(max(fingerprints, 1) / 2 ** 20, 64)))
+
+
+def grid_masks(distance: int, agree: int = 2) -> list[int]:
+    """Bit masks of every ``agree`` of ``distance + agree`` bands of whole segments."""
+    cuts = np.linspace(0, 64 // SEGMENT_BITS, distance + agree + 1).round().astype(int) * SEGMENT_BITS
     bands = [(1 << int(b)) - (1 << int(a)) for a, b in zip(cuts, cuts[1:])]
-    return [a | b for a, b in combinations(bands, 2)]
+    return [sum(chosen) for chosen in combinations(bands, agree)]
 
 
 def _byte_ones(prints: np.ndarray) -> np.ndarray:
@@ -124,7 +132,7 @@ def links_in_small_cells(prints: np.ndarray, cells: np.ndarray, distance: int) -
     return np.concatenate(out)
 
 
-def fingerprint_links(prints: DataFrame, distance: int, *, block: int = BLOCK) -> DataFrame:
+def fingerprint_links(prints: DataFrame, distance: int, *, agree: int = 2, block: int = BLOCK) -> DataFrame:
     """Links (src, dst) that connect all distinct fingerprints of column ``fp`` within the distance.
 
     Every fingerprint goes to one cell of each grid. A cell of more than ``block`` fingerprints is cut
@@ -132,7 +140,7 @@ def fingerprint_links(prints: DataFrame, distance: int, *, block: int = BLOCK) -
     full in bounded memory. Large cells return a spanning set of links, not all pairs.
     """
     grids = F.array(*[F.struct(F.lit(i).alias("grid"), _signed(m).alias("mask"))
-                      for i, m in enumerate(grid_masks(distance))])
+                      for i, m in enumerate(grid_masks(distance, agree))])
     low = _signed(0x5555555555555555)
     even, odd = F.col("fp").bitwiseAND(low), F.shiftrightunsigned("fp", 1).bitwiseAND(low)
     # Their sum, written with bit operations as the topmost segment uses the sign bit.
@@ -205,11 +213,7 @@ def near_copy_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     scratch_dir(docs.sparkSession)
     hashed = docs.select(F.col(id_col).alias("doc_id"), simhash(F.col(text_col), shingle, seed).alias("fp"))
     hashed = hashed.checkpoint(eager=True)
-    nodes = hashed.groupBy("fp").agg(F.min("doc_id").alias("least"))
-    groups = connected_components(fingerprint_links(nodes.select("fp"), distance))
-    # Only linked fingerprints have a group; all others stand alone.
-    reached = (nodes.join(groups.withColumnRenamed("node", "fp"), "fp", "left")
-               .withColumn("group", F.coalesce("group", "fp")))
-    least = reached.groupBy("group").agg(F.min("least").alias("component_id"))
-    named = reached.join(least, "group").select("fp", "component_id")
-    return hashed.join(named, "fp").select("doc_id", "fp", "component_id")
+    nodes = hashed.groupBy(F.col("fp").alias("node")).agg(F.min("doc_id").alias("least"))
+    links = fingerprint_links(nodes.select(F.col("node").alias("fp")), distance, agree=agreeing_bands(nodes.count()))
+    ids = component_ids(nodes, links).withColumnRenamed("node", "fp")
+    return hashed.join(ids, "fp").select("doc_id", "fp", "component_id")
