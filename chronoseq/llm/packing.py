@@ -86,22 +86,25 @@ def pack_documents(docs: DataFrame, tokens: Column, *, id_col: str = "doc_id", c
     its document), sequence (lot and number), capacity, offset (the piece in its sequence).
 
     Pieces are dealt into lots of about ``lot`` by a hash and each lot is packed by itself, so tasks stay
-    small at any size. Repeated and NULL ids are packed row by row; other columns are ignored.
+    small at any size. The same documents give the same sequences however they are stored. Repeated and NULL
+    ids are packed row by row; other columns are ignored.
     """
     top = max(capacities)
     counted = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(tokens, F.lit(0)).cast("long").alias("_tokens"))
-    counted = counted.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    # Rows of one id and length are told apart by a number only, which no other row changes.
+    counted = (counted.groupBy("doc_id", "_tokens").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n")))).drop("_n").checkpoint(eager=True))
     last = F.greatest(F.lit(0), F.floor((F.col("_tokens") - 1) / top)).cast("int")
     pieces = (counted.withColumn("piece", F.explode(F.sequence(F.lit(0), last)))
               .withColumn("doc_start", F.col("piece").cast("long") * top)
               .withColumn("n_tokens", F.least(F.lit(top), F.col("_tokens") - F.col("doc_start")).cast("long")))
     total = counted.agg(F.sum(last + 1)).first()[0] or 0
     lots = max(1, round(total / lot))
-    dealt = pieces.withColumn("lot", F.pmod(F.xxhash64(F.lit(seed), "_row", "piece"), F.lit(lots)).cast("int"))
+    dealt = pieces.withColumn("lot", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "_tokens", "_copy", "piece"), F.lit(lots)).cast("int"))
     fields = "doc_id long, piece int, doc_start long, n_tokens long, sequence string, capacity int, offset long"
 
     def place(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["n_tokens", "_row", "piece"]).reset_index(drop=True)
+        rows = rows.sort_values(["n_tokens", "doc_id", "_tokens", "_copy", "piece"]).reset_index(drop=True)
         values, begins = np.unique(rows.n_tokens.to_numpy(), return_index=True)
         next_of = dict(zip(values.tolist(), begins.tolist()))
         at, sequence, capacity, offset = [], [], [], []

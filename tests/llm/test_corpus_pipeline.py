@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -39,3 +40,13 @@ def test_stages_drop_what_they_should(spark, folder):
 def test_run_packs_what_is_left(spark, folder):
     packed = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in packed.select("doc_id").collect()} == {*range(40), None}
+
+
+def test_stages_keep_clashing_columns_and_take_empty_tables(spark, folder):
+    taken = ["_ledger", "_grade", "_row", "_hits"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id < 4").withColumns({c: F.lit(c) for c in taken})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns and kept.select(*taken).distinct().collect() == [tuple(taken)]
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.where("false"), folder).count() == 0

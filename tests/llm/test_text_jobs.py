@@ -238,9 +238,10 @@ def test_links_connect_all_near_fingerprints(spark, monkeypatch, block, small):
     signed = lambda x: x - (1 << 64) if x >> 63 else x
     near = [(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 4]
     df = spark.createDataFrame([(signed(x),) for x in prints], "fp long")
-    got = [(r.src % 2 ** 64, r.dst % 2 ** 64) for r in simhash.fingerprint_links(df, 4, block=block).collect()]
-    assert all((a ^ b).bit_count() <= 4 for a, b in got)
-    assert groups_of(prints, got) == groups_of(prints, near)
+    for agree in (2, 3):
+        got = [(r.src % 2 ** 64, r.dst % 2 ** 64) for r in simhash.fingerprint_links(df, 4, agree=agree, block=block).collect()]
+        assert all((a ^ b).bit_count() <= 4 for a, b in got)
+        assert groups_of(prints, got) == groups_of(prints, near)
 
 
 def test_near_copy_groups(docs, nothing):
@@ -272,6 +273,9 @@ def test_packing_places_every_token_once(spark, nothing):
         assert bin.capacity.iloc[0] == fitting[0]
     assert (got.n_tokens[got.sequence.isna()] == 0).all() and got.sequence.isna().sum() == 2
     assert held.n_tokens.sum() > 0.95 * held.drop_duplicates("sequence").capacity.sum()
+    again = packing.pack_documents(df.repartition(7), F.col("n"), lot=200).toPandas()
+    rows = lambda t: sorted(t.astype(str).itertuples(index=False, name=None))
+    assert rows(again) == rows(got)
     assert packing.pack_documents(nothing, F.col("n_tokens")).count() == 0
 
 
