@@ -20,16 +20,26 @@ from chronoseq.session import new_output_dir
 from chronoseq.sources.tables import table_path
 
 
+def spare(docs: DataFrame, name: str) -> str:
+    """A column name like ``name`` that the documents don't have."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that pass the newest rule policy."""
-    return rule_ledger(docs, ledger_col="_ledger").where(passes("_ledger.failed")).drop("_ledger")
+    ledger = spare(docs, "_ledger")
+    return rule_ledger(docs, ledger_col=ledger).where(passes(f"{ledger}.failed")).drop(ledger)
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that probably have the best grade: neither toxic nor poor."""
     model = fit_grades(docs, spark.read.parquet(table_path(sf_dir, "labels")), text_grade())
-    graded = docs.withColumn("_grade", grade_text(F.col("text"), model))
-    return graded.where(F.col("_grade.best_grade_chance") >= LEAST_CHANCE).drop("_grade")
+    grade = spare(docs, "_grade")
+    graded = docs.withColumn(grade, grade_text(F.col("text"), model))
+    return graded.where(F.col(f"{grade}.best_grade_chance") >= LEAST_CHANCE).drop(grade)
 
 
 def near_copy_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,17 +47,19 @@ def near_copy_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Rows are stored with a number of their own, as ids may be missing or repeated."""
     folder = new_output_dir(spark, "numbered-documents")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    row = spare(docs, "_row")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
     rows = spark.read.parquet(folder)
-    groups = near_copy_groups(rows.withColumn("_key", F.struct("doc_id", "_row")), id_col="_key")
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id._row").alias("_row"))
-    return rows.join(first, "_row", "left_semi").drop("_row")
+    groups = near_copy_groups(rows.select(F.struct("doc_id", F.col(row).alias("row")).alias("key"), "text"), id_col="key")
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id.row").alias(row))
+    return rows.join(first, row, "left_semi").drop(row)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that hold no benchmark item."""
     hits = benchmark_hits(F.col("text"), spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return docs.withColumn("_hits", hits).where(F.size("_hits") == 0).drop("_hits")
+    found = spare(docs, "_hits")
+    return docs.withColumn(found, hits).where(F.size(found) == 0).drop(found)
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
