@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronoseq.operators.joins import small_side
@@ -60,8 +60,7 @@ def exact_rank(df: DataFrame, partition_by: list[str], order_by: list[str], *, n
     numbered, _ = number_rows(df, [*partition_by, *orders], "_number")
     groups = numbered.groupBy(*[F.col(c).alias(f"_g_{c}") for c in partition_by]).agg(
         F.min("_number").alias("_first"), F.count(F.lit(1)).alias(size_col))
-    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in partition_by], F.lit(True))
-    return (numbered.join(small_side(groups), same).withColumn(rank_col, F.col("_number") - F.col("_first") + 1)
+    return (numbered.join(small_side(groups), _same(partition_by, "_g_")).withColumn(rank_col, F.col("_number") - F.col("_first") + 1)
             .drop("_number", "_first", *[f"_g_{c}" for c in partition_by]))
 
 
@@ -81,11 +80,58 @@ def tile_of(rank, size, tiles) -> Column:
     return F.when(r <= head, first).otherwise(rest).cast("int")
 
 
+def _same(columns: list[str], prefix: str) -> Column:
+    """Null-safe equality of columns with their prefixed copies."""
+    return reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(prefix + c)) for c in columns], F.lit(True))
+
+
+def _counts_before(counts: DataFrame, partition_by: list[str], order: str, n: str) -> DataFrame:
+    """Add how many rows of a group come before each of its values (``_rows_before``) and in all (``_size``).
+
+    Values are range-partitioned, so a group with very many of them spreads over tasks; a group's total per
+    range is all that is added up across tasks."""
+    scratch_dir(counts.sparkSession)
+    rows = (counts.repartitionByRange(*[F.col(c).asc_nulls_first() for c in partition_by], F.col(order))
+            .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
+    ranges = rows.groupBy(*[F.col(c).alias(f"_g_{c}") for c in partition_by], F.col("_part").alias("_g__part")).agg(F.sum(n).alias("_n"))
+    group = Window.partitionBy(*[f"_g_{c}" for c in partition_by])
+    earlier = F.sum("_n").over(group.orderBy("_g__part").rowsBetween(Window.unboundedPreceding, -1))
+    ranges = ranges.select("*", F.coalesce(earlier, F.lit(0)).alias("_earlier"), F.sum("_n").over(group).alias("_size"))
+    inside = Window.partitionBy(*partition_by, "_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    keys = [*partition_by, "_part"]
+    return (rows.withColumn("_inside", F.coalesce(F.sum(n).over(inside), F.lit(0))).join(small_side(ranges), _same(keys, "_g_"))
+            .withColumn("_rows_before", F.col("_earlier") + F.col("_inside"))
+            .drop("_part", "_inside", "_earlier", "_n", *[f"_g_{c}" for c in keys]))
+
+
 def quantile_tiles(df: DataFrame, partition_by: list[str], value: str, tiles, tiebreak: list[str], *,
                    tile_col: str = "tile", nulls_last: bool = True) -> DataFrame:
-    """Exact ``ntile`` per group ordered by ``value`` then ``tiebreak``; ``tiles`` may be a column."""
-    ranked = exact_rank(df, partition_by, [value] + list(tiebreak), nulls_last={value} if nulls_last else set())
-    return ranked.withColumn(tile_col, tile_of("_rank", "_size", tiles)).drop("_rank", "_size")
+    """Exact ``ntile`` per group ordered by ``value`` then ``tiebreak``; ``tiles`` may name a column that is the
+    same throughout a group.
+
+    Rows are not sorted. They are counted per distinct value, and the counts tell which values open a tile
+    or are cut by a tile's end: a few per group. All other rows find their tile by comparing with these; only
+    rows of a cut value are ranked by ``tiebreak``. ``df`` is read three times, so store what is costly to build.
+    """
+    late = F.col(value).isNull() if nulls_last else F.col(value).isNotNull()
+    place = F.struct(late.alias("late"), F.col(value).alias("v"))
+    k = F.lit(tiles) if isinstance(tiles, int) else F.col(tiles)
+    counts = df.groupBy(*partition_by, place.alias("_place")).agg(F.count(F.lit(1)).alias("_rows"), F.first(k).alias("_tiles"))
+    at = _counts_before(counts, partition_by, "_place", "_rows")
+    at = at.select(*partition_by, "_place", "_rows_before", "_size", "_tiles", tile_of(F.col("_rows_before") + 1, "_size", "_tiles").alias("_low"),
+                   tile_of(F.col("_rows_before") + F.col("_rows"), "_size", "_tiles").alias("_high"))
+    opens = (F.col("_rows_before") == 0) | (tile_of(F.greatest("_rows_before", F.lit(1)), "_size", "_tiles") < F.col("_low"))
+    edges = at.where(opens | (F.col("_low") < F.col("_high"))).withColumnsRenamed({c: f"_g_{c}" for c in partition_by})
+    following = Window.partitionBy(*[f"_g_{c}" for c in partition_by]).orderBy("_place")
+    edges = edges.withColumn("_next", F.lead("_place").over(following))
+    here = (F.col("_place") <= place) & (F.col("_next").isNull() | (place < F.col("_next")))
+    found = df.join(small_side(edges), _same(partition_by, "_g_") & here)
+    cut = (F.col("_place") == place) & (F.col("_low") < F.col("_high"))
+    own = [*df.columns, tile_col]
+    ranked = exact_rank(found.where(cut).select(*df.columns, "_rows_before", F.col("_size").alias("_all"), "_tiles"),
+                        [*partition_by, value], list(tiebreak))
+    ranked = ranked.withColumn(tile_col, tile_of(F.col("_rows_before") + F.col("_rank"), "_all", "_tiles"))
+    return found.where(~cut).withColumn(tile_col, F.col("_high")).select(*own).unionByName(ranked.select(*own))
 
 
 def dense_ids(df: DataFrame, order_by: list[str], id_col: str = "id", start: int = 1) -> DataFrame:

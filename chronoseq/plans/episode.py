@@ -90,24 +90,37 @@ def in_stay_labs(t: Tables, cfg: EpisodeConfig | None = None) -> DataFrame:
                     period_bucket("HoursSinceAdmit", cfg.aggregation_hours).alias("period"))
 
 
+def lab_readings(t: Tables) -> DataFrame:
+    """In-stay lab readings, joined with their stays and stored once per job: shares, bins, tokens and z-scores
+    all read them."""
+    def build() -> DataFrame:
+        return in_stay(t, t["stay_labs"], "HoursSinceAdmit").select(
+            *EVENT_KEYS, "HoursSinceAdmit", F.col("componentCommonNM").alias("code"), F.col("NVal").alias("value")).checkpoint(eager=True)
+    return t.derived("lab_readings", build)
+
+
 def lab_share_filter(labs: DataFrame, share: float) -> DataFrame:
-    """Codes present in at least ``share`` of the encounters that have any in-stay lab."""
-    total = labs.select(F.countDistinct("EncounterID").cast("double")).scalar()
-    g = labs.groupBy("code").agg(F.countDistinct("EncounterID").alias("encounters"))
-    return g.withColumn("share", F.col("encounters") / total).where(F.col("share") >= F.lit(share))
+    """Codes present in at least ``share`` of the encounters that have any in-stay lab.
 
+    Grouping sets count the encounters of each code and of all in one pass over the readings."""
+    sets = labs.groupingSets([["code"], []], "code").agg(
+        F.countDistinct("EncounterID").alias("encounters"), F.grouping("code").alias("_all")).checkpoint(eager=True)
+    total = sets.where("_all = 1").select(F.max("encounters").cast("double")).scalar()
+    return (sets.where("_all = 0").select("code", "encounters", (F.col("encounters") / total).alias("share"))
+            .where(F.col("share") >= F.lit(share)))
 
-def tiled_labs(t: Tables, cfg: EpisodeConfig | None = None) -> DataFrame:
-    cfg = cfg or EpisodeConfig()
-    return t.derived(("tiled_labs", cfg.labs_share, cfg.aggregation_hours), lambda: _tiled_labs(t, cfg))
 
+def frequent_labs(t: Tables, cfg: EpisodeConfig) -> DataFrame:
+    """Lab readings of the codes that enough encounters have, with their period."""
+    keep = t.derived(("frequent_labs", cfg.labs_share), lambda: small_side(lab_share_filter(lab_readings(t), cfg.labs_share).select("code")))
+    return lab_readings(t).join(keep, "code", "left_semi").withColumn("period", period_bucket("HoursSinceAdmit", cfg.aggregation_hours))
 
-def _tiled_labs(t: Tables, cfg: EpisodeConfig) -> DataFrame:
-    labs = in_stay_labs(t, cfg)
-    keep = small_side(lab_share_filter(labs, cfg.labs_share).select("code"))
-    rows = labs.join(keep, "code", "left_semi")
-    return quantile_tiles(rows, ["code"], "value", 10, ["StudyID", "EncounterID", "HoursSinceAdmit"],
-                          tile_col="value_group")
+
+def tiled_labs(t: Tables, cfg: EpisodeConfig | None = None) -> DataFrame:
+    cfg = cfg or EpisodeConfig()
+    tiled = t.derived(("tiled_labs", cfg.labs_share), lambda: quantile_tiles(
+        frequent_labs(t, cfg).drop("period"), ["code"], "value", 10, [*EVENT_KEYS, "HoursSinceAdmit"], tile_col="value_group"))
+    return tiled.withColumn("period", period_bucket("HoursSinceAdmit", cfg.aggregation_hours))
 
 
 def lab_decile_vocab(tiled: DataFrame) -> DataFrame:
@@ -119,11 +132,8 @@ def lab_decile_vocab(tiled: DataFrame) -> DataFrame:
 def lab_period_zscores(t: Tables, cfg: EpisodeConfig | None = None) -> DataFrame:
     """Mean finite result per stay, frequent lab component and period, and its z-score in that component."""
     cfg = cfg or EpisodeConfig()
-    labs = in_stay_labs(t, cfg)
-    keep = small_side(lab_share_filter(labs, cfg.labs_share).select("code"))
     finite = F.abs("value") < float("inf")  # NaN counts as larger than infinity
-    means = (labs.where(finite).join(keep, "code", "left_semi").groupBy(*EVENT_KEYS, "code", "period")
-             .agg(F.avg("value").alias("mean_value")))
+    means = frequent_labs(t, cfg).where(finite).groupBy(*EVENT_KEYS, "code", "period").agg(F.avg("value").alias("mean_value"))
     return sq.standardize_within(means, by="code", value="mean_value").select(*EVENT_KEYS, "code", "period", "mean_value", "z")
 
 
@@ -189,8 +199,8 @@ def vital_readings(t: Tables, cfg: EpisodeConfig | None = None) -> DataFrame:
 
 
 def tiled_vitals(t: Tables, cfg: EpisodeConfig | None = None) -> DataFrame:
-    """In-stay vital readings with their bin. Bins don't depend on the period width, so the sorted
-    readings are shared by all settings of a job."""
+    """In-stay vital readings with their bin. Bins don't depend on the period width, so all settings of a
+    job share the readings, which are joined with their stays and stored once."""
     cfg = cfg or EpisodeConfig()
     tiled = t.derived(("tiled_vitals", cfg.vital_types), lambda: _tiled_vitals(t, cfg))
     return tiled.withColumn("period", period_bucket("HoursSinceAdmit", cfg.aggregation_hours))
@@ -198,7 +208,7 @@ def tiled_vitals(t: Tables, cfg: EpisodeConfig | None = None) -> DataFrame:
 
 def _tiled_vitals(t: Tables, cfg: EpisodeConfig) -> DataFrame:
     rows = in_stay(t, vital_readings(t, cfg), "HoursSinceAdmit").drop(
-        "admitted", "discharged", "event_time")
+        "admitted", "discharged", "event_time").checkpoint(eager=True)
     num = rows.where(F.col("type") != O2_TYPE)
     tiled = quantile_tiles(num, ["type", "code"], "value", 10, ["StudyID", "EncounterID", "HoursSinceAdmit"],
                            tile_col="value_group")

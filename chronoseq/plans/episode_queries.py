@@ -74,7 +74,7 @@ FROM labs_in"""
 
 
 def stay_lab_share_filter(spark: SparkSession, root: str) -> DataFrame:
-    return E.lab_share_filter(E.in_stay_labs(Tables(spark, root)), E.EpisodeConfig().labs_share)
+    return E.lab_share_filter(E.lab_readings(Tables(spark, root)), E.EpisodeConfig().labs_share)
 
 
 _LAB_SHARE = f"""{_LABS_IN_STAY},

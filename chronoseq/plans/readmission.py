@@ -44,27 +44,29 @@ class ReadmissionConfig:
 
 
 VARIANTS = ("stays_and_vitals", "stays_only")
-#: Vital signs that the model has a feature for, unless the episode settings name others.
-MODEL_VITALS = ("DBP", "Pulse", "RespRate", "SBP", "SpO2", "Temp")
 
 
-def model_vitals(cfg: E.EpisodeConfig) -> list[str]:
-    return [v for v in cfg.vital_types or MODEL_VITALS if v != E.O2_TYPE]
+def model_vitals(t: Tables, ecfg: E.EpisodeConfig) -> list[str]:
+    """Types of the numeric vital signs among the readings: each becomes a feature.
 
+    There is one type per kind of measurement, so the list stays short at any number of readings."""
+    def found() -> list[str]:
+        tiled = E.tiled_vitals(t, ecfg).where(F.col("type") != E.O2_TYPE)
+        return sorted(r.type for r in tiled.select("type").distinct().collect())
+    return t.derived(("model_vitals", ecfg.vital_types), found)
 
-def vital_columns(cfg: E.EpisodeConfig) -> list[str]:
-    return [f"vital_{v}" for v in model_vitals(cfg)]
+
+def vital_column(name: str) -> str:
+    """A feature's column name; a dot would be read as a field of a struct."""
+    return "vital_" + name.replace(".", "_")
 
 
 def lowest_vital_deciles(t: Tables, ecfg: E.EpisodeConfig) -> DataFrame:
     """Per stay, the lowest decile each numeric vital reached in any period, one column per vital."""
-    tv = E.tiled_vitals(t, ecfg).where(F.col("type") != E.O2_TYPE)
-    per_period = E.lowest_tile(tv, ["StudyID", "EncounterID", "type", "period"], "value_group", "decile")
-    types = model_vitals(ecfg)
-    # The pivot values are the configured vital types, so no extra pass finds them.
-    wide = (per_period.groupBy(F.col("StudyID").alias("patient_id"), F.col("EncounterID").alias("encounter_id"))
-            .pivot("type", types).agg(F.min("decile")))
-    return wide.select(*KEYS, *[F.col(v).alias(f"vital_{v}") for v in types])
+    tv = E.tiled_vitals(t, ecfg)
+    lowest = [F.min(F.when(F.col("type") == v, F.col("value_group"))).alias(vital_column(v)) for v in model_vitals(t, ecfg)]
+    keys = [F.col("StudyID").alias("patient_id"), F.col("EncounterID").alias("encounter_id")]
+    return tv.groupBy(*keys).agg(*lowest) if lowest else tv.select(*keys).distinct()
 
 
 def stay_samples(t: Tables, ecfg: E.EpisodeConfig | None = None) -> DataFrame:
@@ -74,17 +76,17 @@ def stay_samples(t: Tables, ecfg: E.EpisodeConfig | None = None) -> DataFrame:
     ids = E.numbered_stays(t, ecfg).select(*KEYS, F.col("id").alias("idx"))
     vit = lowest_vital_deciles(t, ecfg)
     s = merged.join(ids, KEYS, "inner").join(vit, KEYS, "left")
-    cols = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NUMERIC + vital_columns(ecfg)]
+    cols = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NUMERIC + [vital_column(v) for v in model_vitals(t, ecfg)]]
     return s.select(
         "idx", *KEYS, F.col(TARGET).cast("int").alias(TARGET), *cols,
         F.transform("service_ids", lambda x: F.concat(F.lit("service:"), x.cast("string"))).alias("service_tokens"),
         F.transform("ma_ids", lambda x: F.concat(F.lit("arrival:"), x.cast("string"))).alias("arrival_tokens"))
 
 
-def feature_spec(variant: str, ecfg: E.EpisodeConfig) -> md.FeatureSpec:
+def feature_spec(variant: str, samples: DataFrame) -> md.FeatureSpec:
     if variant not in VARIANTS:
         raise ValueError(f"unknown feature set {variant!r}; choose from {VARIANTS}")
-    vit = vital_columns(ecfg) if variant == "stays_and_vitals" else []
+    vit = [c for c in samples.columns if c.startswith("vital_")] if variant == "stays_and_vitals" else []
     return md.FeatureSpec(numeric=NUMERIC + vit, binned=list(BINNED), tokens=list(TOKENS))
 
 
@@ -111,7 +113,7 @@ def fit_and_save(spark: SparkSession, root: str, cfg: ReadmissionConfig | None =
     split_samples(stay_samples(t, ecfg), cfg).write.parquet(f"{path}/samples")
     samples = spark.read.parquet(f"{path}/samples")
     train = samples.where(F.col("split") == cfg.split_names[0])
-    model = md.fit_classifier(train, feature_spec(cfg.variant, ecfg), TARGET, cfg.params)
+    model = md.fit_classifier(train, feature_spec(cfg.variant, samples), TARGET, cfg.params)
     meta = {"dataset": root, "samples": f"{path}/samples", "variant": cfg.variant, "params": asdict(cfg.params), "seed": cfg.seed,
             "fractions": list(cfg.fractions), "target": TARGET}
     md.save_model(model, path, meta)
@@ -143,12 +145,12 @@ def tuning_trials(spark: SparkSession, root: str, n: int = 15, seed: int = 7,
     valid = samples.where(F.col("split") == "validation")
     rows = []
     for trial in md.random_trials(n, list(VARIANTS), seed):
-        model = md.fit_classifier(train, feature_spec(trial.variant, ecfg), TARGET, trial.params)
+        model = md.fit_classifier(train, feature_spec(trial.variant, samples), TARGET, trial.params)
         m = md.classification_metrics(md.score(model, valid, ["split"], label=TARGET)).first()
         rows.append((trial.number, trial.variant, md.params_json(trial.params), float(m["loss"]), float(m["f1"])))
     best = min(rows, key=lambda r: (r[3], r[0]))
     trial = next(x for x in md.random_trials(n, list(VARIANTS), seed) if x.number == best[0])
-    model = md.fit_classifier(train, feature_spec(trial.variant, ecfg), TARGET, trial.params)
+    model = md.fit_classifier(train, feature_spec(trial.variant, samples), TARGET, trial.params)
     test = md.classification_metrics(md.score(model, samples.where(F.col("split") == "test"), ["split"],
                                               label=TARGET)).first()
     out = [(r[0], r[1], r[2], r[3], r[4], r[0] == best[0],

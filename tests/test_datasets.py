@@ -229,3 +229,12 @@ def test_text_extracts_come_back_unchanged(spark, tmp_path):
     good, bad = load_delimited(spark, str(tmp_path / "b.txt"), df.schema, str(tmp_path / "stored"))
     assert sorted(map(tuple, good.collect())) == [(1, "a", "b"), (3, None, "")]
     assert sorted(r.line for r in bad.collect()) == ["2|c", "x|d|e"]
+
+
+def test_a_new_vital_sign_becomes_a_feature_of_the_model(spark, tables):
+    # The sign and its readings are made up for this test.
+    pulse = tables["vitals"].where("VitalType = 'Pulse'")
+    t = tables.replaced(vitals=tables["vitals"].unionByName(pulse.withColumn("VitalType", F.lit("Lactate 2.0"))))
+    samples = R.stay_samples(t)
+    assert "vital_Lactate 2_0" in R.feature_spec("stays_and_vitals", samples).numeric
+    assert samples.where(F.col("`vital_Lactate 2_0`") != F.col("vital_Pulse")).count() == 0 < samples.where("vital_Pulse > 0").count()
