@@ -76,3 +76,30 @@ def episode_ordinal(episodes: DataFrame, entity: str = "patient_id", start: str
     """Running count of an entity's episodes by start time; equal starts share the higher number."""
     w = Window.partitionBy(entity).orderBy(start).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return episodes.withColumn(out_col, F.count(F.lit(1)).over(w))
+
+
+def neighbour_stays(stays: DataFrame, patient: str = "patient_id", stay: str = "encounter_id") -> DataFrame:
+    """Add the patient's next admission at or after each discharge and the latest discharge at or before each
+    admission (``next_admitted``, ``last_discharged``), NULL if there is none. The stay itself does not count.
+
+    Admissions and discharges are stacked in time order, so each patient's stays pass once as running extremes
+    instead of being joined with each other. A stay can only meet itself if it has no length; then the one
+    beyond it in the same order is taken.
+    """
+    def nearest(event: str, at: str, *, later: bool, out: str) -> DataFrame:
+        order = [F.col(event).asc(), F.col(stay).asc()] if later else [F.col(event).desc(), F.col(stay).desc()]
+        known = stays.where(F.col(event).isNotNull()).select(
+            patient, stay, F.col(event).alias("_t"), F.lead(event).over(Window.partitionBy(patient).orderBy(*order)).alias("_beyond"))
+        found = known.select(patient, "_t", F.lit(0).alias("_asks"), F.struct("_t", stay, "_beyond").alias("_found"), F.lit(None).cast("long").alias(stay))
+        asked = stays.where(F.col(at).isNotNull()).select(
+            patient, F.col(at).alias("_t"), F.lit(1).alias("_asks"), F.lit(None).cast(found.schema["_found"].dataType).alias("_found"), stay)
+        time = F.col("_t").desc() if later else F.col("_t").asc()
+        so_far = Window.partitionBy(patient).orderBy(time, "_asks").rowsBetween(Window.unboundedPreceding, 0)
+        best = (F.min if later else F.max)("_found").over(so_far)
+        own = F.col("_best")[stay] == F.col(stay)
+        return (found.unionByName(asked).withColumn("_best", best).where("_asks = 1")
+                .select(patient, stay, F.when(own, F.col("_best._beyond")).otherwise(F.col("_best._t")).alias(out)))
+
+    keys = [patient, stay]
+    return (stays.join(nearest("admitted", "discharged", later=True, out="next_admitted"), keys, "left")
+            .join(nearest("discharged", "admitted", later=False, out="last_discharged"), keys, "left"))

@@ -6,7 +6,7 @@ array functions inside the JVM, never by a per-row Python loop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronoseq.operators.joins import small_side
@@ -46,18 +46,30 @@ def valued_matrix(bags: DataFrame, keys: list[str], *, step: str, ids: str, valu
     return g.where(F.col("value") != 0).withColumn("width", F.lit(width))
 
 
+def dense_steps(periods, tokens, length) -> Column:
+    """One token list for each of ``length`` steps from sorted, distinct periods (0 or later) and their token
+    lists: ``[]`` where a step has none. Gaps are filled between neighbours, so the work grows with the result."""
+    p, t, n = (F.col(c) if isinstance(c, str) else c for c in (periods, tokens, length))
+    none = F.array().cast("array<int>")
+    until = lambda i: F.coalesce(F.get(p, i + 1), n) - F.get(p, i) - 1
+    filled = F.flatten(F.transform(t, lambda x, i: F.concat(F.array(x), F.array_repeat(none, until(i)))))
+    return F.concat(F.array_repeat(none, F.coalesce(F.get(p, F.lit(0)), n)), filled)
+
+
 def period_matrix(samples: DataFrame, keys: list[str], *, width: int, periods: str = "periods",
                   tokens: str = "dynamic_features", duration: str = "duration") -> DataFrame:
-    """Cells of each sample's (duration + 1) x width multi-hot matrix. Period -1 (events just before
-    the rounded admission hour) is folded into step 0; periods beyond the duration are dropped."""
-    steps = (F.coalesce(F.col(duration), F.lit(0)) + 1).cast("int")
-    z = samples.select(*keys, steps.alias("steps"),
-                       F.inline(F.arrays_zip(F.col(periods).alias("_p"), F.col(tokens).alias("_t"))))
-    cells = z.select(*keys, "steps", F.greatest(F.col("_p"), F.lit(0)).alias("step"),
-                     F.explode("_t").alias("_id"))
-    cells = cells.where(F.col("step") < F.col("steps")).select(
-        *keys, "steps", "step", (F.col("_id") - 1).cast("int").alias("column")).distinct()
-    return cells.withColumn("value", F.lit(1.0)).withColumn("width", F.lit(width))
+    """Each sample's (duration + 1) x width multi-hot matrix as one sparse value per row of ``samples``.
+
+    ``matrix`` holds ``rows``, ``columns`` and ``ones``: for every row, periods without tokens included, the
+    columns that are 1, counted from 0. Period -1 (events just before the rounded admission hour) is
+    folded into row 0; periods beyond the duration are dropped."""
+    rows = (F.coalesce(F.col(duration), F.lit(0)) + 1).cast("int")
+    steps = F.filter(F.arrays_zip(F.col(periods).alias("p"), F.col(tokens).alias("t")), lambda s: s["p"].between(1, rows - 1))
+    first = F.filter(F.arrays_zip(F.col(periods).alias("p"), F.col(tokens).alias("t")), lambda s: s["p"] <= 0)
+    folded = F.array_sort(F.array_distinct(F.flatten(first["t"])))
+    ones = F.transform(dense_steps(F.concat(F.array(F.lit(0)), steps["p"]), F.concat(F.array(folded), steps["t"]), rows),
+                       lambda ids: F.transform(ids, lambda i: i - 1))
+    return samples.select(*keys, F.struct(rows.alias("rows"), F.lit(width).alias("columns"), ones.alias("ones")).alias("matrix"))
 
 
 def pad_and_mask(samples: DataFrame, *, length: str, batch: str, mask_col: str = "mask") -> DataFrame:

@@ -114,25 +114,26 @@ def moment_vocab(values: DataFrame, *, code: str, value: str, entity: str) -> Da
         F.countDistinct(entity).alias("subjects_count"))
 
 
-def merge_vocab(vocab: DataFrame, delta: DataFrame, *, keys: list[str], counts: list[str],
-                id_col: str = "id", order_by: list[str] | None = None) -> DataFrame:
-    """Upsert: an existing entry keeps its id and adds the delta's counts; new entries get ids after
-    the current maximum, in ``order_by`` order (default: the keys).
-
-    Adding distinct counts is exact only when the batches share no entity.
+def merge_vocab(vocab: DataFrame, delta: DataFrame, *, keys: list[str], counts: list[str], keep: tuple = (),
+                id_col: str = "id", order_by: list | None = None) -> DataFrame:
+    """Upsert: an existing entry keeps its id and its ``keep`` columns (bounds, say) and adds the delta's
+    counts; new entries bring their own and get ids after the current maximum, in ``order_by`` order
+    (default: the keys). NULLs in keys are equal.
+
+    Both sides are stacked and grouped, which needs one shuffle and no join. Adding distinct counts is exact
+    only when the batches share no entity.
     """
-    order_by = order_by or keys
     top = vocab.select(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
-    old = vocab.select(*keys, id_col, *[F.col(c).alias(f"_o_{c}") for c in counts])
-    new = delta.select(*keys, *[F.col(c).alias(f"_n_{c}") for c in counts])
-    both = old.join(new, keys, "full_outer")
-    added = both.where(F.col(id_col).isNull()).drop(id_col)
-    fresh = dense_ids(added, order_by, id_col="_rn").withColumn(id_col, (F.col("_rn") + top).cast("long")).drop("_rn")
-    kept = both.where(F.col(id_col).isNotNull())
-    out = kept.unionByName(fresh)
-    for c in counts:
-        out = out.withColumn(c, F.coalesce(F.col(f"_o_{c}"), F.lit(0)) + F.coalesce(F.col(f"_n_{c}"), F.lit(0)))
-    return out.select(F.col(id_col).cast("int").alias(id_col), *keys, *counts)
+    columns = [*keys, *keep, *counts]
+    both = vocab.select(F.col(id_col).cast("long").alias(id_col), *columns).unionByName(
+        delta.select(F.lit(None).cast("long").alias(id_col), *columns))
+    first = [F.max_by(F.struct(*keep), F.col(id_col).isNotNull()).alias("_kept")] if keep else []
+    merged = both.groupBy(*keys).agg(F.max(id_col).alias(id_col), *first, *[F.sum(c).alias(c) for c in counts])
+    merged = merged.select(id_col, *keys, *[F.col(f"_kept.{c}").alias(c) for c in keep], *counts)
+    fresh = dense_ids(merged.where(F.col(id_col).isNull()).drop(id_col), order_by or keys, id_col="_rn")
+    fresh = fresh.withColumn(id_col, F.col("_rn") + top).drop("_rn")
+    out = merged.where(F.col(id_col).isNotNull()).unionByName(fresh)
+    return out.withColumn(id_col, F.col(id_col).cast("int"))
 
 
 def combine_vocabs(parts: list[DataFrame], order_by: list[str], *, id_col: str = "id",

@@ -22,6 +22,7 @@ from chronoseq.operators import sequences as sq
 from chronoseq.operators import vocab as vc
 from chronoseq.operators.joins import asof_bin_lookup, describe_codes, events_in_episode, map_categories, small_side
 from chronoseq.operators.ranking import dense_ids, key_ids, quantile_tiles
+from chronoseq.operators.tensors import dense_steps, pad_and_mask
 from chronoseq.sources.bundle import DatasetBundle, store_dataset
 from chronoseq.sources.tables import Tables
 
@@ -454,6 +455,22 @@ def build_episode_dataset(t: Tables, cfg: EpisodeConfig | None = None) -> Datase
     return DatasetBundle(data.drop("in_30"), target, svocab, dvocab)
 
 
+def padded_batches(t: Tables, cfg: EpisodeConfig | None = None, size: int = 32) -> DataFrame:
+    """Stays with any token as a model reads them: in batches of ``size`` by admission, one token list per period
+    up to the batch's longest stay, and a mask of the stay's own periods. Period -1 counts as 0."""
+    cfg = cfg or EpisodeConfig()
+    parts = dynamic_parts(t, cfg)
+    vocab = dynamic_vocab(parts).checkpoint(eager=True)
+    tokens = dynamic_tokens(parts, vocab).withColumn("period", F.greatest("period", F.lit(0)))
+    stays = ep.consolidate_episodes(conformed_stays(t)).select(
+        *KEYS, "admitted", F.col("in_30").cast("int").alias("target"),
+        (duration_periods("admitted", "discharged", cfg.aggregation_hours) + 1).cast("int").alias("length"))
+    samples = sq.sparse_sequences(tokens, KEYS, period="period", token="value").join(stays, KEYS).checkpoint(eager=True)
+    numbered = key_ids(samples, KEYS, ["admitted"] + KEYS).withColumn("batch", F.floor((F.col("idx") - 1) / size).cast("long"))
+    return pad_and_mask(numbered, length="length", batch="batch").select(
+        "idx", *KEYS, "batch", "target", "length", dense_steps("periods", "dynamic_features", "padded").alias("steps"), "mask")
+
+
 def event_stack(t: Tables) -> DataFrame:
     """All in-stay events of the five sources in one long table with a source tag.
 
@@ -487,6 +504,20 @@ def stay_durations(t: Tables, cfg: EpisodeConfig | None = None) -> DataFrame:
                                     duration_periods("admitted", "discharged", cfg.aggregation_hours).alias("duration"))
 
 
+def label_audit(t: Tables, days: int = 30) -> DataFrame:
+    """Per stay, the readmission label and the days since the last stay as the stays themselves give them,
+    beside the delivered ones."""
+    stays = conformed_stays(t).groupBy(*KEYS).agg(
+        F.min("admitted").alias("admitted"), F.max("discharged").alias("discharged"), F.max("in_30").cast("int").alias("delivered"),
+        F.max("days_from_last").alias("delivered_days"))
+    s = ep.neighbour_stays(stays)
+    soon = F.col("next_admitted") <= F.col("discharged") + F.make_dt_interval(F.lit(days))
+    readmitted = F.when(F.col("discharged").isNotNull(), F.coalesce(soon, F.lit(False)).cast("int"))
+    since = F.timestamp_diff("MICROSECOND", F.col("last_discharged"), F.col("admitted")) / F.lit(86400e6)
+    return s.select(*KEYS, "next_admitted", readmitted.alias("readmitted"), "delivered", (readmitted == F.col("delivered")).alias("agrees"),
+                    since.alias("days_since_last"), "delivered_days")
+
+
 # ---------------------------------------------------------------- stays after a cut-off date
 
 def stays_by_admission(t: Tables, cut: str) -> tuple[Tables, Tables]:

@@ -438,7 +438,7 @@ def dataset_dims(spark: SparkSession, root: str) -> DataFrame:
 
 
 def episode_period_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Non-zero cells of each stay's (duration + 1) x width multi-hot period matrix."""
+    """Each stay's (duration + 1) x width multi-hot period matrix, periods without events included."""
     from chronoseq.operators.tensors import period_matrix
     b = _bundle(spark, root)
     width = int(b.dynamic_vocab.agg(F.max("id")).first()[0] or 0)
@@ -566,3 +566,23 @@ def episode_encode_new_stays(spark: SparkSession, root: str, cut: str = "2023-01
     out = new_output_dir(spark, "past-vocabulary")
     E.bin_vocab(past).write.parquet(out)
     return E.encode_events(new, spark.read.parquet(out))
+
+
+def episode_padded_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Every stay as a dense period sequence, padded and masked per batch of 32."""
+    return E.padded_batches(Tables(spark, root))
+
+
+def readmission_label_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Check the delivered readmission label and days since the last stay against the stays."""
+    return E.label_audit(Tables(spark, root))
+
+
+READMISSION_LABEL_AUDIT_SQL = """WITH b AS (
+  SELECT StudyID AS p, PatientEncounterID AS e, min(HospitalAdmitDTS) AS a, max(HospitalDischargeDTS) AS d,
+    max(Within30) AS delivered, max(DaysFromLastHospitalization) AS delivered_days FROM stays GROUP BY 1, 2),
+n AS (SELECT b.*, (SELECT min(o.a) FROM b o WHERE o.p = b.p AND o.e <> b.e AND o.a >= b.d) AS next_admitted,
+    (SELECT max(o.d) FROM b o WHERE o.p = b.p AND o.e <> b.e AND o.d <= b.a) AS last FROM b),
+r AS (SELECT *, CASE WHEN d IS NULL THEN NULL WHEN next_admitted <= d + INTERVAL 30 DAY THEN 1 ELSE 0 END AS readmitted FROM n)
+SELECT p AS patient_id, e AS encounter_id, next_admitted, readmitted, delivered, readmitted = delivered AS agrees,
+  (epoch_us(a) - epoch_us(last)) / 86400e6 AS days_since_last, delivered_days FROM r"""

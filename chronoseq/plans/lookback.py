@@ -364,3 +364,22 @@ def tokens_per_sample(bundle: DatasetBundle, types: tuple = ("diagnoses", "proce
         *[F.sum(F.when(F.col("type") == k, F.col("count"))).alias(k) for k in types])
     return bundle.target.join(kinds, "idx", "left").select(
         "idx", F.col("id").alias(SUBJECT), "a1_greater_7", *[F.coalesce(k, F.lit(0)).cast("long").alias(k) for k in types])
+
+
+def code_outcomes(bundle: DatasetBundle) -> DataFrame:
+    """Per coded token of a bundle: its description and how many samples of each class have it, as counts and as
+    shares of the class. Tokens that no sample has are included."""
+    tokens = bundle.data.select("idx", F.explode(F.array_distinct(F.flatten("dynamic_data"))).alias("id"))
+    is_1 = F.col("a1_greater_7") == 1
+    is_0 = F.col("a1_greater_7") == 0
+    counts = tokens.join(bundle.target.select("idx", "a1_greater_7"), "idx").groupBy("id").agg(
+        F.count_if(is_1).alias("samples_1"), F.count_if(is_0).alias("samples_0"))
+    size = lambda which: bundle.target.select(F.nullif(F.count_if(which), F.lit(0)).cast("double")).scalar()
+    words = bundle.code_dictionary.groupBy(F.concat("code", F.lit("_"), "type").alias("code")).agg(F.min("description").alias("description"))
+    codes = bundle.dynamic_vocab.where(F.col("type").isin(list(CODED))).select("id", F.col("type").alias("source"), "code")
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    out = codes.join(counts, "id", "left").join(words, "code", "left").select(
+        "source", "code", F.coalesce("description", F.lit("none")).alias("description"),
+        count("samples_1").alias("samples_1"), count("samples_0").alias("samples_0"))
+    out = out.withColumns({"share_1": F.col("samples_1") / size(is_1), "share_0": F.col("samples_0") / size(is_0)})
+    return out.withColumn("share_diff", F.col("share_1") - F.col("share_0"))

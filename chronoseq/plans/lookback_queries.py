@@ -6,15 +6,21 @@ views under their table names; the tests compare each query with its statement.
 
 from __future__ import annotations
 
+from functools import reduce
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoseq.operators import sequences as sq
 from chronoseq.operators import tensors as tn
 from chronoseq.operators import vocab as vc
+from chronoseq.operators.model import decide
+from chronoseq.operators.recurrent import score_recurrent
 from chronoseq.plans import lookback as L
 from chronoseq.session import new_output_dir
-from chronoseq.sources.bundle import DatasetBundle, read_dataset, write_dataset
+from chronoseq.sources.bundle import DatasetBundle, materialize, read_dataset, write_dataset
+from chronoseq.sources.settings import read_settings
 from chronoseq.sources.tables import Tables
 
 DAY_US = 86_400_000_000
@@ -513,3 +519,49 @@ LOOKBACK_COHORT_FLOW_SQL = f"WITH {_ROLLUP},\n" + ",\n".join(
   count(DISTINCT StudyID) FILTER (WHERE StudyID IN (SELECT StudyID FROM outcomes WHERE A1cGreaterThan7 = 1)) AS positives,
   (SELECT count(DISTINCT StudyID) FROM s{max(k - 1, 0)}) - count(DISTINCT StudyID) AS lost FROM s{k}"""
         for k, name in enumerate(L.FLOW_STEPS)))
+
+
+NETWORK_VIEW = "lookback_network_predictions"
+
+
+def lookback_network_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Score every sample with the delivered sequence network; the predictions are kept as a named table."""
+    t, cfg = Tables(spark, root), L.LookbackConfig(use_labs=False, lab_mode="none", name="network")
+    samples = _written(spark, t, cfg).target.select("idx", F.col("id").alias("StudyID"), F.col("a1_greater_7").alias("target"))
+    codes = [L.in_window(t, s, cfg).select("StudyID", "month", F.col("CodeWithType").alias("code")) for s in L.CODED]
+    scored = score_recurrent(samples, codes[0].unionByName(codes[1]), t["network_weights"], key="StudyID", months=cfg.months)
+    out = decide(scored).select("idx", "target", "prediction", "logit", "result", "res")
+    return materialize(out, NETWORK_VIEW, new_output_dir(spark, NETWORK_VIEW))
+
+
+def lookback_code_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What each code token of every configured dataset means, and how often samples of either class carry it.
+
+    The datasets are those of ``lookback_datasets.yaml``. Each is written as a bundle and read back."""
+    configs = read_settings(str(Path(__file__).with_name("lookback_datasets.yaml")), L.LookbackConfig)
+    bundles = L.build_lookback_datasets(Tables(spark, root), configs, new_output_dir(spark, "code-outcomes"))
+    parts = [L.code_outcomes(b).select(F.lit(name).alias("dataset"), "*") for name, b in bundles.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _code_outcomes_sql(name: str, diagnoses: float, procedures: float, months: int) -> str:
+    """One dataset's part, from the statements of the cohort, targets and bags with its settings."""
+    def set_to(sql: str) -> str:
+        return (sql.replace("DOUBLE * 0.04", f"DOUBLE * {diagnoses}").replace("DOUBLE * 0.05", f"DOUBLE * {procedures}")
+                .replace(f"AND {1080 * DAY_US}", f"AND {30 * months * DAY_US}").replace("BETWEEN 1 AND 36", f"BETWEEN 1 AND {months}"))
+    return set_to(f"""SELECT * FROM (WITH {_COHORT},
+  s AS ({LOOKBACK_DATASET_TARGETS_SQL}),
+  n AS (SELECT count(*) FILTER (a1_greater_7 = 1) AS n1, count(*) FILTER (a1_greater_7 = 0) AS n0 FROM s),
+  v AS (SELECT 'diagnoses' AS source, code FROM dx_codes UNION ALL SELECT 'procedures', code FROM px_codes),
+  e AS (SELECT DISTINCT 'diagnoses' AS source, CodeWithType AS code, StudyID FROM dxw WHERE month BETWEEN 1 AND 36
+    UNION SELECT DISTINCT 'procedures', CodeWithType, StudyID FROM pxw WHERE month BETWEEN 1 AND 36),
+  c AS (SELECT v.source, v.code, count(*) FILTER (s.a1_greater_7 = 1) AS samples_1, count(*) FILTER (s.a1_greater_7 = 0) AS samples_0
+    FROM v LEFT JOIN e ON e.source = v.source AND e.code = v.code LEFT JOIN s ON s.StudyID = e.StudyID GROUP BY 1, 2)
+SELECT '{name}' AS dataset, source, code,
+  coalesce((SELECT min(description) FROM code_dictionary d WHERE d.code || '_' || d.type = c.code), 'none') AS description,
+  samples_1, samples_0, samples_1 / nullif(n1, 0) AS share_1, samples_0 / nullif(n0, 0) AS share_0,
+  samples_1 / nullif(n1, 0) - samples_0 / nullif(n0, 0) AS share_diff FROM c, n)""")
+
+
+LOOKBACK_CODE_OUTCOMES_SQL = "\nUNION ALL\n".join(
+    _code_outcomes_sql(*s) for s in (("shipped", 0.01, 0.01, 36), ("strict", 0.04, 0.05, 36), ("year", 0.04, 0.05, 12)))

@@ -3,41 +3,59 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("data", "target", "static_vocab", "dynamic_vocab")
+DICTIONARY = "code_dictionary"
 
 
 @dataclass
 class DatasetBundle:
+    """The tables of one dataset, and where there is one the dictionary that describes its codes."""
     data: DataFrame
     target: DataFrame
     static_vocab: DataFrame
     dynamic_vocab: DataFrame
+    code_dictionary: DataFrame | None = None
 
 
 def write_dataset(bundle: DatasetBundle, path: str, sort_key: str = "idx", mode: str = "errorifexists") -> None:
-    """Write the bundle as four Parquet folders; data and target are range-partitioned and sorted by
-    ``sort_key`` so readers can fetch samples by position and prune files by ``idx`` statistics."""
-    for name in TABLES:
+    """Write each table of the bundle as a Parquet folder; data and target are range-partitioned and sorted by
+    ``sort_key`` so readers can fetch samples by position and prune files by ``idx`` statistics.
+
+    A manifest that names the tables is written last. It publishes them all at once: without it the bundle
+    cannot be read, so a job that was cut off leaves nothing that looks complete."""
+    base, spark = path.rstrip("/"), bundle.data.sparkSession
+    names = [n for n in (*TABLES, DICTIONARY) if getattr(bundle, n) is not None]
+    for name in names:
         df = getattr(bundle, name)
         if sort_key in df.columns:
             df = df.repartitionByRange(sort_key).sortWithinPartitions(sort_key)
-        df.write.mode(mode).parquet(f"{path.rstrip('/')}/{name}")
+        df.write.mode(mode).parquet(f"{base}/{name}")
+    spark.createDataFrame([(json.dumps({"tables": names}),)], "manifest string").coalesce(1).write.mode(mode).text(f"{base}/manifest")
 
 
 def read_dataset(spark: SparkSession, path: str) -> DatasetBundle:
-    return DatasetBundle(*[spark.read.parquet(f"{path.rstrip('/')}/{n}") for n in TABLES])
+    """All tables that the bundle's manifest names, the code dictionary included; a bundle without one is refused."""
+    base = path.rstrip("/")
+    try:
+        manifest = spark.read.text(f"{base}/manifest").first()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        manifest = None
+    if manifest is None:
+        raise ValueError(f"{path} holds no complete dataset: its manifest is missing")
+    return DatasetBundle(**{n: spark.read.parquet(f"{base}/{n}") for n in json.loads(manifest[0])["tables"]})
 
 
 def store_dataset(bundle: DatasetBundle, path: str, dictionary: DataFrame | None = None) -> DatasetBundle:
-    """Write a bundle, with the dictionary that describes its codes, and read the bundle back."""
-    write_dataset(bundle, path)
-    if dictionary is not None:
-        dictionary.write.parquet(f"{path}/code_dictionary")
-    return read_dataset(dictionary.sparkSession if dictionary is not None else bundle.data.sparkSession, path)
+    """Write a bundle, with the dictionary that describes its codes, and read it back."""
+    write_dataset(replace(bundle, code_dictionary=dictionary) if dictionary is not None else bundle, path)
+    return read_dataset(bundle.data.sparkSession, path)
 
 
 def export_reports(reports: DataFrame, path: str, mode: str = "errorifexists") -> None:

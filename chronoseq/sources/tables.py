@@ -34,6 +34,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "px_history": _schema(("StudyID", _S), ("Date", _TS), ("IndexDate", _TS), ("Code", _S), ("Code_Type", _S),
                           ("CodeWithType", _S)),
     "lab_history": _schema(("StudyID", _S), ("Date", _TS), ("Code", _S), ("Result", _S), ("Source", _S)),
+    "index_visits": _schema(("StudyID", _S), ("IndexDate", _TS), ("InitialA1c", _D), ("A1cGreaterThan7", _I)),
+    "history_feed": _schema(("Delivered", _TS), ("StudyID", _S), ("Date", _TS), ("Kind", _S), ("Code", _S), ("Result", _S)),
     "stays": _schema(
         ("StudyID", _S), ("PatientEncounterID", _L), ("HospitalAdmitDTS", _TS), ("HospitalDischargeDTS", _TS),
         ("HospitalServiceCD", _I), ("HospitalServiceDSC", _S), ("DischargeCategory", _S), ("MeansOfArrivalCD", _I),
@@ -52,6 +54,7 @@ SCHEMAS: dict[str, T.StructType] = {
                                 ("PharmaceuticalSubclassCD", _S), ("PharmaceuticalSubclassDSC", _S)),
     "device_map": _schema(("description", _S), ("category", _S)),
     "code_dictionary": _schema(("type", _S), ("code", _S), ("description", _S)),
+    "network_weights": _schema(("source", _S), ("target", _S), ("weight", _D)),
 }
 
 

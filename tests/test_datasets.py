@@ -14,7 +14,7 @@ from chronoseq.plans import lookback as L
 from chronoseq.plans import lookback_queries as lq
 from chronoseq.plans import readmission as R
 from chronoseq.plans import readmission_queries as rq
-from chronoseq.sources.bundle import DatasetBundle, read_dataset, write_dataset
+from chronoseq.sources.bundle import DatasetBundle, read_dataset, store_dataset, write_dataset
 from chronoseq.sources.delimited import load_delimited, read_delimited, write_delimited
 from chronoseq.sources.tables import Tables
 from oracle import duck
@@ -81,7 +81,11 @@ def test_queries_on_the_episode_bundle(spark, monkeypatch, odd, bundle, frames):
     cells = eq.episode_period_matrix(spark, odd).toPandas()
     want = {(r.idx, max(p, 0), i - 1) for r in data.itertuples() for p, ids in zip(r.periods, r.dynamic_features) for i in ids
             if max(p, 0) <= (0 if pd.isna(r.duration) else r.duration)}
-    assert set(cells[["idx", "step", "column"]].itertuples(index=False, name=None)) == want and set(cells.width) == {width}
+    matrix = {r.idx: r.matrix.asDict() for r in cells.itertuples()}
+    assert len(cells) == len(data) and {m["columns"] for m in matrix.values()} == {width}
+    assert {(idx, step, c) for idx, m in matrix.items() for step, row in enumerate(m["ones"]) for c in row} == want
+    rows = {r.idx: 1 + (0 if pd.isna(r.duration) else r.duration) for r in data.itertuples()}
+    assert {i: m["rows"] for i, m in matrix.items()} == {i: len(m["ones"]) for i, m in matrix.items()} == rows
     preview = eq.sample_preview(spark, odd).toPandas()
     assert preview.idx.tolist() == list(range(1, 11))
     first = data[data.idx <= 10].sort_values("idx")
@@ -238,3 +242,23 @@ def test_a_new_vital_sign_becomes_a_feature_of_the_model(spark, tables):
     samples = R.stay_samples(t)
     assert "vital_Lactate 2_0" in R.feature_spec("stays_and_vitals", samples).numeric
     assert samples.where(F.col("`vital_Lactate 2_0`") != F.col("vital_Pulse")).count() == 0 < samples.where("vital_Pulse > 0").count()
+
+
+def test_padded_batches_hold_each_stay_step_by_step(spark, odd, frames):
+    got = eq.episode_padded_batches(spark, odd).toPandas().set_index(["patient_id", "encounter_id"])
+    assert sorted(got.idx) == list(range(1, len(got) + 1)) and (got.batch == (got.idx - 1) // 32).all()
+    for r in frames.data.itertuples():
+        row, want = got.loc[(r.patient_id, r.encounter_id)], {}
+        for p, ids in zip(r.periods, r.dynamic_features):
+            want[max(p, 0)] = sorted({*want.get(max(p, 0), []), *map(int, ids)})
+        longest = got.length[got.batch == row.batch].max()
+        assert [list(s) for s in row.steps] == [want.get(k, []) for k in range(longest)]
+        assert list(row["mask"]) == [int(k < r.duration + 1) for k in range(longest)]
+
+
+def test_half_written_bundles_are_refused_and_the_dictionary_comes_back(spark, bundle, tables, tmp_path):
+    stored = store_dataset(bundle, str(tmp_path / "whole"), tables["code_dictionary"])
+    assert stored.code_dictionary.count() == tables["code_dictionary"].count()
+    bundle.data.write.parquet(str(tmp_path / "half" / "data"))
+    with pytest.raises(ValueError, match="manifest"):
+        read_dataset(spark, str(tmp_path / "half"))

@@ -102,3 +102,12 @@ def test_derived_stages_are_built_once_per_loaded_tables(spark, sf0001):
     t.derived(("ids", 2), build)
     assert len(calls) == 2
     assert Tables(spark, sf0001).derived(("ids", 1), build) is not first
+
+
+def test_merge_keeps_bounds_and_matches_null_keys(spark):
+    fields = "code string, text string, low double, n long"
+    old = spark.createDataFrame([(1, "A", None, 1.0, 5), (2, "B", "pos", None, 2), (3, None, None, 7.0, 1)], "id int, " + fields)
+    new = spark.createDataFrame([("A", None, 0.5, 4), ("B", None, 3.0, 1), (None, None, 9.0, 2), ("B", "pos", 8.0, 1)], fields)
+    got = vc.merge_vocab(old, new, keys=["code", "text"], keep=("low",), counts=["n"])
+    assert got.columns == ["id", "code", "text", "low", "n"]
+    assert sorted(map(tuple, got.collect())) == [(1, "A", None, 1.0, 9), (2, "B", "pos", None, 3), (3, None, None, 7.0, 3), (4, "B", None, 3.0, 1)]
