@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import math
 import random
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -71,6 +71,20 @@ def fit_classifier(train: DataFrame, spec: FeatureSpec, label: str, params: Clas
     return build_pipeline(spec, label, params).fit(train.withColumn(label, F.col(label).cast("double")))
 
 
+def choose_penalty(train: DataFrame, spec: FeatureSpec, label: str, keys: list[str], penalties: tuple[float, ...],
+                   params: ClassifierParams) -> ClassifierParams:
+    """The parameters with the penalty that has the least loss on a seeded fifth of the training rows, fitted on
+    the others."""
+    held = F.pmod(F.xxhash64(F.lit(params.seed), *keys), F.lit(5)) == 0
+    fit, check = train.where(~held), train.where(held)
+
+    def loss(penalty: float) -> float:
+        model = fit_classifier(fit, spec, label, replace(params, reg_param=penalty))
+        return score(model, check, [], label).agg(F.avg(row_loss())).first()[0] or 0.0
+
+    return replace(params, reg_param=min(penalties, key=loss))
+
+
 def score(model: PipelineModel, samples: DataFrame, keep: list[str], label: str | None = None) -> DataFrame:
     """Raw class scores ``res``, class-1 probability, predicted class (0 on ties), its score ``logit``
     and, when ``label`` is given, ``target`` and whether the prediction is right."""

@@ -332,11 +332,12 @@ def _stay_numeric_bins(t: Tables, cfg: EpisodeConfig) -> DataFrame:
                     bin_label("value_group", "lower_bound", "upper_bound", name="feature").alias("label"))
 
 
-def stay_static_bin_lookup(t: Tables, cfg: EpisodeConfig | None = None) -> DataFrame:
+def stay_static_bin_lookup(t: Tables, cfg: EpisodeConfig | None = None, bins: DataFrame | None = None) -> DataFrame:
+    """Each stay's numbers in their bins, those of the same stays unless others are given."""
     cfg = cfg or EpisodeConfig()
     per_stay = conformed_stays(t).groupBy(*KEYS).agg(*[F.max(c).alias(f) for f, c in NUMERIC_SOURCES.items()])
     m = vc.melt(per_stay, KEYS, {f: f for f in NUMERIC_SOURCES}, feature_col="type")
-    bins = stay_numeric_bins(t, cfg)
+    bins = stay_numeric_bins(t, cfg) if bins is None else bins
     return asof_bin_lookup(m, bins, keys=["type"], value="value", lower="lower_value", tile="value_group",
                            out_col="value_group").select(*KEYS, "type", "value", "value_group")
 

@@ -18,8 +18,9 @@ from chronoseq.operators import vocab as vc
 from chronoseq.operators.model import decide
 from chronoseq.operators.recurrent import score_recurrent
 from chronoseq.plans import lookback as L
+from chronoseq.plans.visits import build_visit_dataset
 from chronoseq.session import new_output_dir
-from chronoseq.sources.bundle import DatasetBundle, materialize, read_dataset, write_dataset
+from chronoseq.sources.bundle import DatasetBundle, materialize, read_dataset, store_dataset, write_dataset
 from chronoseq.sources.settings import read_settings
 from chronoseq.sources.tables import Tables
 
@@ -565,3 +566,38 @@ SELECT '{name}' AS dataset, source, code,
 
 LOOKBACK_CODE_OUTCOMES_SQL = "\nUNION ALL\n".join(
     _code_outcomes_sql(*s) for s in (("shipped", 0.01, 0.01, 36), ("strict", 0.04, 0.05, 36), ("year", 0.04, 0.05, 12)))
+
+
+def lookback_visit_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """The whole job for subjects with several index dates: one encoded sample per visit."""
+    bundle = store_dataset(build_visit_dataset(Tables(spark, root)), new_output_dir(spark, "lookback-visits"))
+    return bundle.data.join(bundle.target, "idx").select("idx", "StudyID", "IndexDate", "a1_greater_7", "dynamic_data")
+
+
+LOOKBACK_VISIT_DATASET_SQL = f"""WITH v AS (SELECT StudyID, IndexDate, max(A1cGreaterThan7) AS y FROM index_visits GROUP BY 1, 2),
+h AS (SELECT v.StudyID, v.IndexDate, f.Kind, f.Code, 12 * (year(v.IndexDate) - year(f.Date)) + month(v.IndexDate) - month(f.Date) AS month,
+    f.Result IS NOT NULL AND Kind = 'labs' AS shown,
+    CASE WHEN Kind = 'labs' AND regexp_matches(trim(f.Result), {_PLAIN}) THEN CAST(trim(f.Result) AS DOUBLE) END AS num
+  FROM v JOIN history_feed f ON f.StudyID = v.StudyID
+  WHERE (epoch_us(v.IndexDate) - epoch_us(f.Date)) BETWEEN {30 * DAY_US} AND {1080 * DAY_US}),
+sup AS (SELECT Kind, Code, bool_or(shown AND num IS NULL) AS has_text FROM h GROUP BY 1, 2
+  HAVING CASE WHEN Kind = 'labs' THEN count(DISTINCT StudyID) > (SELECT count(*) FROM index_visits)::DOUBLE * 0.01
+    ELSE count(DISTINCT StudyID) >= (SELECT count(*) FROM index_visits)::DOUBLE * 0.01 END),
+r AS (SELECT h.*, has_text FROM h JOIN sup ON sup.Kind = h.Kind AND sup.Code = h.Code),
+m AS (SELECT StudyID, IndexDate, month, Code, round(avg(num), 6) AS mean FROM r
+  WHERE Kind = 'labs' AND NOT has_text AND num IS NOT NULL GROUP BY ALL),
+t AS (SELECT *, ntile(10) OVER (PARTITION BY Code ORDER BY mean, StudyID, IndexDate, month) AS tile FROM m),
+b AS (SELECT Code, tile, min(mean) AS low FROM t GROUP BY 1, 2),
+voc AS (SELECT row_number() OVER (ORDER BY part, Code, tile NULLS FIRST) AS id, * FROM (
+  SELECT CASE Kind WHEN 'diagnoses' THEN 0 ELSE 1 END AS part, Kind, Code, NULL AS tile, NULL AS low FROM sup WHERE Kind <> 'labs'
+  UNION ALL SELECT 2, 'labs', Code, tile, low FROM b)),
+tok AS (SELECT r.StudyID, r.IndexDate, r.month, id FROM r JOIN voc ON voc.Kind = r.Kind AND voc.Code = r.Code WHERE r.Kind <> 'labs'
+  UNION ALL SELECT StudyID, IndexDate, month, (SELECT arg_max(id, tile) FROM voc WHERE voc.Kind = 'labs' AND voc.Code = m.Code
+    AND voc.low <= m.mean AND voc.low = (SELECT max(w.low) FROM voc w WHERE w.Kind = 'labs' AND w.Code = m.Code AND w.low <= m.mean)) FROM m),
+lists AS (SELECT StudyID, IndexDate, month, list_sort(list(CAST(id AS INTEGER))) AS ids FROM tok WHERE month BETWEEN 1 AND 36 GROUP BY 1, 2, 3),
+s AS (SELECT StudyID, IndexDate FROM r GROUP BY 1, 2 HAVING count(DISTINCT Kind) = 3),
+grid AS (SELECT s.*, g.month, coalesce(l.ids, []) AS ids FROM s CROSS JOIN (SELECT unnest(range(1, 37)) AS month) g
+  LEFT JOIN lists l ON l.StudyID = s.StudyID AND l.IndexDate = s.IndexDate AND l.month = g.month)
+SELECT row_number() OVER (ORDER BY g.StudyID, g.IndexDate) AS idx, g.StudyID, g.IndexDate, max(v.y) AS a1_greater_7,
+  list(g.ids ORDER BY g.month) AS dynamic_data
+FROM grid g JOIN v ON v.StudyID = g.StudyID AND v.IndexDate = g.IndexDate GROUP BY g.StudyID, g.IndexDate"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from chronoseq.operators import episodes as ep
 from chronoseq.operators import model as md
+from chronoseq.operators.ranking import number_rows, tile_of
 from chronoseq.operators.tensors import split_dataset
 from chronoseq.plans import episode as E
 from chronoseq.session import new_output_dir
@@ -158,3 +159,50 @@ def tuning_trials(spark: SparkSession, root: str, n: int = 15, seed: int = 7,
            for r in rows]
     return spark.createDataFrame(out, "trial int, variant string, params string, validation_loss double, "
                                       "validation_f1 double, chosen boolean, test_loss double, test_f1 double")
+
+
+# ---------------------------------------------------------------- a test on stays admitted after the fit
+
+PENALTIES = (0.001, 0.003, 0.01)
+
+
+def encoded_stays(t: Tables, events: DataFrame, bins: DataFrame) -> DataFrame:
+    """Per stay, its label and two token lists from fitted vocabularies: categories, flags and binned numbers, and
+    the bins and codes that its events reached. A stay without events has an empty list."""
+    cfg = E.EpisodeConfig()
+    merged = ep.consolidate_episodes(E.conformed_stays(t))
+    flags = merged.select(*KEYS, F.explode(F.array(*[F.when(F.col(f) == 1, F.lit(f)) for f in ep.FLAG_FEATURES])).alias("token"))
+    numbers = E.stay_static_bin_lookup(t, cfg, bins).select(*KEYS, F.concat_ws(":", "type", "value_group").alias("token"))
+    categories = E.stay_category_codes(t, cfg).select(*KEYS, F.concat_ws(":", "type", "code").alias("token"))
+    static = flags.where("token IS NOT NULL").unionByName(numbers).unionByName(categories)
+    listed = lambda df, name: df.groupBy(*KEYS).agg(F.array_sort(F.collect_set("token")).alias(name))
+    happened = events.select(*KEYS, F.concat_ws(":", "source", "code", "value_group").alias("token"))
+    filled = [F.coalesce(c, F.array().cast("array<string>")).alias(c) for c in ("static_tokens", "event_tokens")]
+    return (merged.select(*KEYS, F.col(TARGET).cast("int").alias(TARGET)).join(listed(static, "static_tokens"), KEYS, "left")
+            .join(listed(happened, "event_tokens"), KEYS, "left").select(*KEYS, TARGET, *filled))
+
+
+def prospective_test(t: Tables, cut: str, folder: str) -> DataFrame:
+    """Fit on the stays admitted before a date and score those admitted since, as a hospital would before use.
+
+    Vocabulary, bins, penalty and model come from the past stays alone. They are saved together under
+    ``folder``, and the new stays are encoded and scored with what is read back."""
+    spark = t.spark
+    past, new = E.stays_by_admission(t, cut)
+    E.bin_vocab(past).write.parquet(f"{folder}/event_vocab")
+    E.stay_numeric_bins(past).write.parquet(f"{folder}/number_bins")
+    vocab, bins = spark.read.parquet(f"{folder}/event_vocab"), spark.read.parquet(f"{folder}/number_bins")
+    train = encoded_stays(past, E.encode_events(past, vocab), bins).checkpoint(eager=True)
+    spec = md.FeatureSpec(tokens=["static_tokens", "event_tokens"])
+    params = md.choose_penalty(train, spec, TARGET, KEYS, PENALTIES, md.ClassifierParams(min_token_rows=5))
+    md.save_model(md.fit_classifier(train, spec, TARGET, params), f"{folder}/model", {"before": cut, "params": asdict(params)})
+    model, _ = md.load_model(spark, f"{folder}/model")
+    scored = md.score(model, encoded_stays(new, E.encode_events(new, vocab), bins), KEYS, label=TARGET)
+    scored = scored.select(*KEYS, "target", "probability", F.when(F.col("probability") > 0.5, 1).otherwise(0).alias("prediction"))
+    return risk_groups(scored, 10)
+
+
+def risk_groups(scored: DataFrame, groups: int) -> DataFrame:
+    """Number the stays by falling risk and cut them into groups of equal size, 1 with the highest."""
+    ranked, n = number_rows(scored, [F.col("probability").desc(), *KEYS], "_rank", 1)
+    return ranked.withColumn("risk_group", tile_of("_rank", F.lit(n), groups)).drop("_rank")

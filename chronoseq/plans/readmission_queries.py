@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from chronoseq.operators import model as md
 from chronoseq.plans import readmission as R
+from chronoseq.session import new_output_dir
+from chronoseq.sources.tables import Tables
 
 
 def readmission_classifier_fit(spark: SparkSession, root: str) -> DataFrame:
@@ -42,3 +44,8 @@ def model_save_load(spark: SparkSession, root: str) -> DataFrame:
 def classifier_tuning(spark: SparkSession, root: str) -> DataFrame:
     """Fifteen random trials; the chosen one carries its test loss and F1."""
     return R.tuning_trials(spark, root)
+
+
+def readmission_prospective_test(spark: SparkSession, root: str, cut: str = "2023-01-01") -> DataFrame:
+    """Risk of readmission of every stay admitted from a date on, by a model of the stays before it."""
+    return R.prospective_test(Tables(spark, root), cut, new_output_dir(spark, "prospective-test"))

@@ -14,10 +14,11 @@ DICTIONARY = "code_dictionary"
 
 @dataclass
 class DatasetBundle:
-    """The tables of one dataset, and where there is one the dictionary that describes its codes."""
+    """The tables of one dataset, and where there is one the dictionary that describes its codes. A dataset
+    without static tokens has no static vocabulary."""
     data: DataFrame
     target: DataFrame
-    static_vocab: DataFrame
+    static_vocab: DataFrame | None
     dynamic_vocab: DataFrame
     code_dictionary: DataFrame | None = None
 
@@ -49,7 +50,8 @@ def read_dataset(spark: SparkSession, path: str) -> DatasetBundle:
         manifest = None
     if manifest is None:
         raise ValueError(f"{path} holds no complete dataset: its manifest is missing")
-    return DatasetBundle(**{n: spark.read.parquet(f"{base}/{n}") for n in json.loads(manifest[0])["tables"]})
+    tables = {n: spark.read.parquet(f"{base}/{n}") for n in json.loads(manifest[0])["tables"]}
+    return DatasetBundle(**dict.fromkeys(TABLES) | tables)
 
 
 def store_dataset(bundle: DatasetBundle, path: str, dictionary: DataFrame | None = None) -> DatasetBundle:

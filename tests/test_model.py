@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,3 +140,16 @@ def test_lookback_lab_grid_and_static_distribution_count_the_top_held_out_cases(
     flag = stat[stat.type == "female"]
     assert flag.count_0.sum() <= (top.target == 0).sum() and flag.count_1.sum() <= (top.target == 1).sum()
     assert flag.count_0.sum() + flag.count_1.sum() > 0
+
+
+def test_labels_of_new_stays_do_not_change_their_risk(spark, sf0001, tmp_path):
+    from chronoseq.plans import readmission as R
+    from chronoseq.sources.tables import Tables
+    t, cut = Tables(spark, sf0001), "2023-01-01"
+    turned = F.when(F.col("HospitalAdmitDTS") < F.lit(cut).cast("timestamp_ntz"), F.col("Within30")).otherwise(1 - F.col("Within30"))
+    runs = [R.prospective_test(tables, cut, str(tmp_path / name)).toPandas().sort_values(["patient_id", "encounter_id"])
+            for name, tables in (("as delivered", t), ("turned", t.replaced(stays=t["stays"].withColumn("Within30", turned))))]
+    assert len(runs[0]) and np.allclose(runs[0].probability, runs[1].probability, atol=1e-9)
+    sizes = runs[0].groupby("risk_group").size()
+    assert sizes.max() - sizes.min() <= 1 and sizes.is_monotonic_decreasing
+    assert runs[0].groupby("risk_group").probability.mean().is_monotonic_decreasing

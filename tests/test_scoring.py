@@ -63,3 +63,26 @@ def test_scores_match_brute_force_across_batches(spark, batch_size):
         assert got[idx].res == pytest.approx([-m / 2, m / 2], abs=1e-5)
         assert got[idx].prediction == (1 if m > 0 else 0)
         assert got[idx].probability == pytest.approx(1 / (1 + np.exp(-m)), abs=1e-5)
+
+
+def test_recurrent_scores_equal_a_step_by_step_network(spark):
+    from chronoseq.operators.recurrent import score_recurrent
+
+    rng, sigmoid = np.random.default_rng(3), lambda v: 1 / (1 + np.exp(-v))
+    gates = [f"{g}{k}" for g in "ifgo" for k in (1, 2)]
+    weight = {(s, t): rng.normal() for s in ("A", "B", "C", "bias", "h1", "h2") for t in gates if rng.random() < 0.8}
+    weight |= {(s, t): rng.normal() for s in ("bias", "h1", "h2") for t in ("score0", "score1")}
+    active = [("s1", 1, "A"), ("s1", 1, "A"), ("s1", 3, "B"), ("s1", 3, "C"), ("s1", 9, "A"), ("s2", 2, "none"), ("s3", 0, "B")]
+    samples = spark.createDataFrame([("s1", 1), ("s2", 2), ("s3", 3), ("s4", 4)], "subject string, idx int")
+    got = score_recurrent(samples, spark.createDataFrame(active, "subject string, month int, code string"),
+                          spark.createDataFrame([(*k, w) for k, w in weight.items()], "source string, target string, weight double"),
+                          key="subject", months=4)
+    for row in got.collect():
+        h, c = np.zeros(2), np.zeros(2)
+        total = lambda t, on: sum(weight.get((s, t), 0) for s in {*on, "bias"}) + sum(weight.get((f"h{k + 1}", t), 0) * h[k] for k in (0, 1))
+        for month in range(1, 5):
+            on = {x for s, m, x in active if s == row.subject and m == month}
+            z = {g: np.array([total(f"{g}{k}", on) for k in (1, 2)]) for g in "ifgo"}
+            c = sigmoid(z["f"]) * c + sigmoid(z["i"]) * np.tanh(z["g"])
+            h = sigmoid(z["o"]) * np.tanh(c)
+        assert np.allclose(row.res, [total("score0", ()), total("score1", ())], atol=1e-12)

@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from chronoseq.operators import vocab as vc
+from chronoseq.streaming.deliveries import follow_deliveries, newest_vocab
 from chronoseq.streaming.vocab_upkeep import latest_vocab, upkeep_code_vocab
 
 
@@ -33,3 +34,26 @@ def test_stream_of_two_files_matches_batch_upsert(spark):
     key = ["id", "code", "event_count", "subjects_count"]
     assert sorted(tuple(r) for r in got.select(*key).collect()) == sorted(tuple(r) for r in want.select(*key).collect())
     assert got.where(F.col("code") == "D").first().event_count == 2
+
+
+def test_deliveries_merge_in_order_and_count_once(spark, tmp_path):
+    inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "vocab")
+    fields = "Delivered string, StudyID string, Kind string, Code string, Result string"
+
+    def arrive(rows):
+        df = spark.createDataFrame(rows, fields).selectExpr("cast(Delivered as timestamp_ntz) Delivered", "StudyID", "cast(null as timestamp_ntz) Date",
+                                                            "Kind", "Code", "Result")
+        df.repartition(3).write.mode("append").parquet(inbox)
+
+    def follow(progress):
+        follow_deliveries(spark, inbox, folder, str(tmp_path / progress)).awaitTermination()
+        return sorted(map(tuple, newest_vocab(spark, folder)[0].collect()))
+
+    arrive([("2020-07-01", "s1", "labs", "L", "5"), ("2020-07-01", "s2", "labs", "L", "pos"), ("2020-07-01", "s2", "diagnoses", "D", None),
+            ("2020-01-01", "s1", "labs", "L", "7"), ("2020-01-01", "s1", "labs", "L", " 9 "), ("2020-01-01", "s1", "labs", "M", None)])
+    first = [(1, "labs", "L", None, 7.0, 9.0, 2, 1), (2, "diagnoses", "D", None, None, None, 1, 1), (3, "labs", "L", "pos", None, None, 1, 1)]
+    assert follow("a") == first
+    arrive([("2021-01-01", "s3", "labs", "L", "1"), ("2021-01-01", "s3", "procedures", "P", None)])
+    second = [(1, "labs", "L", None, 7.0, 9.0, 3, 2), *first[1:], (4, "procedures", "P", None, None, None, 1, 1)]
+    assert follow("a") == second
+    assert follow("b") == second  # progress was lost, so every delivery comes again
