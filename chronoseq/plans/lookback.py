@@ -62,18 +62,29 @@ def in_window(t: Tables, source: str, cfg: LookbackConfig) -> DataFrame:
             .withColumn("month", month_offset("IndexDate", "Date")))
 
 
-def supported_codes(events: DataFrame, t: Tables, fraction: float) -> DataFrame:
-    """CodeWithType values with at least (outcome rows x fraction) distinct subjects."""
-    g = vc.code_vocab(events, "CodeWithType", SUBJECT)
-    return g.where(F.col("subjects_count") >= population_count(t) * F.lit(fraction))
+def code_subjects(t: Tables, source: str, cfg: LookbackConfig) -> DataFrame:
+    """Which subjects have which code in the window, and how often. Supports, vocabulary and cohort all follow from
+    these pairs, at any threshold, so the history is read for them once per job."""
+    return t.derived(("code_subjects", source, cfg.months), lambda: (
+        in_window(t, source, cfg).groupBy(F.col("CodeWithType").alias("code"), SUBJECT)
+        .agg(F.count(F.lit(1)).alias("events")).checkpoint(eager=True)))
 
 
 def code_vocab_part(t: Tables, source: str, cfg: LookbackConfig) -> DataFrame:
-    """Supported codes of one coded source. The cohort and the dynamic vocabulary both need them,
-    so they are fitted once per job and checkpointed."""
+    """Supported codes of one coded source: those of at least (outcome rows x fraction) distinct subjects. The cohort
+    and the dynamic vocabulary both need them, so they are fitted once per job and checkpointed."""
     limit = getattr(cfg, f"{source}_limit")
-    return t.derived(("code_vocab", source, cfg.months, limit),
-                     lambda: supported_codes(in_window(t, source, cfg), t, limit).checkpoint(eager=True))
+
+    def build() -> DataFrame:
+        counts = code_subjects(t, source, cfg).groupBy("code").agg(
+            F.sum("events").alias("event_count"), F.count(SUBJECT).alias("subjects_count"))
+        return counts.where(F.col("subjects_count") >= population_count(t) * F.lit(limit)).checkpoint(eager=True)
+    return t.derived(("code_vocab", source, cfg.months, limit), build)
+
+
+def subjects_with_support(t: Tables, source: str, cfg: LookbackConfig) -> DataFrame:
+    codes = small_side(code_vocab_part(t, source, cfg).select("code"), materialize=False)
+    return code_subjects(t, source, cfg).join(codes, "code", "left_semi").select(SUBJECT).distinct()
 
 
 def batch_code_vocab(rows: DataFrame) -> DataFrame:
@@ -106,13 +117,8 @@ def cohort(t: Tables, cfg: LookbackConfig | None = None) -> DataFrame:
 
 
 def _cohort(t: Tables, cfg: LookbackConfig) -> DataFrame:
-    keys = []
-    for src in CODED:
-        ev = in_window(t, src, cfg)
-        codes = small_side(code_vocab_part(t, src, cfg).select(F.col("code").alias("CodeWithType")),
-                           materialize=False)
-        keys.append(ev.join(codes, "CodeWithType", "left_semi").select(SUBJECT).distinct())
-    subjects = keys[0].join(keys[1], SUBJECT, "left_semi")
+    first, second = (subjects_with_support(t, source, cfg) for source in CODED)
+    subjects = first.join(second, SUBJECT, "left_semi")
     out = t["outcomes"].select(SUBJECT, "IndexDate", "A1cGreaterThan7").distinct()
     return out.join(subjects, SUBJECT, "left_semi")
 
@@ -334,9 +340,7 @@ def cohort_flow(t: Tables, samples: DataFrame, cfg: LookbackConfig | None = None
     subjects = t["outcomes"].groupBy(SUBJECT).agg(F.max(F.coalesce("A1cGreaterThan7", F.lit(0))).alias("_y"))
     sets = []
     for source in CODED:
-        events = in_window(t, source, cfg)
-        codes = small_side(code_vocab_part(t, source, cfg).select(F.col("code").alias("CodeWithType")), materialize=False)
-        sets += [events, events.join(codes, "CodeWithType", "left_semi")]
+        sets += [code_subjects(t, source, cfg), subjects_with_support(t, source, cfg)]
     sets += [samples, lab_rollup(t, cfg)]
     for k, found in enumerate(sets):
         subjects = subjects.join(found.select(SUBJECT).distinct().withColumn(f"_{k}", F.lit(True)), SUBJECT, "left")
