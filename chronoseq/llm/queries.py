@@ -81,7 +81,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def document_rule_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements and failed rules of every document, the verdict of the newest policy, and the rule that alone rejects it."""
     ledger = rule_ledger(_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "ledger.*")
-    return ledger.withColumns({"base_failed": ~passes("failed", 1), "kept": passes("failed"), "only_rule": only_rule("failed")})
+    return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         (~passes("failed", 1)).alias("base_failed"), passes("failed").alias("kept"),
+                         "n_lines", "failed", only_rule("failed").alias("only_rule"))
 
 
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
