@@ -1,6 +1,7 @@
 """The shingle join against all pairs by brute force, on texts made up here with odd ones among them."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from chronoseq.llm.jaccard import set_links, similar_documents, tree_join
 
 def word_sets(text: str | None, size: int = 3) -> frozenset:
     words = (text or "").translate({c: c + 32 for c in range(65, 91)}).replace("\v", " ").replace("\f", " ")
-    words = [w for w in __import__("re").findall(r"[^\x20\x09-\x0D]+", words)]
+    words = [w for w in re.findall(r"[^\x20\x09-\x0D]+", words)]
     return frozenset(tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))) if words else frozenset()
 
 
