@@ -14,13 +14,15 @@ from __future__ import annotations
 import json
 import math
 import random
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import inheritable_thread_target
+from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, OneHotEncoder, QuantileDiscretizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 FEATURES = "features"
@@ -48,7 +50,7 @@ class FeatureSpec:
     bins: int = 10
 
 
-def build_pipeline(spec: FeatureSpec, label: str, params: ClassifierParams) -> Pipeline:
+def feature_stages(spec: FeatureSpec, min_token_rows: int) -> list:
     stages, inputs = [], list(spec.numeric)
     for col in spec.binned:
         stages.append(QuantileDiscretizer(inputCol=col, outputCol=f"_{col}_bin", numBuckets=spec.bins,
@@ -57,35 +59,64 @@ def build_pipeline(spec: FeatureSpec, label: str, params: ClassifierParams) -> P
         inputs.append(f"_{col}_hot")
     for col in spec.tokens:
         out = f"_{col}_vec"
-        stages.append(CountVectorizer(inputCol=col, outputCol=out, binary=True, minDF=float(params.min_token_rows)))
+        stages.append(CountVectorizer(inputCol=col, outputCol=out, binary=True, minDF=float(min_token_rows)))
         inputs.append(out)
-    stages.append(VectorAssembler(inputCols=inputs, outputCol=FEATURES, handleInvalid="keep"))
-    stages.append(LogisticRegression(featuresCol=FEATURES, labelCol=label, family="binomial",
-                                     regParam=params.reg_param, elasticNetParam=params.elastic_net,
-                                     maxIter=params.max_iter))
-    return Pipeline(stages=stages)
+    return [*stages, VectorAssembler(inputCols=inputs, outputCol=FEATURES, handleInvalid="keep")]
+
+
+def regression(label: str, params: ClassifierParams) -> LogisticRegression:
+    return LogisticRegression(featuresCol=FEATURES, labelCol=label, family="binomial", regParam=params.reg_param,
+                              elasticNetParam=params.elastic_net, maxIter=params.max_iter)
 
 
 def fit_classifier(train: DataFrame, spec: FeatureSpec, label: str, params: ClassifierParams) -> PipelineModel:
     """Fit on the given (training) rows only; the label is cast to double as Spark ML expects."""
-    return build_pipeline(spec, label, params).fit(train.withColumn(label, F.col(label).cast("double")))
+    stages = [*feature_stages(spec, params.min_token_rows), regression(label, params)]
+    return Pipeline(stages=stages).fit(train.withColumn(label, F.col(label).cast("double")))
 
 
-def choose_penalty(train: DataFrame, spec: FeatureSpec, label: str, keys: list[str], penalties: tuple[float, ...],
-                   params: ClassifierParams) -> ClassifierParams:
-    """The parameters with the penalty that has the least loss on a seeded fifth of the training rows, fitted on
-    the others."""
-    held = F.pmod(F.xxhash64(F.lit(params.seed), *keys), F.lit(5)) == 0
-    fit, check = train.where(~held), train.where(held)
+def feature_vectors(samples: DataFrame, fit_on: Column, spec: FeatureSpec, label: str, keep: list[str],
+                    min_token_rows: int = 1) -> DataFrame:
+    """The samples' labels and feature vectors, stored once for any number of fits. Bins and tokens come from the
+    rows where ``fit_on`` holds."""
+    fitted = Pipeline(stages=feature_stages(spec, min_token_rows)).fit(samples.where(fit_on))
+    return fitted.transform(samples).select(*keep, F.col(label).cast("double").alias(label), FEATURES).checkpoint(eager=True)
 
-    def loss(penalty: float) -> float:
-        model = fit_classifier(fit, spec, label, replace(params, reg_param=penalty))
-        return score(model, check, [], label).agg(F.avg(row_loss())).first()[0] or 0.0
 
-    return replace(params, reg_param=min(penalties, key=loss))
+def compare_fits(train: DataFrame, check: DataFrame, label: str, candidates: list[ClassifierParams], at_once: int = 4) -> list[Row]:
+    """The metrics on ``check`` of a model fitted on ``train`` for each candidate; both hold feature vectors.
 
+    The fits are independent jobs. ``at_once`` of them are submitted together, so that executors which one small
+    fit leaves idle work on the next."""
+    def measure(params: ClassifierParams) -> Row:
+        scored = score(regression(label, params).fit(train), check, [], label).withColumn("split", F.lit("check"))
+        return classification_metrics(scored).first()
 
-def score(model: PipelineModel, samples: DataFrame, keep: list[str], label: str | None = None) -> DataFrame:
+    with ThreadPoolExecutor(at_once) as pool:
+        jobs = [pool.submit(inheritable_thread_target(train.sparkSession)(measure), p) for p in candidates]
+        return [j.result() for j in jobs]
+
+
+def choose_penalty(train: DataFrame, spec: FeatureSpec, label: str, keys: list[str], penalties: tuple[float, ...],
+                   params: ClassifierParams, folds: int = 5) -> ClassifierParams:
+    """The parameters with the penalty that has the least loss in cross-validation inside the training rows.
+
+    Rows are dealt into folds by a seeded hash of ``keys``. A fold's features are fitted without its rows. Folds
+    that leave nothing to fit or to check don't count; the first penalty is taken if none does."""
+    fold = F.pmod(F.xxhash64(F.lit(params.seed), *keys), F.lit(folds)).cast("int")
+    dealt = train.withColumn("_fold", fold)
+    sizes = {r["_fold"]: r["count"] for r in dealt.groupBy("_fold").count().collect()}
+    losses = dict.fromkeys(penalties, 0.0)
+    for k, n in sorted(sizes.items()) if len(sizes) > 1 else ():
+        rows = feature_vectors(dealt, F.col("_fold") != k, spec, label, ["_fold"], params.min_token_rows)
+        found = compare_fits(rows.where(F.col("_fold") != k), rows.where(F.col("_fold") == k), label,
+                             [replace(params, reg_param=p) for p in penalties])
+        for p, m in zip(penalties, found):
+            losses[p] += n * m["loss"]
+    return replace(params, reg_param=min(penalties, key=losses.__getitem__))
+
+
+def score(model: Model, samples: DataFrame, keep: list[str], label: str | None = None) -> DataFrame:
     """Raw class scores ``res``, class-1 probability, predicted class (0 on ties), its score ``logit``
     and, when ``label`` is given, ``target`` and whether the prediction is right."""
     scored = model.transform(samples)

@@ -41,6 +41,7 @@ class ReadmissionConfig:
     split_names: tuple = ("train", "test")
     seed: int = 42
     params: md.ClassifierParams = field(default_factory=md.ClassifierParams)
+    penalties: tuple = (0.003, 0.01, 0.02, 0.03)  # one is chosen by cross-validation on the training part
     variant: str = "stays_and_vitals"
 
 
@@ -114,8 +115,10 @@ def fit_and_save(spark: SparkSession, root: str, cfg: ReadmissionConfig | None =
     split_samples(stay_samples(t, ecfg), cfg).write.parquet(f"{path}/samples")
     samples = spark.read.parquet(f"{path}/samples")
     train = samples.where(F.col("split") == cfg.split_names[0])
-    model = md.fit_classifier(train, feature_spec(cfg.variant, samples), TARGET, cfg.params)
-    meta = {"dataset": root, "samples": f"{path}/samples", "variant": cfg.variant, "params": asdict(cfg.params), "seed": cfg.seed,
+    spec = feature_spec(cfg.variant, samples)
+    params = md.choose_penalty(train, spec, TARGET, KEYS, cfg.penalties, cfg.params)
+    model = md.fit_classifier(train, spec, TARGET, params)
+    meta = {"dataset": root, "samples": f"{path}/samples", "variant": cfg.variant, "params": asdict(params), "seed": cfg.seed,
             "fractions": list(cfg.fractions), "target": TARGET}
     md.save_model(model, path, meta)
     return FittedRun(model, samples, path, meta)
@@ -137,26 +140,24 @@ def score_saved(spark: SparkSession, run: FittedRun) -> DataFrame:
 def tuning_trials(spark: SparkSession, root: str, n: int = 15, seed: int = 7,
                   ecfg: E.EpisodeConfig | None = None) -> DataFrame:
     """Random search: ``n`` seeded trials over hyperparameters and feature set, each fitted on train
-    and scored on validation; the lowest validation loss wins, is refitted on train and tested."""
+    and scored on validation; the lowest validation loss wins, is refitted on both and tested.
+
+    Each feature set is fitted on train and stored once, for all of its trials."""
     ecfg = ecfg or E.EpisodeConfig()
     cfg = ReadmissionConfig(fractions=(0.7, 0.15, 0.15), split_names=("train", "validation", "test"), seed=seed)
-    t = Tables(spark, root)
-    samples = split_samples(stay_samples(t, ecfg), cfg).checkpoint(eager=True)
-    train = samples.where(F.col("split") == "train")
-    valid = samples.where(F.col("split") == "validation")
-    rows = []
-    for trial in md.random_trials(n, list(VARIANTS), seed):
-        model = md.fit_classifier(train, feature_spec(trial.variant, samples), TARGET, trial.params)
-        m = md.classification_metrics(md.score(model, valid, ["split"], label=TARGET)).first()
-        rows.append((trial.number, trial.variant, md.params_json(trial.params), float(m["loss"]), float(m["f1"])))
-    best = min(rows, key=lambda r: (r[3], r[0]))
-    trial = next(x for x in md.random_trials(n, list(VARIANTS), seed) if x.number == best[0])
-    model = md.fit_classifier(train, feature_spec(trial.variant, samples), TARGET, trial.params)
-    test = md.classification_metrics(md.score(model, samples.where(F.col("split") == "test"), ["split"],
-                                              label=TARGET)).first()
-    out = [(r[0], r[1], r[2], r[3], r[4], r[0] == best[0],
-            float(test["loss"]) if r[0] == best[0] else None, float(test["f1"]) if r[0] == best[0] else None)
-           for r in rows]
+    samples = split_samples(stay_samples(Tables(spark, root), ecfg), cfg).checkpoint(eager=True)
+    trials, vectors, found = md.random_trials(n, list(VARIANTS), seed), {}, {}
+    part = F.col("split")
+    for variant in sorted({x.variant for x in trials}):
+        own = [x for x in trials if x.variant == variant]
+        rows = vectors[variant] = md.feature_vectors(samples, part == "train", feature_spec(variant, samples), TARGET, ["split"])
+        metrics = md.compare_fits(rows.where(part == "train"), rows.where(part == "validation"), TARGET, [x.params for x in own])
+        found |= {x.number: m for x, m in zip(own, metrics)}
+    best = min(trials, key=lambda x: (found[x.number]["loss"], x.number))
+    rows = vectors[best.variant]
+    test = md.compare_fits(rows.where(part != "test"), rows.where(part == "test"), TARGET, [best.params])[0]
+    out = [(x.number, x.variant, md.params_json(x.params), found[x.number]["loss"], found[x.number]["f1"], x is best,
+            *((test["loss"], test["f1"]) if x is best else (None, None))) for x in trials]
     return spark.createDataFrame(out, "trial int, variant string, params string, validation_loss double, "
                                       "validation_f1 double, chosen boolean, test_loss double, test_f1 double")
 

@@ -51,6 +51,38 @@ def test_reloaded_model_scores_identically(spark, sf0001):
         assert list(a) == pytest.approx(list(b), rel=1e-12)
 
 
+def test_tuning_fits_each_feature_set_once_and_equals_separate_fits(spark, sf0001, monkeypatch):
+    from chronoseq.sources.tables import Tables
+    fitted, whole = [], md.feature_vectors
+    monkeypatch.setattr(md, "feature_vectors", lambda *a, **k: fitted.append(a[2]) or whole(*a, **k))
+    got = R.tuning_trials(spark, sf0001, n=6).toPandas().set_index("trial")
+    assert len(fitted) == got.variant.nunique() == 2
+    assert got.validation_loss.idxmin() == got.index[got.chosen].item()
+    assert (got.test_loss.notna() == got.chosen).all()
+    cfg = R.ReadmissionConfig(fractions=(0.7, 0.15, 0.15), split_names=("train", "validation", "test"), seed=7)
+    samples = R.split_samples(R.stay_samples(Tables(spark, sf0001)), cfg).checkpoint(eager=True)
+    train, check = (samples.where(F.col("split") == s) for s in ("train", "validation"))
+    for trial in md.random_trials(6, list(R.VARIANTS), 7)[:3]:
+        model = md.fit_classifier(train, R.feature_spec(trial.variant, samples), R.TARGET, trial.params)
+        loss = md.score(model, check, [], R.TARGET).agg(F.avg(md.row_loss())).first()[0]
+        assert got.validation_loss[trial.number] == pytest.approx(loss, rel=1e-6)
+
+
+def test_penalty_is_chosen_by_the_loss_on_rows_left_out(spark):
+    # The label follows x; many columns of noise make a weak penalty overfit. Made-up numbers.
+    rng = np.random.default_rng(5)
+    noise = rng.normal(size=(150, 40))
+    x = rng.normal(size=150)
+    y = (x + rng.normal(size=150) > 0).astype(int)
+    names = ["x", *[f"n{i}" for i in range(40)]]
+    rows = [(i, int(t), float(v), *map(float, n)) for i, (t, v, n) in enumerate(zip(y, x, noise))]
+    df = spark.createDataFrame(rows, ["id", "y", *names]).checkpoint(eager=True)
+    spec, params = md.FeatureSpec(numeric=names), md.ClassifierParams()
+    assert md.choose_penalty(df, spec, "y", ["id"], (1e-5, 0.05, 5.0), params, folds=3).reg_param == 0.05
+    assert md.choose_penalty(df.where("id < 0"), spec, "y", ["id"], (0.1, 1.0), params).reg_param == 0.1
+    assert md.choose_penalty(df.where("id = 1"), spec, "y", ["id"], (0.1, 1.0), params).reg_param == 0.1
+
+
 def test_split_is_fixed_by_seed_and_keys(spark, sf0001):
     from chronoseq.sources.tables import Tables
     s = R.stay_samples(Tables(spark, sf0001))
