@@ -14,11 +14,14 @@ import math
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronoseq.session import new_output_dir
+
 WORD = re.compile(r"\w+")
 ENTRY_WORDS = 64
 K1, B = 1.2, 0.75
@@ -159,13 +162,15 @@ class ItemFinder:
         return any(tuple(words[i:i + len(run)]) == run for i, w in enumerate(words) if w == run[0])
 
 
-def benchmark_hits(text: Column, items: DataFrame, *, id_col: str = "item_id", text_col: str = "text",
-                   threshold: float = THRESHOLD, overlap: float = OVERLAP, index_chars: int = INDEX_CHARS) -> Column:
-    """The benchmark items that each whole text holds: item_id, score and the two overlaps.
+def item_searches(text: Column, items: DataFrame, *, id_col: str = "item_id", text_col: str = "text", threshold: float = THRESHOLD,
+                  overlap: float = OVERLAP, index_chars: int = INDEX_CHARS) -> Iterator[Column]:
+    """The benchmark items that each whole text holds, one index of items after another: item_id, score and the
+    two overlaps.
 
-    Term statistics cover all items. Items are dealt into indexes of about ``index_chars`` characters,
-    and only one index at a time is built on the driver and sent out. A NULL text has no hits; items
-    without two words are ignored; repeated items are each reported.
+    Term statistics cover all items. Items are dealt into indexes of about ``index_chars`` characters. An index is
+    built on the driver and sent out when its search is asked for, so finish the pass over the texts before asking for
+    the next: then memory does not grow with the benchmark. A NULL text has no hits; items without two words are
+    ignored; repeated items are each reported.
     """
     items = items.select(F.col(id_col).cast("long").alias("item_id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
     lots = max(1, math.ceil((items.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0) / index_chars))
@@ -183,13 +188,16 @@ def benchmark_hits(text: Column, items: DataFrame, *, id_col: str = "item_id", t
     total, average = items.select("text").mapInPandas(lengths, "length long").agg(F.count("length"), F.avg("length")).first()
     terms = (items.select("lot", "text").mapInPandas(pairs, "lot int, a string, b string, length long")
              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.collect_set("lot").alias("lots")))
-    hits = []
     for lot in range(lots if total else 0):
         frequency = {(r.a, r.b): r.n for r in terms.where(F.array_contains("lots", lot)).select("a", "b", "n").collect()}
         rows = items.where(F.col("lot") == lot).orderBy("item_id", "text").collect()
         finder = ItemFinder([(r.item_id, r.text) for r in rows], frequency, total, average)
-        hits.append(_finder_udf(finder, threshold, overlap)(text))
-    return F.concat(*hits) if hits else F.array().cast(HITS)
+        yield _finder_udf(finder, threshold, overlap)(text)
+
+
+def benchmark_hits(text: Column, items: DataFrame) -> Column:
+    """The hits of all indexes in one column."""
+    return F.concat(F.array().cast(HITS), *item_searches(text, items))
 
 
 def _finder_udf(finder: ItemFinder, threshold: float, overlap: float):
@@ -201,7 +209,29 @@ def _finder_udf(finder: ItemFinder, threshold: float, overlap: float):
     return F.pandas_udf(find, HITS).asNondeterministic()
 
 
-def contaminated(docs: DataFrame, items: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document and benchmark item that it holds; other columns are ignored."""
-    return (docs.select(F.col(id_col).alias("doc_id"), F.explode(benchmark_hits(F.col(text_col), items)).alias("hit"))
-            .select("doc_id", "hit.*"))
+def contaminated(docs: DataFrame, items: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
+                 index_chars: int = INDEX_CHARS) -> DataFrame:
+    """One row per document and benchmark item that it holds; other columns are ignored.
+
+    Each index is one pass over the documents, whose hits are stored in the shared folder."""
+    spark, folder = docs.sparkSession, new_output_dir(docs.sparkSession, "benchmark-hits")
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    none = texts.select("doc_id", F.explode(F.array().cast(HITS)).alias("hit")).select("doc_id", "hit.*").where("false")
+    none.write.parquet(folder)
+    for hits in item_searches(F.col("text"), items, index_chars=index_chars):
+        texts.select("doc_id", F.explode(hits).alias("hit")).select("doc_id", "hit.*").write.mode("append").parquet(folder)
+    return spark.read.schema(none.schema).parquet(folder)
+
+
+def without_items(docs: DataFrame, items: DataFrame, *, text_col: str = "text", index_chars: int = INDEX_CHARS) -> DataFrame:
+    """The documents that hold no benchmark item, with all their columns.
+
+    Each index is one pass over the documents that the passes before it left; these are stored in between."""
+    kept = None
+    for hits in item_searches(F.col(text_col), items, index_chars=index_chars):
+        if kept is not None:
+            folder = new_output_dir(docs.sparkSession, "documents-without-items")
+            kept.write.parquet(folder)
+            docs = docs.sparkSession.read.parquet(folder)
+        kept = docs.where(F.size(hits) == 0)
+    return docs if kept is None else kept

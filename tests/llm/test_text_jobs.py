@@ -341,8 +341,13 @@ def test_benchmark_items_are_found(spark, nothing):
     bench = spark.createDataFrame(items + [(90, None, "x"), (91, "", "x"), (92, "one", "x")], "item_id long, text string, hit string")
     want = sorted([(i, i) for i in range(20)] + [(0, 0)])
     assert sorted((r.doc_id, r.item_id) for r in decontamination.contaminated(docs, bench).collect()) == want
-    split = docs.select("doc_id", F.explode(decontamination.benchmark_hits(F.col("text"), bench, index_chars=1500)).alias("h"))
-    assert sorted((r.doc_id, r.h.item_id) for r in split.collect()) == want
+    assert len(list(decontamination.item_searches(F.col("text"), bench, index_chars=3000))) > 2
+    split = decontamination.contaminated(docs, bench, index_chars=3000)
+    assert sorted((r.doc_id, r.item_id) for r in split.collect()) == want
+    for size in (3000, 10**6):
+        clean = decontamination.without_items(docs, bench, index_chars=size)
+        assert clean.columns == docs.columns
+        assert sorted(r.doc_id for r in clean.collect()) == [*range(100, 120), *range(200, 220), 300, 301]
     assert decontamination.contaminated(docs, bench.where("false")).count() == 0
     assert decontamination.contaminated(nothing, bench).count() == 0
 
