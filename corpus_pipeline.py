@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoseq.llm.decontamination import benchmark_hits
+from chronoseq.llm.decontamination import without_items
 from chronoseq.llm.grading import fit_grades, grade_text
 from chronoseq.llm.packing import pack_documents
 from chronoseq.llm.queries import LEAST_CHANCE, text_grade, tokenizer_file
@@ -57,9 +57,7 @@ def near_copy_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that hold no benchmark item."""
-    hits = benchmark_hits(F.col("text"), spark.read.parquet(table_path(sf_dir, "benchmark")))
-    found = spare(docs, "_hits")
-    return docs.withColumn(found, hits).where(F.size(found) == 0).drop(found)
+    return without_items(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
