@@ -195,11 +195,6 @@ def item_searches(text: Column, items: DataFrame, *, id_col: str = "item_id", te
         yield _finder_udf(finder, threshold, overlap)(text)
 
 
-def benchmark_hits(text: Column, items: DataFrame) -> Column:
-    """The hits of all indexes in one column."""
-    return F.concat(F.array().cast(HITS), *item_searches(text, items))
-
-
 def _finder_udf(finder: ItemFinder, threshold: float, overlap: float):
     def find(texts: pd.Series) -> pd.Series:
         names = ("item_id", "score", "question_overlap", "answer_overlap")
