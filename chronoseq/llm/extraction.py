@@ -1,15 +1,18 @@
-"""Main text of web pages: markup regions first, then what the host repeats from page to page.
+"""Main text of web pages: what a host repeats from page to page goes out, and the page's markup has the last word.
 
-Text inside the page's article is its main text. Where a page marks no article, its text outside
-menus, adverts and the like is compared with the other pages of the host: long runs of words that
-many different texts share are boilerplate, and the rest is kept. Copies of a page are one text, so
+All text outside articles is compared with the other pages of the host: long runs of words that many
+different texts share are boilerplate. The markup then settles what repetition cannot. A marked article stays
+whole, since copies, quotations and shared passages repeat too, and menus, adverts and the like go out even
+where their wording is new. Where a page marks no article, its text less these runs is the main text; so a notice
+that other pages of the host mark as one is found there as well. Copies of a page are one text, so
 an article that a host serves under several addresses stays whole, as do phrases and passages that
 only a few of its pages have in common.
 
 Shared runs are found as in a suffix array over all pages of the host. Suffixes that begin with the
 same words stand next to each other there; such a neighbourhood, with pages that differ, is a repeated
 string. The array is never gathered in one place: suffixes are dealt out by a hash of their first
-words, so equal beginnings meet in one group and a host of any size spreads over all tasks.
+words, so equal beginnings meet in one group and a host of any size spreads over all tasks. Only the
+repeated runs of a host come back to its pages.
 """
 
 from __future__ import annotations
@@ -17,12 +20,15 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from collections.abc import Callable
+from hashlib import blake2b
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronoseq.session import new_output_dir
+from chronoseq.operators.joins import small_side
+from chronoseq.session import scratch_dir
 
 #: Words that different texts of a host must share in a row to make them boilerplate.
 REPEATED_WORDS = 10
@@ -188,32 +194,38 @@ def page_text(page: str) -> tuple[str | None, str]:
     end with the element around them or the page, paragraphs and items also where the next one begins.
     If all text of a page without an article stands in forms and other frames, it is loose text.
     """
+    return _parts(page)[:2]
+
+
+def _parts(page: str) -> tuple[str | None, str, str]:
+    """The texts of ``page_text``, and all visible text outside the first, whatever marks it."""
     page = HIDDEN.sub(" ", page)
     tags = [((t[2] or t[5] or "").lower(), bool(t[1] or t[4]), t[3] or t[6] or "", t.start(), t.end()) for t in TAG.finditer(page)]
     kinds = {i: kind for i, (name, closing, attributes, _, _) in enumerate(tags)
              if name and not closing and name not in VOID and (kind := _kind(name, attributes)) is not None}
     ends = _ends(tags, kinds, len(page))
-    main, loose = _collect(page, tags, kinds, ends, _around_main_text(kinds, ends))
+    main, loose, outside = _collect(page, tags, kinds, ends, _around_main_text(kinds, ends))
     if main is None and not loose and FRAME in kinds.values():
         return _collect(page, tags, kinds, ends, {i for i, kind in kinds.items() if kind == FRAME})
-    return main, loose
+    return main, loose, outside
 
 
 def _collect(page: str, tags: list[tuple], kinds: dict[int, int], ends: dict[int, tuple[int, int]],
-             kept: set[int]) -> tuple[str | None, str]:
-    """The texts of ``page_text``, without the elements beside the article except those in ``kept``."""
-    found: tuple[list, list, list] = ([], [], [])
+             kept: set[int]) -> tuple[str | None, str, str]:
+    """The texts of ``_parts``; the first two without the elements beside the article except those in ``kept``."""
+    found: list[tuple[int, str]] = []
     seen, inside = set(), [LOOSE]
     opened: list[str] = []
     i = at = 0
     while i < len(tags):
         name, closing, _, start, after = tags[i]
-        found[inside[-1]].append(page[at:start])
+        found.append((inside[-1], page[at:start]))
         if name and name not in INLINE:
-            found[inside[-1]].append(" ")
+            found.append((inside[-1], " "))
         kind = kinds.get(i)
         if i in ends and i not in kept and (kind != HEADER or ARTICLE not in inside):
             i, at = ends[i]
+            found.append((BESIDE, f" {TAG.sub(_gap, page[after:at])} "))
             continue
         i, at = i + 1, after
         if closing:
@@ -225,59 +237,86 @@ def _collect(page: str, tags: list[tuple], kinds: dict[int, int], ends: dict[int
                 seen.add(kind)
             opened.append(name)
             inside.append(min(kind, inside[-1]) if kind in (ARTICLE, MAIN) else inside[-1])
-    found[inside[-1]].append(page[at:])
-    article, main, loose = (" ".join(html.unescape("".join(f)).split()) for f in found)
-    return article if ARTICLE in seen else main if MAIN in seen else None, loose
-
-
-def _texts(pages: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([page_text(p or "") for p in pages], columns=["main", "loose"], dtype=object)
-
-
-def repeated_places(pages: DataFrame, words: int = REPEATED_WORDS) -> DataFrame:
-    """Per row the places of words in runs that are boilerplate of its host.
-
-    ``pages`` has host, row and tokens. A place is the first word of a shared run of ``words``. Rows with
-    equal tokens count as one text.
+    found.append((inside[-1], page[at:]))
+    text = lambda wanted: " ".join(html.unescape("".join(t for place, t in found if wanted(place))).split())
+    best = min(seen, default=None)
+    return None if best is None else text(lambda p: p == best), text(lambda p: p == LOOSE), text(lambda p: p != best)
+
+
+def _gap(tag: re.Match) -> str:
+    name = (tag[2] or tag[5] or "").lower()
+    return " " if name and name not in INLINE else ""
+
+
+def _runs(tokens: list[str], words: int) -> list[int]:
+    """A 64-bit hash of the first ``words`` words of each suffix that has as many."""
+    return [int.from_bytes(blake2b(" ".join(tokens[i:i + words]).encode(), digest_size=8).digest(), "little", signed=True)
+            for i in range(len(tokens) - words + 1)]
+
+
+def _suffixes(words: int) -> Callable[[pd.Series], pd.DataFrame]:
+    """Per page: whether it marks no article, a hash of its own text and the beginnings of its suffixes outside articles."""
+    def suffixes(pages: pd.Series) -> pd.DataFrame:
+        rows = []
+        for page in pages:
+            main, loose, outside = _parts(page or "")
+            own = loose if main is None else main
+            content = int.from_bytes(blake2b(own.encode(), digest_size=8).digest(), "little", signed=True)
+            rows.append((main is None, content, list(set(_runs((loose if main is None else outside).split(), words)))))
+        return pd.DataFrame(rows, columns=["open", "content", "beginnings"])
+    return suffixes
+
+
+def _texts(words: int) -> Callable[[pd.Series, pd.Series], pd.DataFrame]:
+    """Per page its main text, given the runs that its host repeats, and how many words outside articles stand in them."""
+    def texts(pages: pd.Series, repeated: pd.Series) -> pd.DataFrame:
+        rows = []
+        for page, runs in zip(pages, repeated):
+            main, loose, outside = _parts(page or "")
+            tokens = (loose if main is None else outside).split()
+            covered: set[int] = set()
+            if runs is not None:
+                shared = set(runs.tolist())
+                for i, run in enumerate(_runs(tokens, words)):
+                    if run in shared:
+                        covered.update(range(i, i + words))
+            own = " ".join(t for i, t in enumerate(tokens) if i not in covered) if main is None else main
+            rows.append((own, len(covered)))
+        return pd.DataFrame(rows, columns=["text", "n_repeated"])
+    return texts
+
+
+def repeated_runs(pages: DataFrame) -> DataFrame:
+    """Per host the hashes of the runs that are boilerplate there.
+
+    ``pages`` has host, open, content and beginnings. Rows with equal content count as one text. A run must be
+    in a part of all texts of the host, or of those without a marked article, so an old layout is judged by itself too.
+    A host has few such runs, however many pages: no more than a few of its pages could hold.
     """
-    pages = pages.where(F.size("tokens") >= words).withColumn("content", F.xxhash64("tokens"))
-    starts = F.sequence(F.lit(1), F.size("tokens") - words + 1)
-    suffixes = (pages.select("host", "row", "content", "tokens", F.explode(starts).alias("at"))
-                .select("host", "row", "content", "at", F.xxhash64(F.slice("tokens", F.col("at"), words)).alias("beginning")))
-    hosts = pages.select("host", "content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("n_texts"))
-    shared = (suffixes.select("host", "beginning", "content").distinct()
-              .groupBy("host", "beginning").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= REPEATED_TEXTS)
-              .join(hosts, "host").where(F.col("n") >= REPEATED_SHARE * F.col("n_texts")).select("host", "beginning"))
-    return suffixes.join(shared, ["host", "beginning"], "left_semi").groupBy("row").agg(F.collect_set("at").alias("places"))
+    scratch_dir(pages.sparkSession)
+    runs = F.concat("beginnings", F.array(F.lit(None).cast("long")))  # a NULL run, which every text has, counts the host's texts
+    counts = (pages.select("host", "open", "content", F.explode(runs).alias("run"))
+              .groupBy("host", "run", "content").agg(F.max("open").alias("open"))
+              .groupBy("host", "run").agg(F.count(F.lit(1)).alias("n"), F.count_if("open").alias("n_open"))
+              .where((F.col("n") >= REPEATED_TEXTS) | F.col("run").isNull()).checkpoint(eager=True))
+    texts = counts.where("run IS NULL").select("host", F.col("n").alias("texts"), F.col("n_open").alias("open_texts"))
+    often = lambda n, of: (F.col(n) >= REPEATED_TEXTS) & (F.col(n) >= REPEATED_SHARE * F.col(of))
+    return (counts.where("run IS NOT NULL").join(texts, "host").where(often("n", "texts") | often("n_open", "open_texts"))
+            .groupBy("host").agg(F.collect_list("run").alias("repeated")))
 
 
 def main_text(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
               words: int = REPEATED_WORDS) -> DataFrame:
-    """Per page its id, url, main text (empty if it has none) and ``n_chars``, its length.
+    """Per page its id, url, main text (empty if it has none), ``n_chars``, its length, and ``n_repeated``: how many
+    words outside a marked article stand in runs that the host repeats.
 
     A NULL page is empty; pages with a NULL url share one host. Every row is kept, equal rows too.
-    Other columns are ignored. Parsed texts are stored once in the shared
-    folder, so that pages are read and parsed once.
+    Other columns are ignored. Pages are read and parsed twice, which takes less room than storing their texts.
     """
-    spark = pages.sparkSession
-    folder = new_output_dir(spark, "page-texts")
-    parsed = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"),
-                          F.pandas_udf(_texts, "main string, loose string").asNondeterministic()(F.col(html_col)).alias("t"))
-    parsed = parsed.select("page_id", "url", "t.main", F.when(F.col("t.main").isNull(), F.col("t.loose")).alias("loose"),
-                           F.monotonically_increasing_id().alias("row"))
-    parsed.write.parquet(folder)
-    parsed = spark.read.parquet(folder)
-    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)", 1))
-    open_pages = parsed.where(F.col("main").isNull()).select(
-        "page_id", "url", "row", host.alias("host"), F.split("loose", " ").alias("tokens"))
-    covered = open_pages.join(repeated_places(open_pages, words), "row", "left").withColumn(
-        "covered", _covered(F.coalesce("places", F.array().cast("array<int>")), words))
-    own = F.array_except(F.sequence(F.lit(1), F.size("tokens")), "covered")
-    kept = F.transform(own, lambda i: F.element_at("tokens", i))
-    texts = (parsed.where(F.col("main").isNotNull()).select("page_id", "url", F.col("main").alias("text"))
-             .unionByName(covered.select("page_id", "url", F.array_join(kept, " ").alias("text"))))
-    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
-
-
-def _covered(places: Column, words: int) -> Column:
-    return F.array_distinct(F.flatten(F.transform(places, lambda p: F.sequence(p, p + words - 1))))
+    host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), "://([^/?#]*)", 1))
+    pages = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
+    suffixes = F.pandas_udf(_suffixes(words), "open boolean, content long, beginnings array<long>")
+    found = pages.select("host", suffixes("html").alias("s")).select("host", "s.*")
+    texts = F.pandas_udf(_texts(words), "text string, n_repeated long")
+    return (pages.join(small_side(repeated_runs(found)), "host", "left").select("page_id", "url", texts("html", "repeated").alias("t"))
+            .select("page_id", "url", "t.text", F.char_length("t.text").cast("long").alias("n_chars"), "t.n_repeated"))

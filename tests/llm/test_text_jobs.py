@@ -420,3 +420,31 @@ def test_copies_and_common_phrases_of_a_host_stay(spark):
     got = extraction.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
     want = {**dict(enumerate(own)), **{100 + i: own[5] for i in range(6)}, **{200 + i: own[7] for i in range(4)}}
     assert {r.page_id: r.text for r in got.collect()} == want
+
+
+def test_repeated_text_is_searched_on_pages_with_an_article_too(spark):
+    """Made-up pages: a host marks its notice as a footer on most of them, and on one without an article it is plain text."""
+    rng = random.Random(14)
+    notice = "we use small files to make this site work for you"
+    own = [" ".join(f"u{rng.randrange(10 ** 6)}" for _ in range(20)) for _ in range(7)]
+    rows = [(i, f"http://a.org/{i}", f"<article>{own[i]}</article><footer>{notice}</footer>") for i in range(5)]
+    rows += [(5, "http://a.org/5", f"<p>{own[5]}</p><div>{notice}</div>"), (6, "http://b.org/6", f"<article>{own[6]}</article><footer>{notice}</footer>")]
+    got = extraction.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: (r.text, r.n_repeated) for r in got.collect()} == {i: (text, 11 if i < 6 else 0) for i, text in enumerate(own)}
+
+
+def test_repeated_runs_equal_brute_force(spark):
+    rng = random.Random(15)
+    passages = [[f"p{i}w{j}" for j in range(rng.randrange(3, 9))] for i in range(6)]
+    texts = [[w for _ in range(5) for w in (*rng.choice(passages), *[f"u{rng.randrange(10 ** 6)}"] * rng.randrange(2))] for _ in range(25)]
+    rows = [(i, f"http://h{i % 2}.org/", " ".join(t)) for i, t in enumerate(texts)]
+    want = {}
+    for i, text in enumerate(texts):
+        host = {tuple(t) for t in texts[i % 2::2]}
+        inside = lambda run, t: any(list(t[k:k + 4]) == run for k in range(len(t)))
+        cut = {k + j for k in range(len(text) - 3) for j in range(4)
+               if (n := sum(inside(text[k:k + 4], t) for t in host)) >= 3 and n >= 0.1 * len(host)}
+        want[i] = " ".join(w for k, w in enumerate(text) if k not in cut)
+    got = extraction.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"), words=4)
+    assert {r.page_id: r.text for r in got.collect()} == want
+    assert 0 < sum(map(len, want.values())) < sum(len(r[2]) for r in rows)
