@@ -57,3 +57,22 @@ def test_deliveries_merge_in_order_and_count_once(spark, tmp_path):
     second = [(1, "labs", "L", None, 7.0, 9.0, 3, 2), *first[1:], (4, "procedures", "P", None, None, None, 1, 1)]
     assert follow("a") == second
     assert follow("b") == second  # progress was lost, so every delivery comes again
+
+
+def test_deliveries_that_arrive_together_equal_single_ones(spark, tmp_path):
+    """Made-up feed of 12 deliveries, the first without any result: merged at once by one write, every version is as if each had come alone."""
+    rows = [(f"2020-{m:02}-01", f"s{i % (m + 1)}", kind, f"C{i * m % 7}", result) for m in range(2, 13) for i in range(9)
+            for kind, result in (("labs", ["1", "x", None, " 2.5 "][i * m % 4]), ("diagnoses", None))] + [("2020-01-01", "s1", "labs", "C1", None)]
+    feed = spark.createDataFrame(rows, "Delivered string, StudyID string, Kind string, Code string, Result string").selectExpr(
+        "cast(Delivered as timestamp_ntz) Delivered", "StudyID", "cast(null as timestamp_ntz) Date", "Kind", "Code", "Result")
+    versions = {}
+    for name, groups in (("together", [range(1, 13)]), ("apart", [[m] for m in range(1, 13)])):
+        inbox, folder = str(tmp_path / name / "inbox"), str(tmp_path / name / "vocab")
+        for months in groups:
+            feed.where(F.month("Delivered").isin(list(months))).coalesce(1).write.mode("append").parquet(inbox)
+            follow_deliveries(spark, inbox, folder, str(tmp_path / name / "progress")).awaitTermination()
+        stored = sorted(f for f in os.listdir(folder) if f.startswith("delivery="))
+        versions[name] = {f: sorted(map(tuple, spark.read.parquet(f"{folder}/{f}").collect())) for f in stored}
+        assert sorted(r.delivery for r in spark.read.json(f"{folder}/merged").collect()) == [f.removeprefix("delivery=") for f in stored]
+    assert len(versions["together"]) == 11 and versions["together"] == versions["apart"]
+    assert len([f for f in os.listdir(tmp_path / "together" / "vocab" / "merged") if f.endswith(".json")]) == 1
