@@ -18,6 +18,10 @@ from chronoseq.operators.joins import small_side
 from chronoseq.session import scratch_dir
 
 
+# Most distinct values whose tiles are broadcast as they are; with more, only those at the ends of tiles are.
+LOOKUP_VALUES = 200_000
+
+
 def number_rows(df: DataFrame, order_by: list, number_col: str, start: int = 0) -> tuple[DataFrame, int]:
     """Number all rows gap-free from ``start`` in ``order_by`` order and count them.
 
@@ -104,14 +108,23 @@ def _counts_before(counts: DataFrame, partition_by: list[str], order: str, n: st
             .drop("_part", "_inside", "_earlier", "_n", *[f"_g_{c}" for c in keys]))
 
 
+def _tile_edges(at: DataFrame, partition_by: list[str]) -> DataFrame:
+    """The values that open a tile or are cut by a tile's end, each with the next such value of its group."""
+    opens = (F.col("_rows_before") == 0) | (tile_of(F.greatest("_rows_before", F.lit(1)), "_size", "_tiles") < F.col("_low"))
+    edges = at.where(opens | (F.col("_low") < F.col("_high"))).withColumnsRenamed({c: f"_g_{c}" for c in partition_by})
+    following = Window.partitionBy(*[f"_g_{c}" for c in partition_by]).orderBy("_place")
+    return edges.withColumn("_next", F.lead("_place").over(following))
+
+
 def quantile_tiles(df: DataFrame, partition_by: list[str], value: str, tiles, tiebreak: list[str], *,
-                   tile_col: str = "tile", nulls_last: bool = True) -> DataFrame:
+                   tile_col: str = "tile", nulls_last: bool = True, lookup_values: int = LOOKUP_VALUES) -> DataFrame:
     """Exact ``ntile`` per group ordered by ``value`` then ``tiebreak``; ``tiles`` may name a column that is the
     same throughout a group.
 
     Rows are not sorted. They are counted per distinct value, and the counts tell which values open a tile
-    or are cut by a tile's end: a few per group. All other rows find their tile by comparing with these; only
-    rows of a cut value are ranked by ``tiebreak``. ``df`` is read three times, so store what is costly to build.
+    or are cut by a tile's end: a few per group. All other rows find their tile by their value, or where values are
+    many, by comparing with these few; only rows of a cut value are ranked by ``tiebreak``. ``df`` is read three
+    times, so store what is costly to build.
     """
     late = F.col(value).isNull() if nulls_last else F.col(value).isNotNull()
     place = F.struct(late.alias("late"), F.col(value).alias("v"))
@@ -119,13 +132,13 @@ def quantile_tiles(df: DataFrame, partition_by: list[str], value: str, tiles, ti
     counts = df.groupBy(*partition_by, place.alias("_place")).agg(F.count(F.lit(1)).alias("_rows"), F.first(k).alias("_tiles"))
     at = _counts_before(counts, partition_by, "_place", "_rows")
     at = at.select(*partition_by, "_place", "_rows_before", "_size", "_tiles", tile_of(F.col("_rows_before") + 1, "_size", "_tiles").alias("_low"),
-                   tile_of(F.col("_rows_before") + F.col("_rows"), "_size", "_tiles").alias("_high"))
-    opens = (F.col("_rows_before") == 0) | (tile_of(F.greatest("_rows_before", F.lit(1)), "_size", "_tiles") < F.col("_low"))
-    edges = at.where(opens | (F.col("_low") < F.col("_high"))).withColumnsRenamed({c: f"_g_{c}" for c in partition_by})
-    following = Window.partitionBy(*[f"_g_{c}" for c in partition_by]).orderBy("_place")
-    edges = edges.withColumn("_next", F.lead("_place").over(following))
-    here = (F.col("_place") <= place) & (F.col("_next").isNull() | (place < F.col("_next")))
-    found = df.join(small_side(edges), _same(partition_by, "_g_") & here)
+                   tile_of(F.col("_rows_before") + F.col("_rows"), "_size", "_tiles").alias("_high")).checkpoint(eager=True)
+    if at.count() <= lookup_values:
+        known = at.withColumnsRenamed({c: f"_g_{c}" for c in partition_by}).withColumn(f"_g_{value}", F.col("_place.v"))
+        found = df.join(F.broadcast(known), _same([*partition_by, value], "_g_"))
+    else:
+        found = df.join(small_side(_tile_edges(at, partition_by)), _same(partition_by, "_g_") & (F.col("_place") <= place)
+                        & (F.col("_next").isNull() | (place < F.col("_next"))))
     cut = (F.col("_place") == place) & (F.col("_low") < F.col("_high"))
     own = [*df.columns, tile_col]
     ranked = exact_rank(found.where(cut).select(*df.columns, "_rows_before", F.col("_size").alias("_all"), "_tiles"),

@@ -118,9 +118,10 @@ def frequent_labs(t: Tables, cfg: EpisodeConfig) -> DataFrame:
 
 
 def tiled_labs(t: Tables, cfg: EpisodeConfig | None = None) -> DataFrame:
+    """In-stay readings of frequent labs with their bin, stored once: the vocabulary and the tokens both read them."""
     cfg = cfg or EpisodeConfig()
     tiled = t.derived(("tiled_labs", cfg.labs_share), lambda: quantile_tiles(
-        frequent_labs(t, cfg).drop("period"), ["code"], "value", 10, [*EVENT_KEYS, "HoursSinceAdmit"], tile_col="value_group"))
+        frequent_labs(t, cfg).drop("period"), ["code"], "value", 10, [*EVENT_KEYS, "HoursSinceAdmit"], tile_col="value_group").checkpoint(eager=True))
     return tiled.withColumn("period", period_bucket("HoursSinceAdmit", cfg.aggregation_hours))
 
 
@@ -201,7 +202,7 @@ def vital_readings(t: Tables, cfg: EpisodeConfig | None = None) -> DataFrame:
 
 def tiled_vitals(t: Tables, cfg: EpisodeConfig | None = None) -> DataFrame:
     """In-stay vital readings with their bin. Bins don't depend on the period width, so all settings of a
-    job share the readings, which are joined with their stays and stored once."""
+    job share the readings, which are joined with their stays, binned and stored once."""
     cfg = cfg or EpisodeConfig()
     tiled = t.derived(("tiled_vitals", cfg.vital_types), lambda: _tiled_vitals(t, cfg))
     return tiled.withColumn("period", period_bucket("HoursSinceAdmit", cfg.aggregation_hours))
@@ -215,7 +216,7 @@ def _tiled_vitals(t: Tables, cfg: EpisodeConfig) -> DataFrame:
                            tile_col="value_group")
     # Each device category is a single bin, so its rows need no ranking.
     o2 = rows.where(F.col("type") == O2_TYPE).withColumn("value_group", F.lit(1))
-    return tiled.unionByName(o2)
+    return tiled.unionByName(o2).checkpoint(eager=True)
 
 
 def vitals_decile_vocab(tiled: DataFrame) -> DataFrame:
@@ -249,12 +250,15 @@ def procedure_events(t: Tables, default_description: str | None = None, per_stay
     """In-stay procedures, one per (encounter, hour offset, code), keeping the smallest description.
 
     The extract has no patient column; where patients share an encounter id, the smallest counts, or
-    each with ``per_stay``."""
-    j = in_stay(t, t["stay_procedures"], "HoursSinceAdmit_order", by_encounter_only=True)
-    g = j.groupBy(*(["patient_id"] if per_stay else []), F.col("EncounterID").alias("encounter_id"),
-                  F.col("HoursSinceAdmit_order").alias("hours_since_admit"), F.col("ProcedureCD").alias("code")
-                  ).agg(F.min("ProcedureDSC").alias("description"),
-                        *([] if per_stay else [F.min("patient_id").alias("patient_id")]))
+    each with ``per_stay``. The procedures of each stay are stored once per job for both forms."""
+    def build() -> DataFrame:
+        j = in_stay(t, t["stay_procedures"], "HoursSinceAdmit_order", by_encounter_only=True)
+        return j.groupBy("patient_id", F.col("EncounterID").alias("encounter_id"), F.col("HoursSinceAdmit_order").alias("hours_since_admit"),
+                         F.col("ProcedureCD").alias("code")).agg(F.min("ProcedureDSC").alias("description")).checkpoint(eager=True)
+    g = t.derived("procedure_events", build)
+    if not per_stay:
+        g = g.groupBy("encounter_id", "hours_since_admit", "code").agg(
+            F.min("description").alias("description"), F.min("patient_id").alias("patient_id"))
     if default_description is not None:
         g = g.withColumn("description", F.coalesce("description", F.lit(default_description)))
     return g
@@ -279,6 +283,11 @@ def prevalent_codes(t: Tables, events: DataFrame, share: float) -> DataFrame:
 
 
 def coded_events(t: Tables, source: str) -> DataFrame:
+    """In-stay events of a coded source, stored once per job: vocabularies and tokens of all settings read them."""
+    return t.derived(("coded_events", source), lambda: _coded_events(t, source).checkpoint(eager=True))
+
+
+def _coded_events(t: Tables, source: str) -> DataFrame:
     if source == "diagnoses":
         return in_stay_diagnoses(t)
     if source == "procedures":
@@ -425,7 +434,8 @@ def dynamic_vocab(parts: dict) -> DataFrame:
 def dynamic_tokens(parts: dict, vocab: DataFrame) -> DataFrame:
     """(stay, period, code, token) rows: the smallest token per stay, period and code for every source.
 
-    A coded event takes the first entry of its code, however its description is spelled."""
+    A coded event takes the first entry of its code, however its description is spelled. All sources are dealt out
+    by stay once, and what groups the tokens further by stay and period needs no other shuffle."""
     v = small_side(vocab.select("id", "type", "code", "value_group", "description"))
     out = None
     for src, (rows, _) in parts.items():
@@ -433,10 +443,9 @@ def dynamic_tokens(parts: dict, vocab: DataFrame) -> DataFrame:
             enc = rows.join(v.drop("description"), ["type", "code", "value_group"], "inner")
         else:
             enc = rows.join(v.where(F.col("type") == src).groupBy("type", "code").agg(F.min("id").alias("id")), ["type", "code"])
-        tok = sq.period_min_token(enc, KEYS, period="period", code="code", token="id")
-        tok = tok.withColumn("source", F.lit(src))
-        out = tok if out is None else out.unionByName(tok)
-    return out
+        enc = enc.select(*KEYS, "period", "code", "id", F.lit(src).alias("source"))
+        out = enc if out is None else out.unionByName(enc)
+    return sq.period_min_token(out.repartition(*KEYS), [*KEYS, "source"], period="period", code="code", token="id")
 
 
 def build_episode_dataset(t: Tables, cfg: EpisodeConfig | None = None) -> DatasetBundle:

@@ -58,6 +58,11 @@ def test_quantile_tiles_equal_brute_force_ntile(skewed, ranges, k):
         assert list(part["tile"]) == _ntile(len(part), k), g
 
 
+def test_tiles_do_not_depend_on_how_values_are_looked_up(skewed, ranges):
+    tiles = [sorted(map(str, quantile_tiles(skewed, ["g"], "v", 10, ["t"], lookup_values=n).collect())) for n in (0, 10 ** 6)]
+    assert tiles[0] == tiles[1] and len(tiles[0]) == skewed.count()
+
+
 def test_tile_count_may_differ_per_group(spark):
     df = spark.createDataFrame([("a", float(i), i, 4) for i in range(10)] + [("b", float(i), i, 3) for i in range(7)],
                                "g string, v double, t int, k int")
