@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronoseq.functions.time import offset_to_time
@@ -50,20 +52,19 @@ def asof_bin_lookup(df: DataFrame, bins: DataFrame, *, keys: list[str], value: s
     """Inner as-of join on value: the bin of the same key with the greatest ``lower`` <= value.
 
     When several bins share that lower bound the highest tile wins. Upper bounds are ignored; NULL
-    values and values below every bin drop out. Bins are gathered into one sorted array per key and
-    joined to the facts, so the fact rows are never sorted or shuffled by value.
+    values and values below every bin drop out. Each bin knows where the next one of its key begins, so the
+    join itself finds the bin and the fact rows are never sorted or shuffled by value.
     """
-    payload = [F.col(lower).alias("lo"), F.col(tile).alias("t")] + [F.col(c).alias(c) for c in carry]
-    arrays = bins.where(F.col(lower).isNotNull()).groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct(*payload))).alias("_bins"))
-    joined = df.join(small_side(arrays), keys, "inner")
+    own = [F.col(k).alias(f"_k_{k}") for k in keys]
+    found = F.struct(F.col(tile).alias("t"), *[F.col(c).alias(c) for c in carry])
+    starts = bins.where(F.col(lower).isNotNull()).groupBy(*own, F.col(lower).alias("_lo")).agg(F.max(found).alias("_hit"))
+    following = Window.partitionBy(*[f"_k_{k}" for k in keys]).orderBy("_lo")
+    starts = starts.withColumn("_next", F.lead("_lo").over(following))
     v = F.col(value)
-    hit = F.try_element_at(F.filter(F.col("_bins"), lambda b: b["lo"] <= v), F.lit(-1))
-    out = joined.withColumn("_hit", hit).where(F.col("_hit").isNotNull())
-    out = out.withColumn(out_col, F.col("_hit")["t"])
-    for c in carry:
-        out = out.withColumn(c, F.col("_hit")[c])
-    return out.drop("_bins", "_hit")
+    same = reduce(Column.__and__, [F.col(k) == F.col(f"_k_{k}") for k in keys])
+    hit = df.join(small_side(starts), same & (F.col("_lo") <= v) & (F.col("_next").isNull() | (v < F.col("_next"))))
+    rest = [c for c in df.columns if c not in (*keys, out_col, *carry)]
+    return hit.select(*keys, *rest, F.col("_hit.t").alias(out_col), *[F.col(f"_hit.{c}").alias(c) for c in carry])
 
 
 def map_categories(df: DataFrame, mapping: DataFrame, *, on: str, key: str = "description",

@@ -1,15 +1,17 @@
 """Sequence building: measurement rollups, per-period tokens and bags, dense and sparse nesting.
 
 Nested arrays are built from sorted arrays of structs, never from the unspecified order of
-``collect_list``. Grouping is always per entity (and period), so one shuffle on the entity key
+``collect_list``. They are sorted by ``sort_array``: ``array_sort`` evaluates a function for every comparison. Grouping is always per entity (and period), so one shuffle on the entity key
 serves the nesting.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronoseq.operators.tensors import dense_steps
+
 
 def rollup_measurements(df: DataFrame, keys: list[str], *, ts: str, result: str, number: str,
                         extra_first: list[str] = ()) -> DataFrame:
@@ -62,17 +64,48 @@ def period_token_bags(tokens: DataFrame, keys: list[str], *, token: str, value:
                       ids_col: str = "ids", values_col: str = "values") -> DataFrame:
     """Per ``keys``: ascending ids with repeats kept, and the parallel values (1.0 when none)."""
     v = F.col(value).cast("double") if value else F.lit(1.0)
-    pairs = F.array_sort(F.collect_list(F.struct(F.col(token).cast("int").alias("i"), v.alias("v"))))
+    pairs = F.sort_array(F.collect_list(F.struct(F.col(token).cast("int").alias("i"), v.alias("v"))))
     g = tokens.groupBy(*keys).agg(pairs.alias("_p"))
     return g.select(*keys, F.col("_p.i").alias(ids_col), F.col("_p.v").alias(values_col))
 
 
+def _step_starts(items, step) -> Column:
+    """Positions, from 0, at which a new step begins in a list that is sorted by step."""
+    at = lambda i: step(F.get(F.col(items), i))
+    return F.filter(F.sequence(F.lit(0), F.size(items) - 1), lambda i: (i == 0) | (at(i) != at(i - 1)))
+
+
+def _steps(items, starts) -> Column:
+    """The part of the sorted list that belongs to each step."""
+    end = lambda k: F.coalesce(F.get(F.col(starts), k + 1), F.size(items))
+    return F.transform(starts, lambda s, k: F.slice(F.col(items), s + 1, end(k) - s))
+
+
 def sparse_sequences(tokens: DataFrame, keys: list[str], *, period: str, token: str) -> DataFrame:
-    """Per entity: sorted distinct ids per non-empty period, nested in period order, with the periods."""
-    per = tokens.groupBy(*keys, period).agg(F.array_sort(F.collect_set(F.col(token).cast("int"))).alias("_ids"))
-    nested = per.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(period).cast("int").alias("p"), F.col("_ids").alias("t")))).alias("_s"))
-    return nested.select(*keys, F.col("_s.t").alias("dynamic_features"), F.col("_s.p").alias("periods"))
+    """Per entity: sorted distinct ids per non-empty period, nested in period order, with the periods.
+
+    An entity's tokens are gathered once, as whole numbers with the period above 32 bits and the id below, which
+    sort fast, and are cut into periods inside the row."""
+    period_of = lambda x: F.shiftright(x, 32).cast("int")
+    packed = F.shiftleft(F.col(period).cast("long"), 32) + F.col(token).cast("long")
+    gathered = tokens.groupBy(*keys).agg(F.sort_array(F.collect_set(packed)).alias("_all")).where(F.size("_all") > 0)
+    cut = gathered.withColumn("_starts", _step_starts("_all", period_of))
+    ids = F.transform(_steps("_all", "_starts"), lambda part: F.transform(part, lambda x: x.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")))
+    return cut.select(*keys, ids.alias("dynamic_features"),
+                      F.transform("_starts", lambda s: period_of(F.get(F.col("_all"), s))).alias("periods"))
+
+
+def monthly_sequences(tokens: DataFrame, keys: list[str], *, month: str, token: str, value: str, n: int,
+                      ids_col: str = "dynamic_data", values_col: str = "dynamic_values") -> DataFrame:
+    """Per entity: months 1..n in order, each with its ascending ids, repeats kept, and their values; empty months
+    become empty lists. An entity's tokens are gathered once and cut into months inside the row."""
+    item = F.struct(F.col(month).cast("int").alias("m"), F.col(token).cast("int").alias("i"), F.col(value).cast("double").alias("v"))
+    gathered = tokens.where(F.col(month).between(1, n)).groupBy(*keys).agg(F.sort_array(F.collect_list(item)).alias("_all"))
+    cut = gathered.withColumn("_starts", _step_starts("_all", lambda x: x["m"]))
+    cut = cut.select(*keys, F.transform("_starts", lambda s: F.get(F.col("_all"), s)["m"] - 1).alias("_months"), _steps("_all", "_starts").alias("_parts"))
+    dense = lambda field, kind: dense_steps("_months", F.transform("_parts", lambda part: part[field]), F.lit(n), kind)
+    return cut.select(*keys, dense("i", "int").alias(ids_col), dense("v", "double").alias(values_col),
+                      F.sequence(F.lit(1), F.lit(n)).alias("months"))
 
 
 def dense_sequences(bags: DataFrame, keys: list[str], *, month: str, ids: str, values: str, n: int,
@@ -83,7 +116,7 @@ def dense_sequences(bags: DataFrame, keys: list[str], *, month: str, ids: str, v
     if n < 1:
         raise ValueError("the month grid needs n >= 1")
     per_month = bags.where(F.col(month).between(1, n)).groupBy(*keys, month).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(ids).alias("i"), F.col(values).alias("v")))).alias("_b"))
+        F.sort_array(F.collect_list(F.struct(F.col(ids).alias("i"), F.col(values).alias("v")))).alias("_b"))
     per_month = per_month.select(*keys, month, F.flatten(F.col("_b.i")).alias("_i"), F.flatten(F.col("_b.v")).alias("_v"))
     nested = per_month.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct(F.col(month), F.struct(F.col("_i").alias("i"), F.col("_v").alias("v"))))).alias("_m"))

@@ -46,11 +46,11 @@ def valued_matrix(bags: DataFrame, keys: list[str], *, step: str, ids: str, valu
     return g.where(F.col("value") != 0).withColumn("width", F.lit(width))
 
 
-def dense_steps(periods, tokens, length) -> Column:
+def dense_steps(periods, tokens, length, kind: str = "int") -> Column:
     """One token list for each of ``length`` steps from sorted, distinct periods (0 or later) and their token
     lists: ``[]`` where a step has none. Gaps are filled between neighbours, so the work grows with the result."""
     p, t, n = (F.col(c) if isinstance(c, str) else c for c in (periods, tokens, length))
-    none = F.array().cast("array<int>")
+    none = F.array().cast(f"array<{kind}>")
     until = lambda i: F.coalesce(F.get(p, i + 1), n) - F.get(p, i) - 1
     filled = F.flatten(F.transform(t, lambda x, i: F.concat(F.array(x), F.array_repeat(none, until(i)))))
     return F.concat(F.array_repeat(none, F.coalesce(F.get(p, F.lit(0)), n)), filled)

@@ -221,7 +221,7 @@ def static_tokens(melted: DataFrame, vocab: DataFrame) -> DataFrame:
     bins = vocab.select(F.col("type").alias("feature"), "lower_bound", F.coalesce("tile", F.lit(0)).alias("_t"), "id")
     hit = asof_bin_lookup(melted, bins, keys=["feature"], value="value", lower="lower_bound", tile="_t",
                           out_col="_tile", carry=["id"])
-    return hit.groupBy(SUBJECT).agg(F.array_sort(F.collect_set(F.col("id").cast("int"))).alias("static_data"))
+    return hit.groupBy(SUBJECT).agg(F.sort_array(F.collect_set(F.col("id").cast("int"))).alias("static_data"))
 
 
 # ---------------------------------------------------------------- dynamic side
@@ -315,11 +315,11 @@ def build_lookback_dataset(t: Tables, cfg: LookbackConfig | None = None) -> Data
         tokens = tokens.unionByName(lab_tokens(rollup, dvocab, cfg))
         if cfg.use_text_labs:
             tokens = tokens.unionByName(text_lab_tokens(rollup, dvocab, cfg))
-    bags = month_bags(tokens)
-    coded_subjects = bags.where(F.col("source").isin(list(CODED))).select(SUBJECT).distinct()
-    dense = sq.dense_sequences(bags, [SUBJECT], month="month", ids="ids", values="values", n=cfg.months)
-    samples = (stat.join(coded_subjects, SUBJECT, "left_semi").join(dense, SUBJECT, "inner")
-               .join(coh.select(SUBJECT, "A1cGreaterThan7"), SUBJECT, "inner"))
+    dense = sq.monthly_sequences(tokens, [SUBJECT], month="month", token="id", value="value", n=cfg.months)
+    if rollup is not None:  # a sample needs a coded token; codes come first in the vocabulary
+        last_code = dvocab.where(F.col("type").isin(list(CODED))).select(F.max("id")).scalar()
+        dense = dense.where(F.array_min(F.flatten("dynamic_data")) <= last_code)
+    samples = stat.join(dense, SUBJECT, "inner").join(coh.select(SUBJECT, "A1cGreaterThan7"), SUBJECT, "inner")
     if rollup is not None and cfg.need_labs:
         samples = samples.join(rollup.select(SUBJECT).distinct(), SUBJECT, "left_semi")
     samples = key_ids(samples.checkpoint(eager=True), [SUBJECT])

@@ -6,7 +6,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from chronoseq.operators.joins import asof_bin_lookup
 from chronoseq.operators.ranking import dense_ids, exact_rank, find_id_gaps, key_ids, quantile_tiles
+from chronoseq.operators.sequences import dense_sequences, monthly_sequences, period_token_bags
 
 
 def _ntile(n: int, k: int) -> list[int]:
@@ -89,3 +91,27 @@ def test_key_ids_number_wide_rows_by_their_keys(spark, ranges):
 def test_find_id_gaps_reports_missing_ids(spark):
     df = spark.createDataFrame(pd.DataFrame({"id": [1, 2, 4, 5, 9]}))
     assert sorted(r.id for r in find_id_gaps(df).collect()) == [4, 9]
+
+
+def test_bin_lookup_compares_inside_the_join(spark):
+    """The highest tile of equal lower bounds wins; values below every bin and NULLs drop out."""
+    bins = spark.createDataFrame([("a", 1.0, 1), ("a", 1.0, 2), ("a", 5.0, 3), ("b", 0.0, 1)], "code string, lo double, t int")
+    rows = spark.createDataFrame([("a", 0.5), ("a", 1.0), ("a", 4.9), ("a", 5.0), ("a", float("nan")), ("b", None), ("b", 9.0), ("c", 1.0)],
+                                 "code string, v double")
+    hit = asof_bin_lookup(rows, bins, keys=["code"], value="v", lower="lo", tile="t", out_col="t")
+    assert sorted((r.code, str(r.v), r.t) for r in hit.collect()) == [
+        ("a", "1.0", 2), ("a", "4.9", 2), ("a", "5.0", 3), ("a", "nan", 3), ("b", "9.0", 1)]
+    assert "lambda" not in hit._jdf.queryExecution().executedPlan().toString()  # no function call per row and bin
+
+
+def test_monthly_sequences_gather_each_entity_once(spark):
+    rows = [("p", 3, 2, 0.5), ("p", 1, 7, 1.0), ("p", 1, 2, 1.0), ("p", 1, 2, -1.0), ("p", 9, 4, 1.0), ("q", 2, 1, 1.0)]
+    tokens = spark.createDataFrame(rows, "k string, month int, id int, value double")
+    out = monthly_sequences(tokens, ["k"], month="month", token="id", value="value", n=4)
+    assert {r.k: (r.dynamic_data, r.dynamic_values, r.months) for r in out.collect()} == {
+        "p": ([[2, 2, 7], [], [2], []], [[-1.0, 1.0, 1.0], [], [0.5], []], [1, 2, 3, 4]),
+        "q": ([[], [1], [], []], [[], [1.0], [], []], [1, 2, 3, 4])}
+    bags = period_token_bags(tokens, ["k", "month"], token="id", value="value")
+    old = dense_sequences(bags, ["k"], month="month", ids="ids", values="values", n=4)
+    shuffles = lambda df: df.select("*")._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert old.select(*out.columns).exceptAll(out).isEmpty() and shuffles(out) == 1 < shuffles(old)
