@@ -33,12 +33,12 @@ def events_in_episode(events: DataFrame, episodes: DataFrame, *, hours: str, eve
                       time_col: str = "event_time", carry: list[str] | None = None) -> DataFrame:
     """Interval join: events whose start + rounded hour offset lies in ``[start, end]`` of their episode.
 
-    Equality on the key columns drives a shuffle (or broadcast) join; the time test is a residual
-    filter. A NULL offset or NULL end leaves the event out. Skewed keys are split by adaptive
-    execution's skew-join handling.
+    Equality on the key columns drives a shuffle join; the time test is a residual filter. A NULL offset
+    or NULL end leaves the event out. Each partition's episodes are hashed, so the events, which are many
+    more, are not sorted. Skewed keys are split by adaptive execution's skew-join handling.
     """
     carry = list(carry or [])
-    ep = episodes.select(*[F.col(k).alias(f"_ep_{k}") for k in episode_keys], start, end, *carry)
+    ep = episodes.select(*[F.col(k).alias(f"_ep_{k}") for k in episode_keys], start, end, *carry).hint("shuffle_hash")
     cond = [events[e] == ep[f"_ep_{k}"] for e, k in zip(event_keys, episode_keys)]
     joined = events.join(ep, cond, "inner")
     t = offset_to_time(F.col(start), F.col(hours))

@@ -7,8 +7,11 @@ serves the nesting.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chronoseq.operators.tensors import dense_steps
 
@@ -53,13 +56,6 @@ def standardize_within(values: DataFrame, *, by: str, value: str, out_col: str =
                        on=by, value=value, out_col=out_col)
 
 
-def period_min_token(tokens: DataFrame, keys: list[str], *, period: str, code: str, token: str,
-                     out_col: str = "value") -> DataFrame:
-    """One token per (keys, period, code): the smallest id, which for binned measurements is the
-    lowest bin reached in that period."""
-    return tokens.groupBy(*keys, period, code).agg(F.min(token).alias(out_col))
-
-
 def period_token_bags(tokens: DataFrame, keys: list[str], *, token: str, value: str | None = None,
                       ids_col: str = "ids", values_col: str = "values") -> DataFrame:
     """Per ``keys``: ascending ids with repeats kept, and the parallel values (1.0 when none)."""
@@ -81,18 +77,51 @@ def _steps(items, starts) -> Column:
     return F.transform(starts, lambda s, k: F.slice(F.col(items), s + 1, end(k) - s))
 
 
-def sparse_sequences(tokens: DataFrame, keys: list[str], *, period: str, token: str) -> DataFrame:
-    """Per entity: sorted distinct ids per non-empty period, nested in period order, with the periods.
-
-    An entity's tokens are gathered once, as whole numbers with the period above 32 bits and the id below, which
-    sort fast, and are cut into periods inside the row."""
-    period_of = lambda x: F.shiftright(x, 32).cast("int")
-    packed = F.shiftleft(F.col(period).cast("long"), 32) + F.col(token).cast("long")
-    gathered = tokens.groupBy(*keys).agg(F.sort_array(F.collect_set(packed)).alias("_all")).where(F.size("_all") > 0)
-    cut = gathered.withColumn("_starts", _step_starts("_all", period_of))
-    ids = F.transform(_steps("_all", "_starts"), lambda part: F.transform(part, lambda x: x.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")))
-    return cut.select(*keys, ids.alias("dynamic_features"),
-                      F.transform("_starts", lambda s: period_of(F.get(F.col("_all"), s))).alias("periods"))
+def _nest_periods(keys: list[str], first_period: int | None):
+    """Cut Arrow batches of (keys, unsorted tokens) into periods, for ``sparse_sequences``."""
+    def changes(*columns: np.ndarray) -> np.ndarray:
+        new = np.ones(len(columns[0]), bool)
+        new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+        return new
+
+    def nest(batches):
+        for batch in batches:
+            lists, n = batch.column(len(keys)), batch.num_rows
+            entity = np.repeat(np.arange(n), np.diff(lists.offsets.to_numpy()))
+            code, token = (lists.flatten().field(k).to_numpy() for k in (0, 1))
+            order = np.lexsort((token, code, entity))
+            entity, code, token = entity[order], code[order], token[order]
+            lowest = changes(entity, code)
+            entity, period, token = entity[lowest], code[lowest] >> 32, token[lowest]
+            if first_period is not None:
+                period = np.maximum(period, first_period)
+            order = np.lexsort((token, period, entity))
+            entity, period, token = entity[order], period[order], token[order]
+            once = changes(entity, period, token)
+            entity, period, token = entity[once], period[once], token[once]
+            starts = np.flatnonzero(changes(entity, period))
+            own = pa.array(np.searchsorted(entity[starts], np.arange(n + 1)), pa.int32())
+            ids = pa.ListArray.from_arrays(pa.array(np.append(starts, len(token)), pa.int32()), pa.array(token, pa.int32()))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:len(keys)], pa.ListArray.from_arrays(own, ids), pa.ListArray.from_arrays(own, pa.array(period[starts], pa.int32()))],
+                [*keys, "dynamic_features", "periods"])
+    return nest
+
+
+def sparse_sequences(tokens: DataFrame, keys: list[str], *, period: str, code: str, token: str,
+                     first_period: int | None = None) -> DataFrame:
+    """Per entity: ascending ids per non-empty period, nested in period order, with the periods.
+
+    ``code`` numbers the codes, below 2**32. Of the ids that one code has in a period only the smallest is kept, which for
+    binned measurements is the lowest bin reached. Periods before ``first_period`` then count as that one.
+
+    Spark gathers each entity's tokens once, as numbers; they are sorted and cut into periods for many entities at a time.
+    """
+    item = F.struct((F.shiftleft(F.col(period).cast("long"), 32) + F.col(code)).alias("code"), F.col(token).cast("int").alias("token"))
+    gathered = tokens.where(F.col(period).isNotNull()).groupBy(*keys).agg(F.collect_list(item).alias("_tokens"))
+    schema = T.StructType([gathered.schema[k] for k in keys] + [
+        T.StructField("dynamic_features", T.ArrayType(T.ArrayType(T.IntegerType()))), T.StructField("periods", T.ArrayType(T.IntegerType()))])
+    return gathered.mapInArrow(_nest_periods(keys, first_period), schema)
 
 
 def monthly_sequences(tokens: DataFrame, keys: list[str], *, month: str, token: str, value: str, n: int,

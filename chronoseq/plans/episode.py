@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronoseq.functions.labels import bin_label
@@ -395,19 +395,21 @@ def episode_static_tokens(t: Tables, cfg: EpisodeConfig | None = None, vocab: Da
 # ---------------------------------------------------------------- dynamic side
 
 def dynamic_parts(t: Tables, cfg: EpisodeConfig) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """Per enabled source: (token-ready rows, vocabulary part)."""
+    """Per enabled source: (token-ready rows, vocabulary part). Settings that agree on a source share its part."""
+    def fitted(source: str, setting, build) -> DataFrame:
+        return t.derived(("vocabulary", source, setting), lambda: build().checkpoint(eager=True))
     parts = {}
     if "labs" in cfg.sources:
         tl = tiled_labs(t, cfg).select(F.col("StudyID").alias("patient_id"), F.col("EncounterID").alias("encounter_id"),
                                        F.lit("labs").alias("type"), "code", "value_group", "period")
-        lv = lab_decile_vocab(tiled_labs(t, cfg)).select(F.lit("labs").alias("type"), F.col("code").alias("description"),
+        lv = fitted("labs", cfg.labs_share, lambda: lab_decile_vocab(tiled_labs(t, cfg))).select(F.lit("labs").alias("type"), F.col("code").alias("description"),
                                                          "code", "value_group", "lower_value", "upper_value", "encounters")
         parts["labs"] = (tl, lv)
     if "vitals" in cfg.sources:
         tv = tiled_vitals(t, cfg)
         rows = tv.select(F.col("StudyID").alias("patient_id"), F.col("EncounterID").alias("encounter_id"), "type",
                          "code", "value_group", "period")
-        vv = vitals_decile_vocab(tv).select("type", F.col("code").alias("description"), "code", "value_group",
+        vv = fitted("vitals", cfg.vital_types, lambda: vitals_decile_vocab(tv)).select("type", F.col("code").alias("description"), "code", "value_group",
                                             "lower_value", "upper_value", "encounters")
         parts["vitals"] = (rows, vv)
     for src in ("diagnoses", "procedures", "medications"):
@@ -417,7 +419,8 @@ def dynamic_parts(t: Tables, cfg: EpisodeConfig) -> dict[str, tuple[DataFrame, D
             each = procedure_events(t, default_description="", per_stay=True) if src == "procedures" else ev
             rows = each.select(*KEYS, F.lit(src).alias("type"), "code", "description",
                              period_bucket("hours_since_admit", cfg.aggregation_hours).alias("period"))
-            voc = prevalent_codes(t, ev, getattr(cfg, f"{src}_share")).select(
+            share = getattr(cfg, f"{src}_share")
+            voc = fitted(src, share, lambda: prevalent_codes(t, ev, share)).select(
                 F.lit(src).alias("type"), "description", "code", F.lit(None).cast("int").alias("value_group"),
                 F.lit(None).cast("double").alias("lower_value"), F.lit(None).cast("double").alias("upper_value"),
                 "encounters")
@@ -431,31 +434,37 @@ def dynamic_vocab(parts: dict) -> DataFrame:
                     "upper_value", F.col("encounters").cast("long"))
 
 
-def dynamic_tokens(parts: dict, vocab: DataFrame) -> DataFrame:
-    """(stay, period, code, token) rows: the smallest token per stay, period and code for every source.
+def token_sequences(parts: dict, vocab: DataFrame, first_period: int | None = None) -> DataFrame:
+    """Each stay's tokens as a sparse sequence: the smallest token per period and code for every source.
 
-    A coded event takes the first entry of its code, however its description is spelled. All sources are dealt out
-    by stay once, and what groups the tokens further by stay and period needs no other shuffle."""
-    v = small_side(vocab.select("id", "type", "code", "value_group", "description"))
+    A coded event takes the first entry of its code, however its description is spelled. Codes are numbered, so
+    that no text but the stay's key is gathered."""
+    same_code = Window.partitionBy("code")
+    v = small_side(vocab.select("id", "type", "code", "value_group", F.min("id").over(same_code).cast("long").alias("_code")))
     out = None
-    for src, (rows, _) in parts.items():
+    for i, (src, (rows, _)) in enumerate(parts.items()):
         if src in ("labs", "vitals"):
-            enc = rows.join(v.drop("description"), ["type", "code", "value_group"], "inner")
+            enc = rows.join(v, ["type", "code", "value_group"], "inner")
         else:
-            enc = rows.join(v.where(F.col("type") == src).groupBy("type", "code").agg(F.min("id").alias("id")), ["type", "code"])
-        enc = enc.select(*KEYS, "period", "code", "id", F.lit(src).alias("source"))
+            first = v.where(F.col("type") == src).groupBy("type", "code").agg(F.min("id").alias("id"), F.min("_code").alias("_code"))
+            enc = rows.join(first, ["type", "code"])
+        enc = enc.select(*KEYS, "period", (F.col("_code") * len(parts) + i).alias("_code"), "id")
         out = enc if out is None else out.unionByName(enc)
-    return sq.period_min_token(out.repartition(*KEYS), [*KEYS, "source"], period="period", code="code", token="id")
+    # The stay's number comes first: texts that begin alike are slow to compare.
+    return sq.sparse_sequences(out, KEYS[::-1], period="period", code="_code", token="id", first_period=first_period).select(
+        *KEYS, "dynamic_features", "periods")
 
 
 def build_episode_dataset(t: Tables, cfg: EpisodeConfig | None = None) -> DatasetBundle:
     """The whole episode job as lazy frames (vocabularies are checkpointed when first encoded)."""
     cfg = cfg or EpisodeConfig()
-    svocab = static_vocab(t, cfg).checkpoint(eager=True)
-    static = episode_static_tokens(t, cfg, svocab)
+    # The static side depends on the categories alone, so settings that agree on them share it.
+    chosen = tuple(cfg.static_categories)
+    svocab = t.derived(("static_vocab", chosen), lambda: static_vocab(t, cfg).checkpoint(eager=True))
+    static = t.derived(("static_tokens", chosen), lambda: episode_static_tokens(t, cfg, svocab).checkpoint(eager=True))
     parts = dynamic_parts(t, cfg)
     dvocab = dynamic_vocab(parts).checkpoint(eager=True)
-    seqs = sq.sparse_sequences(dynamic_tokens(parts, dvocab), KEYS, period="period", token="value")
+    seqs = token_sequences(parts, dvocab)
     cons = ep.consolidate_episodes(conformed_stays(t)).select(
         *KEYS, "admitted", "in_30", duration_periods("admitted", "discharged", cfg.aggregation_hours).alias("duration"))
     samples = static.join(seqs, KEYS, "inner").join(cons, KEYS, "inner")
@@ -471,11 +480,10 @@ def padded_batches(t: Tables, cfg: EpisodeConfig | None = None, size: int = 32)
     cfg = cfg or EpisodeConfig()
     parts = dynamic_parts(t, cfg)
     vocab = dynamic_vocab(parts).checkpoint(eager=True)
-    tokens = dynamic_tokens(parts, vocab).withColumn("period", F.greatest("period", F.lit(0)))
     stays = ep.consolidate_episodes(conformed_stays(t)).select(
         *KEYS, "admitted", F.col("in_30").cast("int").alias("target"),
         (duration_periods("admitted", "discharged", cfg.aggregation_hours) + 1).cast("int").alias("length"))
-    samples = sq.sparse_sequences(tokens, KEYS, period="period", token="value").join(stays, KEYS).checkpoint(eager=True)
+    samples = token_sequences(parts, vocab, first_period=0).join(stays, KEYS).checkpoint(eager=True)
     numbered = key_ids(samples, KEYS, ["admitted"] + KEYS).withColumn("batch", F.floor((F.col("idx") - 1) / size).cast("long"))
     return pad_and_mask(numbered, length="length", batch="batch").select(
         "idx", *KEYS, "batch", "target", "length", dense_steps("periods", "dynamic_features", "padded").alias("steps"), "mask")

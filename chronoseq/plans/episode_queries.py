@@ -408,8 +408,7 @@ def episode_sparse_sequences(spark: SparkSession, root: str) -> DataFrame:
     cfg = E.EpisodeConfig()
     parts = E.dynamic_parts(t, cfg)
     vocab = E.dynamic_vocab(parts).checkpoint(eager=True)
-    from chronoseq.operators import sequences as sq
-    seqs = sq.sparse_sequences(E.dynamic_tokens(parts, vocab), KEYS, period="period", token="value")
+    seqs = E.token_sequences(parts, vocab)
     dur = E.stay_durations(t, cfg).select(*KEYS, "duration")
     return seqs.join(dur, KEYS, "inner")
 

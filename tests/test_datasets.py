@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from chronoseq.operators import sequences
 from chronoseq.plans import episode as E
 from chronoseq.plans import episode_queries as eq
 from chronoseq.plans import lookback as L
@@ -262,3 +263,25 @@ def test_half_written_bundles_are_refused_and_the_dictionary_comes_back(spark, b
     bundle.data.write.parquet(str(tmp_path / "half" / "data"))
     with pytest.raises(ValueError, match="manifest"):
         read_dataset(spark, str(tmp_path / "half"))
+
+
+def test_settings_that_agree_on_a_source_fit_its_vocabulary_once(tables, monkeypatch):
+    fits, names = Counter(), ("lab_decile_vocab", "vitals_decile_vocab", "prevalent_codes", "static_vocab")
+    for name in names:
+        fit = getattr(E, name)
+        monkeypatch.setattr(E, name, lambda *a, _name=name, _fit=fit, **k: fits.update([_name]) or _fit(*a, **k))
+    t = tables.replaced()
+    for hours in (6, 12):
+        E.build_episode_dataset(t, E.EpisodeConfig(aggregation_hours=hours))
+    assert [fits[n] for n in names] == [1, 1, 3, 1]
+    E.build_episode_dataset(t, E.EpisodeConfig(sources=("medications",), medications_share=0.5))
+    assert [fits[n] for n in names] == [1, 1, 4, 1]
+
+
+def test_sequences_keep_the_lowest_token_of_a_code_and_period(spark):
+    rows = [("a", -1, 1, 5), ("a", -1, 1, 4), ("a", 0, 1, 4), ("a", 0, 2, 3), ("a", 7, 2, 9), ("b", 2, 1, 6), ("b", 2, 1, 6), ("b", None, 1, 1)]
+    tokens = spark.createDataFrame(rows, "stay string, period int, code long, token int")
+    got = lambda **k: {r[0]: (r[1], r[2]) for r in sequences.sparse_sequences(
+        tokens, ["stay"], period="period", code="code", token="token", **k).collect()}
+    assert got() == {"a": ([[4], [3, 4], [9]], [-1, 0, 7]), "b": ([[6]], [2])}
+    assert got(first_period=0) == {"a": ([[3, 4], [9]], [0, 7]), "b": ([[6]], [2])}
