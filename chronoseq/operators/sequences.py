@@ -7,8 +7,11 @@ serves the nesting.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,34 +80,93 @@ def _steps(items, starts) -> Column:
     return F.transform(starts, lambda s, k: F.slice(F.col(items), s + 1, end(k) - s))
 
 
-def _nest_periods(keys: list[str], first_period: int | None):
-    """Cut Arrow batches of (keys, unsorted tokens) into periods, for ``sparse_sequences``."""
-    def changes(*columns: np.ndarray) -> np.ndarray:
-        new = np.ones(len(columns[0]), bool)
-        new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
-        return new
+def _begins(*columns: np.ndarray) -> np.ndarray:
+    """True for each row that differs from the row before in any column."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return new
+
+
+def _begins_entity(rows: pa.Table | pa.RecordBatch, n_keys: int) -> np.ndarray:
+    """Likewise for the first ``n_keys`` columns, of any type; NULLs are equal."""
+    new = np.ones(rows.num_rows, bool)
+    new[1:] = False
+    for key in rows.columns[:n_keys]:
+        now, before = key.slice(1), key.slice(0, rows.num_rows - 1)
+        differs = pc.or_(pc.fill_null(pc.not_equal(now, before), False), pc.xor(pc.is_null(now), pc.is_null(before)))
+        new[1:] |= np.asarray(differs)
+    return new
+
+
+def _whole_entities(batches: Iterable[pa.RecordBatch], n_keys: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Arrow batches that are sorted by their first ``n_keys`` columns, cut anew so that no entity is in two of them;
+    with each comes the number of every row's entity in it."""
+    def numbered(parts: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray]:
+        rows = pa.Table.from_batches(parts).combine_chunks()
+        return rows, np.cumsum(_begins_entity(rows, n_keys)) - 1
+
+    held = []
+    for batch in batches:
+        last = int(np.flatnonzero(_begins_entity(batch, n_keys))[-1]) if batch.num_rows else 0
+        if last:
+            yield numbered([*held, batch.slice(0, last)])
+            held = []
+        if batch.num_rows:
+            held.append(batch.slice(last))
+    if held:
+        yield numbered(held)
+
+
+def _per_entity(rows: pa.Table, entity: np.ndarray, keys: list[str], lists: dict[str, pa.Array]) -> Iterator[pa.RecordBatch]:
+    """One row per entity: its keys and its lists."""
+    own = rows.select(keys).take(pa.array(np.flatnonzero(_begins(entity))))
+    return iter(pa.table([*own.columns, *lists.values()], names=[*keys, *lists]).combine_chunks().to_batches())
+
 
+def _entity_lists(tokens: DataFrame, keys: list[str], nest, lists: dict[str, T.DataType]) -> DataFrame:
+    """Bring each entity's rows together, sorted by ``keys``, and let ``nest`` make its lists of many entities at a time.
+
+    Sorting plain rows costs far less than gathering them as objects in an aggregation."""
+    rows = tokens.repartition(*keys).sortWithinPartitions(*keys)
+    return rows.mapInArrow(nest, T.StructType([rows.schema[k] for k in keys] + [T.StructField(n, t) for n, t in lists.items()]))
+
+
+def token_sets(tokens: DataFrame, keys: list[str], *, token: str, out_col: str) -> DataFrame:
+    """Per entity, its distinct ids in ascending order."""
     def nest(batches):
-        for batch in batches:
-            lists, n = batch.column(len(keys)), batch.num_rows
-            entity = np.repeat(np.arange(n), np.diff(lists.offsets.to_numpy()))
-            code, token = (lists.flatten().field(k).to_numpy() for k in (0, 1))
-            order = np.lexsort((token, code, entity))
-            entity, code, token = entity[order], code[order], token[order]
-            lowest = changes(entity, code)
-            entity, period, token = entity[lowest], code[lowest] >> 32, token[lowest]
+        for rows, entity in _whole_entities(batches, len(keys)):
+            ids = rows.column(out_col).to_numpy()
+            order = np.lexsort((ids, entity))
+            ids, owner = ids[order], entity[order]
+            once = _begins(owner, ids)
+            ends = np.searchsorted(owner[once], np.arange(entity[-1] + 2))
+            yield from _per_entity(rows, entity, keys, {out_col: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids[once], pa.int32()))})
+
+    known = tokens.where(F.col(token).isNotNull()).select(*keys, F.col(token).cast("int").alias(out_col))
+    return _entity_lists(known, keys, nest, {out_col: T.ArrayType(T.IntegerType())})
+
+
+def _nest_periods(keys: list[str], first_period: int | None):
+    """Cut sorted rows of (keys, code, token) into entities and periods, for ``sparse_sequences``."""
+    def nest(batches):
+        for rows, entity in _whole_entities(batches, len(keys)):
+            n, owner = entity[-1] + 1, entity
+            code, token = (rows.column(c).to_numpy() for c in ("_code", "_token"))
+            order = np.lexsort((token, code, owner))
+            owner, code, token = owner[order], code[order], token[order]
+            lowest = _begins(owner, code)
+            owner, period, token = owner[lowest], code[lowest] >> 32, token[lowest]
             if first_period is not None:
                 period = np.maximum(period, first_period)
-            order = np.lexsort((token, period, entity))
-            entity, period, token = entity[order], period[order], token[order]
-            once = changes(entity, period, token)
-            entity, period, token = entity[once], period[once], token[once]
-            starts = np.flatnonzero(changes(entity, period))
-            own = pa.array(np.searchsorted(entity[starts], np.arange(n + 1)), pa.int32())
+            order = np.lexsort((token, period, owner))
+            owner, period, token = owner[order], period[order], token[order]
+            once = _begins(owner, period, token)
+            owner, period, token = owner[once], period[once], token[once]
+            starts = np.flatnonzero(_begins(owner, period))
+            own = pa.array(np.searchsorted(owner[starts], np.arange(n + 1)), pa.int32())
             ids = pa.ListArray.from_arrays(pa.array(np.append(starts, len(token)), pa.int32()), pa.array(token, pa.int32()))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:len(keys)], pa.ListArray.from_arrays(own, ids), pa.ListArray.from_arrays(own, pa.array(period[starts], pa.int32()))],
-                [*keys, "dynamic_features", "periods"])
+            yield from _per_entity(rows, entity, keys, {
+                "dynamic_features": pa.ListArray.from_arrays(own, ids), "periods": pa.ListArray.from_arrays(own, pa.array(period[starts], pa.int32()))})
     return nest
 
 
@@ -114,14 +176,11 @@ def sparse_sequences(tokens: DataFrame, keys: list[str], *, period: str, code: s
 
     ``code`` numbers the codes, below 2**32. Of the ids that one code has in a period only the smallest is kept, which for
     binned measurements is the lowest bin reached. Periods before ``first_period`` then count as that one.
-
-    Spark gathers each entity's tokens once, as numbers; they are sorted and cut into periods for many entities at a time.
     """
-    item = F.struct((F.shiftleft(F.col(period).cast("long"), 32) + F.col(code)).alias("code"), F.col(token).cast("int").alias("token"))
-    gathered = tokens.where(F.col(period).isNotNull()).groupBy(*keys).agg(F.collect_list(item).alias("_tokens"))
-    schema = T.StructType([gathered.schema[k] for k in keys] + [
-        T.StructField("dynamic_features", T.ArrayType(T.ArrayType(T.IntegerType()))), T.StructField("periods", T.ArrayType(T.IntegerType()))])
-    return gathered.mapInArrow(_nest_periods(keys, first_period), schema)
+    rows = tokens.where(F.col(period).isNotNull()).select(
+        *keys, (F.shiftleft(F.col(period).cast("long"), 32) + F.col(code)).alias("_code"), F.col(token).cast("int").alias("_token"))
+    ints = T.ArrayType(T.IntegerType())
+    return _entity_lists(rows, keys, _nest_periods(keys, first_period), {"dynamic_features": T.ArrayType(ints), "periods": ints})
 
 
 def monthly_sequences(tokens: DataFrame, keys: list[str], *, month: str, token: str, value: str, n: int,

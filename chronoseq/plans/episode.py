@@ -389,7 +389,7 @@ def episode_static_tokens(t: Tables, cfg: EpisodeConfig | None = None, vocab: Da
     pairs = stay_category_codes(t, cfg).unionByName(flags).unionByName(nums)
     v = small_side(vocab.select("type", "code", "id"))
     enc = pairs.join(v, ["type", "code"], "inner")
-    return enc.groupBy(*KEYS).agg(F.array_sort(F.collect_set(F.col("id").cast("int"))).alias("static_features"))
+    return sq.token_sets(enc, KEYS[::-1], token="id", out_col="static_features").select(*KEYS, "static_features")
 
 
 # ---------------------------------------------------------------- dynamic side

@@ -285,3 +285,21 @@ def test_sequences_keep_the_lowest_token_of_a_code_and_period(spark):
         tokens, ["stay"], period="period", code="code", token="token", **k).collect()}
     assert got() == {"a": ([[4], [3, 4], [9]], [-1, 0, 7]), "b": ([[6]], [2])}
     assert got(first_period=0) == {"a": ([[3, 4], [9]], [0, 7]), "b": ([[6]], [2])}
+
+
+def test_entities_are_gathered_by_sorting_and_stay_whole_across_batches(spark):
+    rows = [(k, s, 0, i, i) for k in (1, 2, None) for s in ("a", None) for i in range(7, 0, -1)]
+    tokens = spark.createDataFrame(rows + rows, "n long, s string, period int, code long, token int")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    try:
+        for n in (1, 4, 10000):
+            spark.conf.set(size, n)
+            nested = sequences.sparse_sequences(tokens, ["n", "s"], period="period", code="code", token="token")
+            sets = sequences.token_sets(tokens, ["n", "s"], token="token", out_col="ids")
+            assert "Aggregate" not in nested._jdf.queryExecution().executedPlan().toString()
+            assert {(r.n, r.s): r.dynamic_features for r in nested.collect()} == {r[:2]: [[*range(1, 8)]] for r in rows}
+            got = sets.collect()
+            assert len(got) == 6 and all(r.ids == [*range(1, 8)] for r in got)
+    finally:
+        spark.conf.set(size, before)
