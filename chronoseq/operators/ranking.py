@@ -10,6 +10,7 @@ so even a value that holds a third of a group spreads over several tasks.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,15 +37,11 @@ def number_rows(df: DataFrame, order_by: list, number_col: str, start: int = 0)
     at = F.monotonically_increasing_id()  # the partition above 33 bits, the row in it below
     rows = (df.repartitionByRange(*orders).sortWithinPartitions(*orders)
             .withColumn("_at", at).withColumn("_part", F.shiftright("_at", 33).cast("int")).checkpoint(eager=True))
-    sizes = sorted(tuple(r) for r in rows.groupBy("_part").count().collect())
-    total, before = 0, []
-    for part, n in sizes:
-        before.append((part, total + start))
-        total += n
-    offsets = df.sparkSession.createDataFrame(before, "_part int, _before long")
-    numbered = rows.join(F.broadcast(offsets), "_part").withColumn(
-        number_col, F.col("_before") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)))
-    return numbered.drop("_part", "_at", "_before"), total
+    sizes = {r[0]: r[1] for r in rows.groupBy("_part").count().collect()}
+    *before, total = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)), initial=0)
+    first = F.get(F.from_json(F.lit(str([start + n for n in before])), "array<long>"), F.col("_part"))
+    numbered = rows.withColumn(number_col, first + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)))
+    return numbered.drop("_part", "_at"), total
 
 
 def exact_rank(df: DataFrame, partition_by: list[str], order_by: list[str], *, nulls_last=(),

@@ -81,7 +81,7 @@ def attribute_quantile_vocab(melted: DataFrame, tiles: dict[str, int], *, tiebre
     """
     rows = melted.where(F.col(feature_col).isin(list(tiles)))
     if distinct_rows:
-        rows = rows.select(feature_col, value_col, entity).distinct()
+        rows = rows.select(feature_col, value_col, entity).distinct().checkpoint(eager=True)  # the tiles read them several times
     k = F.coalesce(*[F.when(F.col(feature_col) == f, F.lit(n)) for f, n in tiles.items()])
     tiled = quantile_tiles(rows.withColumn("_k", k), [feature_col], value_col, "_k", tiebreak,
                            tile_col=tile_col)
